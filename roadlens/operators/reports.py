@@ -341,7 +341,7 @@ def distinct_count(
         df.join(small, keys, "left_semi")
         .filter(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg()
+        .agg(F.count(F.lit(1)).alias("_copies"))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_exact"))
     )
