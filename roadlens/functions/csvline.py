@@ -23,8 +23,10 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # One field after a separating comma: a quoted field (doubled quotes inside,
 # possibly unclosed, possibly followed by stray text) or plain text.
-_FIELD = r'(?s),("(?:[^"]|"")*(?:"[^,]*|$)|[^,]*)'
-_QUOTED = r'(?s)^"((?:[^"]|"")*)"?(.*)$'
+# Possessive quantifiers keep the JVM regex engine from recursing once per
+# character, so fields thousands of characters long are safe.
+_FIELD = r'(?s),("(?:[^"]++|"")*+(?:"[^,]*+|$)|[^,]*+)'
+_QUOTED = r'(?s)^"((?:[^"]++|"")*+)"?(.*+)$'
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 

@@ -274,29 +274,37 @@ TRACE_STATE = StructType([
 ])
 
 
-def _trace_city(key, batches, state):
-    """Fold one city's rows of a micro-batch into its running statistics, in delivery order."""
-    frame = pd.concat(list(batches), ignore_index=True)
-    frame = frame.sort_values(running.TRACE_ORDER, kind="mergesort", ignore_index=True)
-    if state.exists:
-        seq0, lo0, hi0, sum0 = state.get
-    else:
-        seq0, lo0, hi0, sum0 = 0, None, None, 0
-    delay = frame["delay_min"].astype("int64")
-    seq = seq0 + pd.Series(range(1, len(frame) + 1), dtype="int64")
-    lo = delay.cummin() if lo0 is None else delay.cummin().clip(upper=lo0)
-    hi = delay.cummax() if hi0 is None else delay.cummax().clip(lower=hi0)
-    total = sum0 + delay.cumsum()
-    state.update((int(seq.iloc[-1]), int(lo.iloc[-1]), int(hi.iloc[-1]), int(total.iloc[-1])))
-    yield pd.DataFrame({
-        "city": key[0],
-        "seq": seq,
-        "event_id": frame["event_id"],
-        "delay_min": delay.astype("int32"),
-        "min_delay": lo.astype("int32"),
-        "max_delay": hi.astype("int32"),
-        "avg_delay": total / seq,
-    })
+def _trace_fold(order: list[str]):
+    """The per-city fold of the trace stream.
+
+    Built as a closure over plain values (no package globals), so it is
+    shipped to the Python workers by value.
+    """
+
+    def fold(key, batches, state):
+        frame = pd.concat(list(batches), ignore_index=True)
+        frame = frame.sort_values(order, kind="mergesort", ignore_index=True)
+        if state.exists:
+            seq0, lo0, hi0, sum0 = state.get
+        else:
+            seq0, lo0, hi0, sum0 = 0, None, None, 0
+        delay = frame["delay_min"].astype("int64")
+        seq = seq0 + pd.Series(range(1, len(frame) + 1), dtype="int64")
+        lo = delay.cummin() if lo0 is None else delay.cummin().clip(upper=lo0)
+        hi = delay.cummax() if hi0 is None else delay.cummax().clip(lower=hi0)
+        total = sum0 + delay.cumsum()
+        state.update((int(seq.iloc[-1]), int(lo.iloc[-1]), int(hi.iloc[-1]), int(total.iloc[-1])))
+        yield pd.DataFrame({
+            "city": key[0],
+            "seq": seq,
+            "event_id": frame["event_id"],
+            "delay_min": delay.astype("int32"),
+            "min_delay": lo.astype("int32"),
+            "max_delay": hi.astype("int32"),
+            "avg_delay": total / seq,
+        })
+
+    return fold
 
 
 def delay_trace_stream(spark: SparkSession, feed_path: str | None = None, city: str | None = None,
@@ -318,7 +326,8 @@ def delay_trace_stream(spark: SparkSession, feed_path: str | None = None, city:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     rows = feed_ops.congestion_feed_rows(topic_stream(spark, TOPIC_TRAFFIC, feed_path, fmt, opts), city)
     traced = rows.groupBy("city").applyInPandasWithState(
-        _trace_city, TRACE_SCHEMA, TRACE_STATE, "append", GroupStateTimeout.NoTimeout
+        _trace_fold(list(running.TRACE_ORDER)), TRACE_SCHEMA, TRACE_STATE, "append",
+        GroupStateTimeout.NoTimeout
     )
     q = runner.start(traced, f.checkpoint, path=f.out, available_now=available_now)
     return runner.read_sink(spark, f.out, TRACE_SCHEMA) if available_now else q
