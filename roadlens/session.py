@@ -33,22 +33,21 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared working folder: ``spark.checkpoint.dir`` of the session.
 
-    When it is unset on a local session a temporary folder is created and
-    registered; on a cluster an unset value is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    Falls back to the SparkContext's checkpoint folder. When neither is set
+    on a local session a temporary folder is created and registered as the
+    context's checkpoint folder; on a cluster an unset value is an error,
+    because a machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder before running roadlens jobs"
             )
         root = tempfile.mkdtemp(prefix="roadlens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
