@@ -83,3 +83,37 @@ SQL_BUSIEST_CITY = (
     "(SELECT city FROM road_events WHERE source = 'T' AND city IS NOT NULL "
     "GROUP BY city ORDER BY count(*) DESC, city LIMIT 1)"
 )
+
+
+_SQL_FIELD = r""",("(?:[^"]|"")*(?:"[^,]*|$)|[^,]*)"""
+_SQL_QUOTED = r"""^"((?:[^"]|"")*)"?(.*)$"""
+_SQL_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def sql_split(table_name: str, text_col: str, keep: list[str], where: str = "TRUE") -> str:
+    """DuckDB: rows of ``table_name`` with ``fld`` (unquoted fields, empty -> NULL) and ``n_fields``.
+
+    The same CSV grammar as the Spark decoder: quoted fields hold commas and
+    doubled quotes, an unclosed quote runs to the end; a blank line has no fields.
+    """
+    unquote = (
+        f"nullif(CASE WHEN starts_with(p, '\"') THEN replace(regexp_extract(p, '{_SQL_QUOTED}', 1), '\"\"', '\"')"
+        f" || regexp_extract(p, '{_SQL_QUOTED}', 2) ELSE p END, '')"
+    )
+    cols = ", ".join(keep)
+    return (
+        f"SELECT {cols}, {text_col} AS _text, list_transform(_parts, lambda p: {unquote}) AS fld, "
+        f"CASE WHEN {text_col} = '' THEN 0 ELSE len(_parts) END AS n_fields FROM ("
+        f"SELECT *, regexp_extract_all(',' || {text_col}, '{_SQL_FIELD}', 1) AS _parts "
+        f"FROM {table_name} WHERE {where})"
+    )
+
+
+def sql_field(i: int, name: str) -> str:
+    """DuckDB: typed field ``i`` (0-based) of ``fld`` under the event column ``name``."""
+    f = f"fld[{i + 1}]"
+    if name in ("start_time", "end_time"):
+        return f"try_strptime({f}, '%Y-%m-%d %H:%M:%S') AS {name}"
+    if name in ("lat", "lng", "distance_mi"):
+        return f"CASE WHEN regexp_full_match({f}, '{_SQL_DECIMAL}') THEN TRY_CAST({f} AS DOUBLE) END AS {name}"
+    return f"{f} AS {name}"

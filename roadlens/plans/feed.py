@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.operators import documents as D
 from roadlens.operators import feed as FD
 from roadlens.operators import running
-from roadlens.plans.common import SQL_DELAY, table
+from roadlens.plans.common import SQL_DELAY, sql_field, sql_severity_code, sql_split, sql_weather_code, table
 from roadlens.sources.sinks import write_table
 
 
@@ -118,3 +118,73 @@ FROM ({CONGESTION_FEED_SQL}) GROUP BY city
 CONGESTION_FEED_STREAM_SQL = f"""
 SELECT city, event_id, delay_min, partition_id, offset_id, arrival_time FROM ({CONGESTION_FEED_SQL})
 """
+
+_FEED = sql_split("feed_messages", "value", ["topic", "partition_id", "offset_id", "arrival_time"])
+
+MISROUTED_MESSAGES_SQL = f"""
+SELECT topic, partition_id, count(*) AS n_messages, count(*) FILTER (WHERE n_fields <> 20) AS n_undecodable,
+       count(*) FILTER (WHERE n_fields = 20 AND ((fld[2] = 'T' AND topic = 'weather-data')
+                                               OR (fld[2] = 'W' AND topic = 'traffic-data'))) AS n_misrouted,
+       count(*) FILTER (WHERE n_fields = 20 AND (fld[2] IS NULL OR fld[2] NOT IN ('T', 'W'))) AS n_other_source
+FROM ({_FEED}) GROUP BY topic, partition_id
+"""
+
+FEED_ARRIVAL_LAG_SQL = f"""
+WITH l AS (SELECT topic, (epoch_us(arrival_time) - epoch_us(CAST(try_strptime(fld[7], '%Y-%m-%d %H:%M:%S') AS TIMESTAMPTZ))) / 1000000.0 AS lag_s
+           FROM ({_FEED}) WHERE n_fields = 20)
+SELECT topic, count(*) AS n_messages, min(lag_s) AS min_lag_s, max(lag_s) AS max_lag_s, avg(lag_s) AS avg_lag_s,
+       count(*) FILTER (WHERE lag_s > 3600) AS n_late
+FROM l WHERE lag_s IS NOT NULL GROUP BY topic
+"""
+
+_DOC_FIELDS = [("event_id", 0), ("start_time", 6), ("end_time", 7), ("time_zone", 8), ("lat", 9), ("lng", 10),
+               ("street", 14), ("city", 16), ("county", 17), ("state", 18), ("zip_code", 19)]
+
+FEED_DOCUMENTS_SQL = f"""
+SELECT {", ".join(sql_field(i, n) for n, i in _DOC_FIELDS)}, {SQL_DELAY.replace('description', 'fld[6]')} AS duration
+FROM ({_FEED}) WHERE topic = 'traffic-data' AND n_fields = 20 AND fld[3] = 'Congestion' AND fld[17] IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY fld[1] ORDER BY arrival_time DESC, partition_id DESC, offset_id DESC) = 1
+"""
+
+CONGESTION_DOCUMENT_STREAM_SQL = FEED_DOCUMENTS_SQL
+
+_STANDING_SQL = """
+SELECT * FROM congestion_docs QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY doc_id DESC) = 1
+"""
+
+CONGESTION_DOCUMENT_UPSERT_SQL = f"""
+WITH n AS ({FEED_DOCUMENTS_SQL}), s AS ({_STANDING_SQL})
+SELECT COALESCE(n.event_id, s.event_id) AS event_id, s.doc_id,
+       CASE WHEN n.event_id IS NOT NULL THEN 'feed' ELSE 'stored' END AS origin,
+       {", ".join(f"CASE WHEN n.event_id IS NOT NULL THEN n.{c} ELSE s.{c} END AS {c}"
+                  for c, _ in _DOC_FIELDS[1:] + [("duration", 0)])}
+FROM n FULL OUTER JOIN s ON n.event_id = s.event_id
+"""
+
+DOCUMENT_DURATION_RECONCILE_SQL = f"""
+WITH n AS ({FEED_DOCUMENTS_SQL}), s AS ({_STANDING_SQL})
+SELECT s.event_id, s.duration AS stored_duration, n.duration AS feed_duration,
+       CAST(n.duration - s.duration AS INTEGER) AS diff
+FROM s JOIN n ON s.event_id = n.event_id WHERE s.duration <> n.duration
+"""
+
+ACCIDENT_COUNTS_FEED_SQL = f"""
+SELECT fld[17] AS city, count(*) AS n_events, max(arrival_time) AS last_arrival
+FROM ({_FEED}) WHERE topic = 'traffic-data' AND n_fields = 20 AND fld[2] = 'T' AND fld[3] = 'Accident'
+GROUP BY 1
+"""
+
+WEATHER_FEATURES_FEED_SQL = f"""
+SELECT event_id, {sql_weather_code('type')} AS weather_type, {sql_severity_code('severity')} AS weather_severity, lat, lng
+FROM (SELECT {sql_field(0, 'event_id')}, fld[3] AS type, fld[4] AS severity, {sql_field(9, 'lat')}, {sql_field(10, 'lng')}
+      FROM ({_FEED}) WHERE topic = 'weather-data' AND n_fields = 20)
+WHERE lat IS NOT NULL AND lng IS NOT NULL
+"""
+
+FEED_STREAM_DECODE_SQL = f"""
+SELECT topic, partition_id, offset_id, arrival_time,
+       {", ".join(sql_field(i, n) for n, i in [("event_id", 0), ("source", 1), ("type", 2), ("severity", 3),
+                                               ("description", 5), ("start_time", 6), ("end_time", 7), ("lat", 9),
+                                               ("lng", 10), ("distance_mi", 11), ("city", 16), ("state", 18)])}
+FROM ({_FEED}) WHERE n_fields = 20
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators import lines as L
 from roadlens.operators import quality as Q
-from roadlens.plans.common import events, table
+from roadlens.plans.common import events, sql_field, sql_split, table
 from roadlens.schema import EVENT_COLUMNS, TOPIC_TRAFFIC, TOPIC_WEATHER
 from roadlens.sources.sinks import write_table, write_topics
 from roadlens.sources.tables import read_lines
@@ -136,4 +136,23 @@ FROM v GROUP BY event_id HAVING sum(docs) >= 2
 
 EVENT_DEDUPLICATE_COUNT_SQL = "SELECT count(DISTINCT event_id) AS n FROM road_events"
 
-EVENT_LINE_DECODE_COLUMNS = ["line_no", *EVENT_COLUMNS]
+_TYPED = ", ".join(sql_field(i, c) for i, c in enumerate(EVENT_COLUMNS))
+_LINES = sql_split("event_lines", "line", ["line_no"])
+
+EVENT_LINE_DECODE_SQL = f"SELECT line_no, {_TYPED} FROM ({_LINES}) WHERE n_fields = 20"
+
+EVENT_FILE_INGEST_SQL = f"""
+SELECT line_no, {_TYPED} FROM ({_LINES}) WHERE n_fields = 20 AND fld[2] IN ('T', 'W')
+"""
+
+MALFORMED_LINE_QUARANTINE_SQL = f"""
+SELECT line_no, _text AS line,
+       CASE WHEN n_fields = 0 THEN 'blank' WHEN n_fields < 20 THEN 'short' WHEN n_fields > 20 THEN 'long'
+            ELSE 'source' END AS reason
+FROM ({_LINES}) WHERE n_fields <> 20 OR fld[2] IS NULL OR fld[2] NOT IN ('T', 'W')
+"""
+
+TRAFFIC_TOPIC_REPLAY_SQL = f"""
+SELECT line_no, CASE fld[2] WHEN 'T' THEN 'traffic-data' ELSE 'weather-data' END AS topic, _text AS value
+FROM ({_LINES}) WHERE n_fields = 20 AND fld[2] IN ('T', 'W')
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlens.plans.common import SQL_DELAY
 from roadlens.plans.model import train_forest
 from roadlens.sources.tables import table_path
 from roadlens.streaming import jobs as J
@@ -103,3 +104,9 @@ SELECT fld[17] AS city, date_trunc('hour', try_strptime(fld[7], '%Y-%m-%d %H:%M:
 FROM u WHERE fld[3] = 'Congestion' AND try_strptime(fld[7], '%Y-%m-%d %H:%M:%S') IS NOT NULL
 GROUP BY ALL
 """
+
+RUNNING_DELAY_STATS_SQL = f"""
+SELECT city, min(d) AS min_delay, max(d) AS max_delay, avg(d) AS avg_delay, count(*) AS n_events
+FROM (SELECT city, {SQL_DELAY} AS d FROM road_events WHERE type = 'Congestion' AND city IS NOT NULL)
+GROUP BY city
+"""
