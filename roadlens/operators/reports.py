@@ -129,37 +129,37 @@ def report_suite(
         *_distance_aggs(),
         F.avg(F.when(F.col("report") == "average_delay", delay_minutes("description"))).alias("avg_delay_min"),
     )
-    r = F.col("report")
-
-    def long(df: DataFrame, metrics: list[str]) -> DataFrame:
-        return df.select(
-            "report", "city", "type",
-            F.explode(F.array(*[
-                F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics
-            ])).alias("m"),
-        ).select("report", "city", "type", "m.metric", "m.value")
-
-    freq = long(
-        agg.filter((r == "frequent_types") & (F.col("n_rows") > F.lit(more_than)))
-        .withColumnRenamed("n_rows", "n_events"),
-        ["n_events"],
+    # Extreme cities: ranked over the (small) aggregated rows of that report,
+    # so the whole suite stays one scan, one aggregation and one pipeline.
+    n, r = F.col("n_rows"), F.col("report")
+    named = F.when(city.isNotNull(), city)
+    per_report = Window.partitionBy("report")
+    ranked = agg.withColumns({
+        "_most": F.min_by(named, F.when(city.isNotNull(), F.struct(-n, city))).over(per_report),
+        "_fewest": F.min_by(named, F.when(city.isNotNull(), F.struct(n, city))).over(per_report),
+    })
+
+    def metric(when: Column, name: str, value: Column, type_: Column = typ) -> Column:
+        return F.when(when, F.struct(
+            type_.alias("type"), F.lit(name).alias("metric"), value.cast("double").alias("value")
+        ))
+
+    is_dist = r == "distance_stats"
+    is_ext = r == "extreme_cities"
+    metrics = F.array(
+        metric((r == "frequent_types") & (n > F.lit(more_than)), "n_events", n),
+        metric(is_dist, "min_mi", F.col("min_mi")),
+        metric(is_dist, "max_mi", F.col("max_mi")),
+        metric(is_dist, "avg_mi", F.col("avg_mi")),
+        metric(is_dist, "stddev_mi", F.col("stddev_mi")),
+        metric(is_ext & (city == F.col("_most")), "most_events", n, F.lit("Accident")),
+        metric(is_ext & (city == F.col("_fewest")), "fewest_events", n, F.lit("Accident")),
+        metric(r == "average_delay", "avg_delay_min", F.col("avg_delay_min"), F.lit("Congestion")),
     )
-    dist = long(agg.filter(r == "distance_stats"), ["min_mi", "max_mi", "avg_mi", "stddev_mi"])
-    delay = long(
-        agg.filter(r == "average_delay").withColumn("type", F.lit("Congestion")), ["avg_delay_min"]
+    return (
+        ranked.select("report", "city", F.explode(F.filter(metrics, lambda m: m.isNotNull())).alias("m"))
+        .select("report", "city", "m.type", "m.metric", "m.value")
     )
-    counts = agg.filter(r == "extreme_cities").select("city", F.col("n_rows").alias("n_events"))
-    ext = extreme_cities(counts).filter(F.col("most_city").isNotNull())
-    extremes = ext.select(
-        F.lit("extreme_cities").alias("report"),
-        F.explode(F.array(
-            F.struct(F.col("most_city").alias("city"), F.lit("most_events").alias("metric"),
-                     F.col("most_events").cast("double").alias("value")),
-            F.struct(F.col("fewest_city").alias("city"), F.lit("fewest_events").alias("metric"),
-                     F.col("fewest_events").cast("double").alias("value")),
-        )).alias("m"),
-    ).select("report", "m.city", F.lit("Accident").alias("type"), "m.metric", "m.value")
-    return freq.unionByName(dist).unionByName(extremes).unionByName(delay)
 
 
 def busiest_city(events: DataFrame, source: str = "T") -> DataFrame:
