@@ -12,6 +12,7 @@ from roadlens.operators import documents as D
 from roadlens.operators import feed as FD
 from roadlens.operators import running
 from roadlens.plans.common import SQL_DELAY, sql_field, sql_severity_code, sql_split, sql_weather_code, table
+from roadlens.session import run_folder
 from roadlens.sources.sinks import write_table
 
 
@@ -44,11 +45,15 @@ def feed_arrival_lag(spark: SparkSession, base: str) -> DataFrame:
 
 
 def congestion_document_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Stored documents merged with the feed's newest documents, one per event."""
+    """Stored documents merged with the feed's newest documents, one per event.
+
+    The merged collection is written to ``out`` (default: a fresh folder);
+    rerunning with the same inputs writes the same collection.
+    """
+    out = out or f"{run_folder(spark, 'documents')}/merged"
     merged = D.merge_documents(table(spark, base, "congestion_docs"), D.feed_documents(_feed(spark, base)))
-    if out:
-        write_table(merged, out)
-    return merged
+    write_table(merged, out)
+    return spark.read.parquet(out)
 
 
 def document_duration_reconcile(spark: SparkSession, base: str) -> DataFrame:
@@ -57,12 +62,15 @@ def document_duration_reconcile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_delay_state_resume(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Saved per-city delay state advanced by the congestion messages of the feed."""
+    """Saved per-city delay state advanced by the congestion messages of the feed.
+
+    The saved state is the starting state; the updated state is written to
+    ``out`` (default: a fresh folder, never over the input) and returned.
+    """
+    out = out or f"{run_folder(spark, 'delay_state')}/state"
     rows = FD.congestion_feed(_feed(spark, base))
-    state = running.resume_state(table(spark, base, "delay_state"), rows)
-    if out:
-        write_table(state, out)
-    return state
+    write_table(running.resume_state(table(spark, base, "delay_state"), rows), out)
+    return spark.read.parquet(out)
 
 
 def per_event_delay_trace_batch(spark: SparkSession, base: str) -> DataFrame:

@@ -14,6 +14,7 @@ from roadlens.operators import quality as Q
 from roadlens.plans.common import events, sql_field, sql_split, table
 from roadlens.schema import EVENT_COLUMNS, TOPIC_TRAFFIC, TOPIC_WEATHER
 from roadlens.sources.sinks import write_table, write_topics
+from roadlens.session import run_folder
 from roadlens.sources.tables import read_lines
 
 
@@ -28,19 +29,21 @@ def event_line_decode(spark: SparkSession, base: str) -> DataFrame:
 
 def event_file_ingest(spark: SparkSession, base: str, out: str | None = None,
                       quarantine: str | None = None, lines_path: str | None = None) -> DataFrame:
-    """Typed events of the raw file; other lines set aside with their reason.
+    """Typed events of the raw file, written partitioned by source; other lines quarantined.
 
-    With ``out`` the events are written partitioned by source; with
-    ``quarantine`` the rejected lines are written there. ``lines_path`` reads
-    a raw text file instead of the ``event_lines`` table.
+    The events go to ``out`` and the rejected lines, with their reason, to
+    ``quarantine`` (both default to a fresh folder under the checkpoint
+    root). ``lines_path`` reads a raw text file instead of the
+    ``event_lines`` table. Returns the written events.
     """
+    folder = run_folder(spark, "ingest")
+    out = out or f"{folder}/events"
+    quarantine = quarantine or f"{folder}/quarantine"
     lines = read_lines(spark, lines_path) if lines_path else _lines(spark, base)
     good, bad = L.split_lines(lines, keep=["line_no"])
-    if out:
-        write_table(good, out, partition_by=["source"])
-    if quarantine:
-        write_table(bad, quarantine)
-    return good
+    write_table(good, out, partition_by=["source"])
+    write_table(bad, quarantine)
+    return spark.read.parquet(out).select("line_no", *EVENT_COLUMNS)
 
 
 def malformed_line_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -61,20 +64,25 @@ def traffic_topic_replay(spark: SparkSession, base: str, mode: str = "A", lines_
 
     ``mode`` ``T``, ``W`` or ``A`` (both); other values mean ``T``. Lines are
     published unchanged and without key, in line order within a topic.
-    ``topics`` renames the two topics (``{"T": ..., "W": ...}``). With
-    ``out`` (files) or ``fmt="kafka"`` the messages are published.
+    ``topics`` renames the two topics (``{"T": ..., "W": ...}``). Messages go
+    to Kafka with ``fmt="kafka"``, else to one folder per topic under
+    ``out`` (default: a fresh folder under the checkpoint root).
     """
     lines = read_lines(spark, lines_path) if lines_path else _lines(spark, base)
     routed = L.route_lines(lines, mode, keep=["line_no"])
+    out = out or (None if fmt == "kafka" else f"{run_folder(spark, 'replay')}/topics")
     if topics:
         names = {TOPIC_TRAFFIC: topics.get("T", TOPIC_TRAFFIC), TOPIC_WEATHER: topics.get("W", TOPIC_WEATHER)}
         routed = routed.withColumn(
             "topic", F.when(F.col("topic") == TOPIC_TRAFFIC, F.lit(names[TOPIC_TRAFFIC]))
             .otherwise(F.lit(names[TOPIC_WEATHER]))
         )
-    if out or fmt == "kafka":
-        write_topics(routed.orderBy("topic", "line_no"), fmt=fmt, path=out, options=options)
-    return routed
+    # Range partitions keep each task's share of a topic contiguous and in line order.
+    ordered = routed.repartitionByRange("topic", "line_no").sortWithinPartitions("topic", "line_no")
+    write_topics(ordered, fmt=fmt, path=out, options=options)
+    if fmt == "kafka":
+        return routed
+    return spark.read.parquet(out).select("line_no", "topic", "value")
 
 
 def event_validation_report(spark: SparkSession, base: str) -> DataFrame:
@@ -88,11 +96,10 @@ def duplicate_event_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def event_deduplicate(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """One row per event id, the latest version; written to ``out`` when given."""
-    deduped = Q.deduplicate(events(spark, base))
-    if out:
-        write_table(deduped, out)
-    return deduped
+    """One row per event id, the latest version, written to ``out`` (default: a fresh folder)."""
+    out = out or f"{run_folder(spark, 'deduplicated')}/events"
+    write_table(Q.deduplicate(events(spark, base)), out)
+    return spark.read.parquet(out).select(*EVENT_COLUMNS)
 
 
 def congestion_doc_duplicates(spark: SparkSession, base: str) -> DataFrame:
