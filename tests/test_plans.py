@@ -33,6 +33,7 @@ def test_no_python_in_batch_jobs(spark):
 
 
 def test_report_suite_scans_once(spark):
+    spark.catalog.clearCache()
     suite = reports.traffic_report_suite(spark, folder("sf0.001"), show=False)
     plan = suite._jdf.queryExecution().executedPlan().toString()
     # All four reports come from one aggregation over one scan (reused exchange).
