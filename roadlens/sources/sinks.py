@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite", fmt: str = "parquet") -> None:
-    """Write a table (Parquet by default), optionally partitioned by columns."""
+                mode: str = "errorifexists", fmt: str = "parquet") -> None:
+    """Write a table (Parquet by default), optionally partitioned by columns.
+
+    By default an existing path is an error: the library never replaces data
+    at a caller's path unless the caller asks for ``mode="overwrite"``.
+    """
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -27,7 +31,7 @@ def write_topics(routed: DataFrame, fmt: str = "parquet", path: str | None = Non
         return
     if path is None:
         raise ValueError("a file sink needs a path")
-    routed.write.mode("overwrite").format(fmt).options(**(options or {})).partitionBy("topic").save(path)
+    routed.write.mode("errorifexists").format(fmt).options(**(options or {})).partitionBy("topic").save(path)
 
 
 def write_documents(docs: DataFrame, fmt: str = "parquet", path: str | None = None,

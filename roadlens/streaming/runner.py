@@ -64,7 +64,11 @@ def start(
 
 
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each micro-batch to its own batch folder (idempotent)."""
+    """``foreachBatch`` function writing each micro-batch to its own batch folder (idempotent).
+
+    Only the folder of that batch id, which this writer itself creates, is
+    ever replaced: a retried batch rewrites its own output.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(f"{path}/{BATCH_COLUMN}={batch_id}")
