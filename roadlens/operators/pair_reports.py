@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.codes import severity_code, traffic_label, weather_type_code
@@ -96,8 +96,14 @@ def mix_by_weather(rows: DataFrame) -> DataFrame:
 def label_shares(rows: DataFrame) -> DataFrame:
     """Label counts and shares; ``is_majority`` marks the largest (ties: smallest label)."""
     counts = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n_pairs"))
-    from pyspark.sql import Window
-
     everything = Window.partitionBy()
     top = F.min_by(F.col("label"), F.struct(-F.col("n_pairs"), F.col("label"))).over(everything)
     return with_share(counts, "n_pairs").withColumn("is_majority", F.col("label") == top)
+
+
+def radius_sweep(pairs: DataFrame, radii_m: tuple[float, ...]) -> DataFrame:
+    """Per city, the pairs found within each radius (pairs computed once at the largest)."""
+    counts = [
+        F.count_if(F.col("distance_m") <= F.lit(r)).alias(f"n_within_{int(r)}m") for r in sorted(radii_m)
+    ]
+    return pairs.groupBy(F.col("t_city").alias("city")).agg(*counts)

@@ -15,8 +15,9 @@ from roadlens.functions.codes import severity_code, traffic_label, weather_type_
 from roadlens.functions.delay import delay_minutes
 from roadlens.operators.filters import by_source, in_period, matching, period_condition
 
-REFERENCE_LO = "2010-01-01 00:00:00"
-REFERENCE_HI = "2020-01-01 00:00:00"
+# Default report period, and the calendar year used by the type-frequency report.
+REPORT_LO = "2010-01-01 00:00:00"
+REPORT_HI = "2020-01-01 00:00:00"
 YEAR_LO = "2017-01-01 00:00:00"
 YEAR_HI = "2018-01-01 00:00:00"
 
@@ -51,13 +52,13 @@ def _distance_aggs() -> list[Column]:
     ]
 
 
-def distance_stats(events: DataFrame, city: str, lo=REFERENCE_LO, hi=REFERENCE_HI) -> DataFrame:
+def distance_stats(events: DataFrame, city: str, lo=REPORT_LO, hi=REPORT_HI) -> DataFrame:
     """Min, max, mean and sample standard deviation of road length per traffic type."""
     rows = in_period(matching(by_source(events, "T"), city=city), lo, hi, "both")
     return rows.groupBy("type").agg(*_distance_aggs())
 
 
-def city_counts(events: DataFrame, lo=REFERENCE_LO, hi=REFERENCE_HI, type: str = "Accident") -> DataFrame:
+def city_counts(events: DataFrame, lo=REPORT_LO, hi=REPORT_HI, type: str = "Accident") -> DataFrame:
     """Events of one type per city; the NULL-city group counts 0 (non-NULL cities are counted)."""
     rows = in_period(matching(by_source(events, "T"), type=type), lo, hi, "both")
     return rows.groupBy("city").agg(F.count("city").alias("n_events"))
@@ -81,7 +82,7 @@ def extreme_cities(counts: DataFrame) -> DataFrame:
 
 
 def average_delay(
-    events: DataFrame, lo=REFERENCE_LO, hi=REFERENCE_HI, type: str = "Congestion"
+    events: DataFrame, lo=REPORT_LO, hi=REPORT_HI, type: str = "Congestion"
 ) -> DataFrame:
     """Mean delay read from the description per city, NULL city included."""
     rows = in_period(matching(by_source(events, "T"), type=type), lo, hi, "both")
@@ -95,8 +96,8 @@ def report_suite(
     more_than: int = 500,
     year_lo=YEAR_LO,
     year_hi=YEAR_HI,
-    lo=REFERENCE_LO,
-    hi=REFERENCE_HI,
+    lo=REPORT_LO,
+    hi=REPORT_HI,
 ) -> DataFrame:
     """The four traffic reports from one scan and one aggregation, stacked in long form.
 
@@ -285,7 +286,7 @@ def city_namesakes(events: DataFrame) -> DataFrame:
     return per_city.filter(F.size("states") >= 2)
 
 
-def length_by_city_type(events: DataFrame, lo=REFERENCE_LO, hi=REFERENCE_HI) -> DataFrame:
+def length_by_city_type(events: DataFrame, lo=REPORT_LO, hi=REPORT_HI) -> DataFrame:
     """Road length statistics for every (city, traffic type)."""
     rows = in_period(by_source(events, "T"), lo, hi, "both")
     return rows.groupBy("city", "type").agg(
@@ -295,7 +296,7 @@ def length_by_city_type(events: DataFrame, lo=REFERENCE_LO, hi=REFERENCE_HI) ->
     )
 
 
-def city_state_counts(events: DataFrame, lo=REFERENCE_LO, hi=REFERENCE_HI, type: str = "Accident") -> DataFrame:
+def city_state_counts(events: DataFrame, lo=REPORT_LO, hi=REPORT_HI, type: str = "Accident") -> DataFrame:
     """Events of one type per (city, state); namesakes in different states stay apart."""
     rows = in_period(matching(by_source(events, "T"), type=type), lo, hi, "both")
     return rows.groupBy("city", "state").agg(F.count(F.lit(1)).alias("n_events"))
@@ -381,3 +382,24 @@ def delay_extraction(events: DataFrame) -> DataFrame:
         delay_minutes("description").alias("delay_min"),
         delay_minutes("description", compound=True).alias("delay_min_compound"),
     )
+
+
+def delay_against_interval(events: DataFrame) -> DataFrame:
+    """Per city, how the delay stated in the text compares with the interval length.
+
+    Congestion rows with a readable delay (> 0) and ``end_time >= start_time``:
+    mean stated delay, mean interval minutes, mean absolute gap and the share
+    of rows whose stated delay exceeds the interval.
+    """
+    rows = congestion_rows(events).filter(F.col("end_time") >= F.col("start_time"))
+    d = delay_minutes("description")
+    dur = _minutes_between("start_time", "end_time")
+    readable = rows.select("city", d.alias("d"), dur.alias("dur")).filter(F.col("d") > 0)
+    n = F.count(F.lit(1))
+    return readable.groupBy("city").agg(
+        n.alias("n_events"),
+        F.avg("d").alias("avg_delay_min"),
+        F.avg("dur").alias("avg_interval_min"),
+        F.avg(F.abs(F.col("d") - F.col("dur"))).alias("avg_abs_gap_min"),
+        (F.count_if(F.col("d") > F.col("dur")) / n).alias("share_delay_longer"),
+    )

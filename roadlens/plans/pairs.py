@@ -152,3 +152,20 @@ SELECT city, type, min(start_time) AS episode_start, max(end_time) AS episode_en
        count(DISTINCT event_id) AS n_ids
 FROM n GROUP BY city, type, ep
 """
+
+
+SWEEP_RADII_M = (1000.0, 2000.0, 5000.0, 10000.0)
+
+
+def weather_pair_radius_sweep(spark: SparkSession, base: str, radii_m: tuple[float, ...] = SWEEP_RADII_M) -> DataFrame:
+    """Pairs per city within each of several radii: how sensitive the pairing is to the 5 km choice."""
+    return PR.radius_sweep(P.event_pairs(events(spark, base), radius_m=max(radii_m)), radii_m)
+
+
+WEATHER_PAIR_RADIUS_SWEEP_SQL = _PAIRS.replace("<= 5000)", "<= 10000)") + """
+SELECT city, count(*) FILTER (WHERE distance_m <= 1000) AS n_within_1000m,
+       count(*) FILTER (WHERE distance_m <= 2000) AS n_within_2000m,
+       count(*) FILTER (WHERE distance_m <= 5000) AS n_within_5000m,
+       count(*) FILTER (WHERE distance_m <= 10000) AS n_within_10000m
+FROM pairs GROUP BY city
+"""

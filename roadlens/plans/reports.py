@@ -26,7 +26,7 @@ from roadlens.plans.common import (
 )
 from roadlens.schema import EVENT_COLUMNS
 
-LO, HI = R.REFERENCE_LO, R.REFERENCE_HI
+LO, HI = R.REPORT_LO, R.REPORT_HI
 Y_LO, Y_HI = R.YEAR_LO, R.YEAR_HI
 MORE_THAN = 500
 _BOTH = f"start_time BETWEEN {sql_ts(LO)} AND {sql_ts(HI)} AND end_time BETWEEN {sql_ts(LO)} AND {sql_ts(HI)}"
@@ -355,3 +355,17 @@ SELECT event_id, {sql_traffic_label()} AS label, {sql_weather_code()} AS weather
        {sql_severity_code()} AS weather_severity
 FROM road_events
 """
+
+
+def congestion_delay_vs_interval(spark: SparkSession, base: str) -> DataFrame:
+    """Per city, stated congestion delay against the event's interval length."""
+    return R.delay_against_interval(events(spark, base))
+
+
+CONGESTION_DELAY_VS_INTERVAL_SQL = f"""
+WITH r AS (SELECT city, {SQL_DELAY} AS d, (epoch_us(end_time) - epoch_us(start_time)) / 60000000.0 AS dur
+           FROM road_events WHERE source = 'T' AND type = 'Congestion' AND end_time >= start_time)
+SELECT city, count(*) AS n_events, avg(d) AS avg_delay_min, avg(dur) AS avg_interval_min,
+       avg(abs(d - dur)) AS avg_abs_gap_min, count(*) FILTER (WHERE d > dur) / count(*) AS share_delay_longer
+FROM r WHERE d > 0 GROUP BY city
+"""
