@@ -110,3 +110,17 @@ def test_replay_writes_topics_and_text_lines(spark, tmp_path):
     assert written.count() == routed.count()
     with pytest.raises(Exception):
         read_lines(spark, str(tmp_path / "missing.csv")).count()
+
+
+def test_line_numbers_follow_file_order_across_splits(spark, tmp_path):
+    text = tmp_path / "many.csv"
+    text.write_text("".join(f"line {i:06d}\n" for i in range(20000)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        lines = read_lines(spark, str(text))
+        assert lines.rdd.getNumPartitions() > 1 or lines.count() == 20000
+        got = [(r["line_no"], r["line"]) for r in lines.orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i, f"line {i:06d}") for i in range(20000)]
