@@ -124,7 +124,8 @@ FROM ({CONGESTION_FEED_SQL}) GROUP BY city
 """
 
 CONGESTION_FEED_STREAM_SQL = f"""
-SELECT city, event_id, delay_min, partition_id, offset_id, arrival_time FROM ({CONGESTION_FEED_SQL})
+SELECT city, event_id, delay_min, partition_id, offset_id, arrival_time AT TIME ZONE 'UTC' AS arrival_time
+FROM ({CONGESTION_FEED_SQL})
 """
 
 _FEED = sql_split("feed_messages", "value", ["topic", "partition_id", "offset_id", "arrival_time"])
@@ -157,7 +158,8 @@ QUALIFY row_number() OVER (PARTITION BY fld[1] ORDER BY arrival_time DESC, parti
 CONGESTION_DOCUMENT_STREAM_SQL = FEED_DOCUMENTS_SQL
 
 _STANDING_SQL = """
-SELECT * FROM congestion_docs QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY doc_id DESC) = 1
+SELECT * REPLACE (start_time AT TIME ZONE 'UTC' AS start_time, end_time AT TIME ZONE 'UTC' AS end_time)
+FROM congestion_docs QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY doc_id DESC) = 1
 """
 
 CONGESTION_DOCUMENT_UPSERT_SQL = f"""
@@ -177,7 +179,7 @@ FROM s JOIN n ON s.event_id = n.event_id WHERE s.duration <> n.duration
 """
 
 ACCIDENT_COUNTS_FEED_SQL = f"""
-SELECT fld[17] AS city, count(*) AS n_events, max(arrival_time) AS last_arrival
+SELECT fld[17] AS city, count(*) AS n_events, max(arrival_time) AT TIME ZONE 'UTC' AS last_arrival
 FROM ({_FEED}) WHERE topic = 'traffic-data' AND n_fields = 20 AND fld[2] = 'T' AND fld[3] = 'Accident'
 GROUP BY 1
 """
@@ -190,7 +192,7 @@ WHERE lat IS NOT NULL AND lng IS NOT NULL
 """
 
 FEED_STREAM_DECODE_SQL = f"""
-SELECT topic, partition_id, offset_id, arrival_time,
+SELECT topic, partition_id, offset_id, arrival_time AT TIME ZONE 'UTC' AS arrival_time,
        {", ".join(sql_field(i, n) for n, i in [("event_id", 0), ("source", 1), ("type", 2), ("severity", 3),
                                                ("description", 5), ("start_time", 6), ("end_time", 7), ("lat", 9),
                                                ("lng", 10), ("distance_mi", 11), ("city", 16), ("state", 18)])}

@@ -148,7 +148,8 @@ p AS (SELECT *, max(end_time) OVER (PARTITION BY city, type ORDER BY start_time,
 n AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR start_time > prev_end THEN 1 ELSE 0 END)
                 OVER (PARTITION BY city, type ORDER BY start_time, end_time, event_id
                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep FROM p)
-SELECT city, type, min(start_time) AS episode_start, max(end_time) AS episode_end, count(*) AS n_events,
+SELECT city, type, min(start_time) AT TIME ZONE 'UTC' AS episode_start,
+       max(end_time) AT TIME ZONE 'UTC' AS episode_end, count(*) AS n_events,
        count(DISTINCT event_id) AS n_ids
 FROM n GROUP BY city, type, ep
 """

@@ -167,7 +167,8 @@ def events_in_period(spark: SparkSession, base: str, source: str = "T", lo=Y_LO,
 
 
 EVENTS_IN_PERIOD_SQL = f"""
-SELECT * FROM road_events
+SELECT * REPLACE (start_time AT TIME ZONE 'UTC' AS start_time, end_time AT TIME ZONE 'UTC' AS end_time)
+FROM road_events
 WHERE source = 'T' AND start_time >= {sql_ts(Y_LO)} AND end_time < {sql_ts(Y_HI)}
 """
 

@@ -89,7 +89,10 @@ def stream_prediction_mix(spark: SparkSession, base: str, model_path: str | None
     return J.prediction_mix_stream(spark, model_path, _feed(base))
 
 
-FEED_MESSAGE_DEDUP_SQL = "SELECT DISTINCT topic, partition_id, offset_id, arrival_time, value FROM feed_messages"
+FEED_MESSAGE_DEDUP_SQL = """
+SELECT DISTINCT topic, partition_id, offset_id, arrival_time AT TIME ZONE 'UTC' AS arrival_time, value
+FROM feed_messages
+"""
 
 HOURLY_CONGESTION_COUNTS_STREAM_SQL = """
 WITH f AS (

@@ -282,7 +282,10 @@ def _trace_fold(order: list[str]):
     """
 
     def fold(key, batches, state):
-        frame = pd.concat(list(batches), ignore_index=True)
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        frame = pd.concat(frames, ignore_index=True)
         frame = frame.sort_values(order, kind="mergesort", ignore_index=True)
         if state.exists:
             seq0, lo0, hi0, sum0 = state.get
