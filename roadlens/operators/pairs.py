@@ -54,12 +54,17 @@ def level_widths(base_seconds: int = BASE_SECONDS, factor: int = FACTOR, levels:
     return [base_seconds * 1_000_000 * factor**k for k in range(levels)]
 
 
-def _floor_div(a: Column, b: Column) -> Column:
-    return (a - F.pmod(a, b)).cast("long") / b
+def _bucket(micros: Column, width: Column) -> Column:
+    """Bucket number: ``floor(micros / width)`` in exact long arithmetic (also before 1970)."""
+    q = (micros - F.pmod(micros, width)) / width
+    return q.cast("long")
 
 
-def _bucket(micros: Column, width: Column) -> Column:
-    return _floor_div(micros, width).cast("long")
+def _bucket_sql(column: str, width: int) -> Column:
+    """The same bucket number for a named column and a fixed width, as integer division."""
+    return F.expr(
+        f"CASE WHEN {column} >= 0 THEN {column} div {width}L ELSE -((-{column} - 1L) div {width}L) - 1L END"
+    )
 
 
 def within_radius(lat1, lng1, lat2, lng2, radius_m: float = DEFAULT_RADIUS_M) -> Column:
@@ -100,32 +105,50 @@ def _emit(df: DataFrame, prefix: str, widths: list[int], top_level: Column, nati
     meets instead: native buckets are emitted with role 0 (to meet traffic
     natives) and, above level 0, again with role 1 (to meet traffic
     visitors), while visitor buckets get role 0.
+
+    Below the last level a hull touches at most two buckets, so the keys are
+    a fixed array of conditional entries (code-generated, no lambdas); only
+    rows longer than the last level's width enumerate their buckets.
     """
-    width_arr = F.array(*[F.lit(w).cast("long") for w in widths])
     native = F.col(f"{prefix}_native")
     lo, hi = F.col(f"{prefix}_lo"), F.col(f"{prefix}_hi")
-    levels = F.sequence(native, F.greatest(native, top_level))
-
-    def roles(level: Column) -> Column:
-        if not natives_twice:
-            return F.array(F.when(level == native, F.lit(0)).otherwise(F.lit(1)))
-        return F.when(level > native, F.array(F.lit(0))).when(
-            native > 0, F.array(F.lit(0), F.lit(1))
-        ).otherwise(F.array(F.lit(0)))
-
-    def keys_of(level: Column) -> Column:
-        w = F.element_at(width_arr, level + 1)
-        per_bucket = F.transform(
-            F.sequence(_bucket(lo, w), _bucket(hi, w)),
-            lambda b: F.transform(
-                roles(level),
-                lambda r: F.struct(level.alias("_level"), b.alias("_bucket"), r.alias("_role")),
-            ),
-        )
-        return F.flatten(per_bucket)
-
-    keyed = df.withColumn("_lb", F.explode(F.flatten(F.transform(levels, keys_of))))
-    return keyed.select("*", "_lb._level", "_lb._bucket", "_lb._role").drop("_lb")
+    last = len(widths) - 1
+    # Both bucket numbers of every level, computed once in a projection.
+    df = df.withColumns({
+        f"_b{k}{end}": _bucket_sql(f"{prefix}_{end}", width)
+        for k, width in enumerate(widths) for end in ("lo", "hi")
+    })
+    entries = []
+    for k in range(len(widths)):
+        on_level = (native <= F.lit(k)) & (F.greatest(native, top_level) >= F.lit(k))
+        is_native = native == F.lit(k)
+        if natives_twice:
+            role_sets = [(F.lit(0), F.lit(True)), (F.lit(1), is_native & (native > 0))]
+        else:
+            role_sets = [(F.when(is_native, F.lit(0)).otherwise(F.lit(1)), F.lit(True))]
+        first, second = F.col(f"_b{k}lo"), F.col(f"_b{k}hi")
+        for bucket, present in ((first, F.lit(True)), (second, second != first)):
+            if k == last:
+                present = present & ((second - first) <= F.lit(1))
+            for role, wanted in role_sets:
+                entries.append(F.when(on_level & present & wanted, F.struct(
+                    F.lit(k).alias("_level"), bucket.alias("_bucket"), role.alias("_role"))))
+    keys = F.array_compact(F.array(*entries))
+    # Hulls longer than the last level's width: enumerate their buckets there.
+    long_first, long_last = F.col(f"_b{last}lo"), F.col(f"_b{last}hi")
+    last_roles = [F.lit(0), F.lit(1)] if natives_twice else [F.lit(0)]
+    long_keys = F.when(
+        (native == F.lit(last)) & ((long_last - long_first) > F.lit(1)),
+        F.flatten(F.transform(
+            F.sequence(long_first, long_last),
+            lambda b: F.array(*[F.struct(F.lit(last).alias("_level"), b.alias("_bucket"), r.alias("_role"))
+                                for r in last_roles]),
+        )),
+    )
+    all_keys = F.when(long_keys.isNull(), keys).otherwise(F.concat(keys, long_keys))
+    keyed = df.withColumn("_lb", F.explode(all_keys))
+    scratch = [f"_b{k}{end}" for k in range(len(widths)) for end in ("lo", "hi")]
+    return keyed.select("*", "_lb._level", "_lb._bucket", "_lb._role").drop("_lb", *scratch)
 
 
 def _max_native(df: DataFrame, prefix: str) -> int:
