@@ -313,27 +313,66 @@ def _trace_fold(order: list[str]):
 def delay_trace_stream(spark: SparkSession, feed_path: str | None = None, city: str | None = None,
                        checkpoint: str | None = None, out: str | None = None,
                        available_now: bool = True, fmt: str = "parquet", options: dict | None = None,
-                       max_files_per_trigger: int | None = None):
+                       max_files_per_trigger: int | None = None, method: str = "prefix"):
     """Per congestion message, its city's running minimum, maximum and mean delay including it.
 
-    The per-city state (count, minimum, maximum, sum) lives in the state
-    store; within a micro-batch a city's rows are folded in (arrival,
-    partition, offset) order. A micro-batch is bounded by the trigger's
-    rate limit (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``), which
-    bounds what one city's fold holds. For a whole table at once, the
-    batch ``roadlens.operators.running.delay_trace`` scans in parallel.
+    ``method="prefix"`` (default): every micro-batch runs the parallel prefix
+    scan of ``roadlens.operators.running.delay_trace`` over its rows, continued
+    from a per-city carry (count, minimum, maximum, sum) that the previous
+    batch wrote next to the output. Batch ``n`` reads carry ``n - 1`` and
+    writes carry ``n`` and its trace rows into folders of its own, so a retry
+    rewrites exactly its own output. No task holds a whole city's batch.
+
+    ``method="grouped_state"``: the carry lives in the state store and each
+    city's rows of a micro-batch are folded in order by one Python function
+    (``applyInPandasWithState``); bound micro-batches with the trigger's rate
+    limit (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``).
+
+    Within a micro-batch rows follow (arrival, partition, offset); across
+    batches, arrival order.
     """
     f = Folders.of(spark, "delay_trace", checkpoint, out)
     opts = dict(options or {})
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     rows = feed_ops.congestion_feed_rows(topic_stream(spark, TOPIC_TRAFFIC, feed_path, fmt, opts), city)
-    traced = rows.groupBy("city").applyInPandasWithState(
-        _trace_fold(list(running.TRACE_ORDER)), TRACE_SCHEMA, TRACE_STATE, "append",
-        GroupStateTimeout.NoTimeout
-    )
-    q = runner.start(traced, f.checkpoint, path=f.out, available_now=available_now)
-    return runner.read_sink(spark, f.out, TRACE_SCHEMA) if available_now else q
+    if method == "grouped_state":
+        traced = rows.groupBy("city").applyInPandasWithState(
+            _trace_fold(list(running.TRACE_ORDER)), TRACE_SCHEMA, TRACE_STATE, "append",
+            GroupStateTimeout.NoTimeout,
+        )
+        q = runner.start(traced, f.checkpoint, path=f.out, available_now=available_now)
+        return runner.read_sink(spark, f.out, TRACE_SCHEMA) if available_now else q
+    if method != "prefix":
+        raise ValueError(f"unknown trace method {method!r}")
+
+    trace_dir, carry_dir = f"{f.out}/trace", f"{f.out}/carry"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        carry = None
+        if batch_id > 0:
+            carry = runner.read_batches(session, carry_dir, CARRY_SCHEMA).filter(
+                F.col(runner.BATCH_COLUMN) == batch_id - 1
+            ).drop(runner.BATCH_COLUMN)
+        batch.persist()
+        runner.batch_writer(trace_dir)(running.delay_trace(batch, carry=carry), batch_id)
+        runner.batch_writer(carry_dir)(running.advance_carry(carry, batch), batch_id)
+        batch.unpersist()
+
+    q = runner.start(rows, f.checkpoint, foreach_batch=step, available_now=available_now)
+    if not available_now:
+        return q
+    return runner.read_batches(spark, trace_dir, TRACE_SCHEMA).drop(runner.BATCH_COLUMN)
+
+
+CARRY_SCHEMA = StructType([
+    StructField("city", StringType()),
+    StructField("seq", LongType()),
+    StructField("min_delay", IntegerType()),
+    StructField("max_delay", IntegerType()),
+    StructField("sum_delay", LongType()),
+])
 
 
 def weather_feature_stream(spark: SparkSession, feed_path: str | None = None,

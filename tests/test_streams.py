@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from roadlens.operators import feed as FD
@@ -41,14 +43,32 @@ def test_running_stats_survive_restart(spark, tmp_path):
     assert [(r.min_delay, r.max_delay, r.avg_delay, r.n_events) for r in second] == [(0, 10, 4.5, 4)]
 
 
-def test_trace_survives_restart(spark, tmp_path):
+@pytest.mark.parametrize("method", ["prefix", "grouped_state"])
+def test_trace_survives_restart(spark, tmp_path, method):
     feed_dir, ck, out = str(tmp_path / "feed"), str(tmp_path / "ck"), str(tmp_path / "out")
     _write_batch(spark, feed_dir, "part=1", [_msg(1, _line("T-1", "5"), 1), _msg(2, _line("T-2", "0"), 2)])
-    J.delay_trace_stream(spark, feed_dir + "/*", checkpoint=ck, out=out)
-    _write_batch(spark, feed_dir, "part=2", [_msg(4, _line("T-4", "3"), 4), _msg(3, _line("T-3", "10"), 3)])
-    rows = J.delay_trace_stream(spark, feed_dir + "/*", checkpoint=ck, out=out).orderBy("seq").collect()
-    got = [(r.seq, r.delay_min, r.min_delay, r.max_delay, r.avg_delay) for r in rows]
+    J.delay_trace_stream(spark, feed_dir + "/*", checkpoint=ck, out=out, method=method)
+    _write_batch(spark, feed_dir, "part=2", [_msg(4, _line("T-4", "3"), 4), _msg(3, _line("T-3", "10"), 3),
+                                             _msg(5, _line("T-5", "1", "Aurora"), 5)])
+    rows = J.delay_trace_stream(spark, feed_dir + "/*", checkpoint=ck, out=out, method=method)
+    got = [(r.seq, r.delay_min, r.min_delay, r.max_delay, r.avg_delay)
+           for r in rows.filter("city = 'Denver'").orderBy("seq").collect()]
     assert got == [(1, 5, 5, 5, 5.0), (2, 0, 0, 5, 2.5), (3, 10, 0, 10, 5.0), (4, 3, 0, 10, 4.5)]
+    assert [(r.seq, r.avg_delay) for r in rows.filter("city = 'Aurora'").collect()] == [(1, 1.0)]
+
+
+def test_trace_methods_agree_over_many_batches(spark, tmp_path):
+    feed_dir = str(tmp_path / "feed")
+    rows = [_msg(i, _line(f"T-{i}", str((i * 5) % 17), ["Denver", "Aurora"][i % 2]), i) for i in range(40)]
+    for b in range(4):
+        _write_batch(spark, feed_dir, f"part={b}", rows[b * 10:(b + 1) * 10])
+    results = []
+    for method in ("prefix", "grouped_state"):
+        got = J.delay_trace_stream(spark, feed_dir + "/*", checkpoint=str(tmp_path / f"ck-{method}"),
+                                   out=str(tmp_path / f"out-{method}"), method=method,
+                                   max_files_per_trigger=1)
+        results.append(sorted(tuple(r) for r in got.collect()))
+    assert results[0] == results[1] and len(results[0]) == 40
 
 
 def test_stream_equals_batch_across_many_batches(spark, tmp_path):
