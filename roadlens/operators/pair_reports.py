@@ -1,9 +1,12 @@
 """Reports over the traffic-weather pairs, and the model's training rows.
 
-A traffic row is identified through the pairing by the columns the pairing
-reads (id, type, city, times, position and description); reports that need
-per-row answers join back on those columns null-safely, so repeated rows
-keep their own count and re-issued versions of an event stay apart.
+A traffic row is identified through the pairing by its id, its type and the
+columns the pairing reads (city, times, position); two rows equal in those
+have exactly the same pairs. Reports that need per-row answers count the
+rows per such key and join the keys back null-safely, so repeated rows keep
+their own count and re-issued versions of an event stay apart, while the
+long description text never travels through the join (the delay report
+carries the delay read from it, an integer, instead).
 """
 
 from __future__ import annotations
@@ -18,7 +21,15 @@ from roadlens.functions.delay import delay_minutes
 from roadlens.operators.filters import by_source, matching
 from roadlens.operators.reports import with_share
 
-ROW_KEY = ["event_id", "type", "city", "start_time", "end_time", "lat", "lng", "description"]
+ROW_KEY = ["event_id", "type", "city", "start_time", "end_time", "lat", "lng"]
+DELAY_KEY = [*ROW_KEY, "delay_min"]
+
+
+def with_traffic_delay(events: DataFrame) -> DataFrame:
+    """The event table with ``delay_min`` read from the text of traffic rows (NULL for weather)."""
+    return events.withColumn(
+        "delay_min", F.when(F.col("source") == "T", delay_minutes("description"))
+    )
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -54,19 +65,20 @@ def exposure_by_type(events: DataFrame, pairs: DataFrame) -> DataFrame:
 def delay_under_weather(events: DataFrame, pairs: DataFrame) -> DataFrame:
     """Mean stated delay of congestion rows per weather code of their pairs, -1 for unpaired.
 
+    ``events`` and ``pairs`` carry ``delay_min`` (see ``with_traffic_delay``).
     A row with pairs of several weather codes counts once under each code.
     """
     rows = matching(by_source(events, "T"), type="Congestion")
-    keyed = rows.groupBy(*ROW_KEY).agg(F.count(F.lit(1)).alias("_copies"))
+    keyed = rows.groupBy(*DELAY_KEY).agg(F.count(F.lit(1)).alias("_copies"))
     codes = (
         pairs.filter(F.col("t_type") == "Congestion")
-        .select(*[F.col(f"t_{c}").alias(c) for c in ROW_KEY], weather_type_code("w_type").alias("_code"))
+        .select(*[F.col(f"t_{c}").alias(c) for c in DELAY_KEY], weather_type_code("w_type").alias("_code"))
         .distinct()
     )
-    joined = keyed.join(codes, _null_safe(keyed, codes, ROW_KEY), "left").select(
+    joined = keyed.join(codes, _null_safe(keyed, codes, DELAY_KEY), "left").select(
         F.coalesce(codes["_code"], F.lit(-1)).alias("weather_type"),
         "_copies",
-        delay_minutes(keyed["description"]).alias("_delay"),
+        keyed["delay_min"].alias("_delay"),
     )
     return joined.groupBy("weather_type").agg(
         F.sum("_copies").alias("n_events"),

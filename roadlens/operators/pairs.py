@@ -231,7 +231,7 @@ def event_pairs(
     events: DataFrame,
     keys: tuple[str, ...] | list[str] = ("city",),
     radius_m: float = DEFAULT_RADIUS_M,
-    columns: tuple[str, ...] = ("event_id", "type", "severity", "description", "city", "state"),
+    columns: tuple[str, ...] = ("event_id", "type", "severity", "city", "state"),
 ) -> DataFrame:
     """Pairs of traffic and weather rows of one event table (see ``space_time_join``)."""
     needed = list(dict.fromkeys([*columns, *keys, "start_time", "end_time", "lat", "lng"]))

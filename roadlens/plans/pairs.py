@@ -52,8 +52,9 @@ def traffic_label_majority_share(spark: SparkSession, base: str) -> DataFrame:
 
 def delay_under_weather(spark: SparkSession, base: str) -> DataFrame:
     """Mean stated congestion delay per paired weather code, and without weather (-1)."""
-    ev = events(spark, base)
-    return PR.delay_under_weather(ev, P.event_pairs(ev))
+    ev = PR.with_traffic_delay(events(spark, base))
+    cols = ("event_id", "type", "severity", "city", "state", "delay_min")
+    return PR.delay_under_weather(ev, P.event_pairs(ev, columns=cols))
 
 
 def weather_episodes(spark: SparkSession, base: str) -> DataFrame:
