@@ -85,12 +85,16 @@ def congestion_feed_stream(spark: SparkSession, feed_path: str | None = None, ci
 
 def delay_state_stream(spark: SparkSession, feed_path: str | None = None, city: str | None = None,
                        checkpoint: str | None = None, out: str | None = None,
-                       available_now: bool = True, fmt: str = "parquet", options: dict | None = None):
-    """Running minimum, maximum, mean and count of congestion delay per city, from the traffic topic."""
+                       available_now: bool = True, fmt: str = "parquet", options: dict | None = None,
+                       interval: str = runner.DEPLOYED_TRIGGER):
+    """Running minimum, maximum, mean and count of congestion delay per city, from the traffic topic.
+
+    Runs every ``interval`` (30 s as deployed) unless ``available_now``.
+    """
     f = Folders.of(spark, "delay_state", checkpoint, out)
     rows = feed_ops.congestion_feed(topic_stream(spark, TOPIC_TRAFFIC, feed_path, fmt, options), city)
     q = runner.start_update_log(running.state_aggregates(rows), f.out, f.checkpoint,
-                                available_now=available_now)
+                                available_now=available_now, interval=interval)
     if not available_now:
         return q
     return _finish(runner.read_update_log(spark, f.out, ["city"], STATE_SCHEMA))

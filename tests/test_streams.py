@@ -119,3 +119,20 @@ def test_decode_stream_quarantines_bad_messages(spark, tmp_path):
     assert [r.event_id for r in decoded.collect()] == ["T-1"]
     assert sorted(r.offset_id for r in bad.collect()) == [1, 2]
     assert decoded.filter(F.col("lat").isNull()).count() == 0
+
+
+def test_continuous_trigger_runs_and_stops(spark, tmp_path):
+    feed_dir, ck, out = str(tmp_path / "feed"), str(tmp_path / "ck"), str(tmp_path / "out")
+    _write_batch(spark, feed_dir, "part=1", [_msg(0, _line("T-1", "5")), _msg(1, _line("T-2", "7"))])
+    q = J.delay_state_stream(spark, feed_dir + "/*", checkpoint=ck, out=out, available_now=False,
+                             interval="1 second")
+    try:
+        q.processAllAvailable()
+        _write_batch(spark, feed_dir, "part=2", [_msg(2, _line("T-3", "9"))])
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    from roadlens.streaming import runner
+
+    state = running.finish_state(runner.read_update_log(spark, out, ["city"], J.STATE_SCHEMA)).collect()
+    assert [(r.min_delay, r.max_delay, r.n_events) for r in state] == [(5, 9, 3)]
