@@ -78,21 +78,26 @@ def either_contains(t_start, t_end, w_start, w_end) -> Column:
     return ((t_start <= w_start) & (t_end >= w_end)) | ((w_start <= t_start) & (w_end >= t_end))
 
 
+def native_level(widths: list[int], start: str = "start_time", end: str = "end_time") -> Column:
+    """First level whose bucket width is at least the row's hull length (the last level at most)."""
+    s, e = F.unix_micros(F.col(start)), F.unix_micros(F.col(end))
+    length = F.greatest(s, e) - F.least(s, e)
+    native = F.lit(len(widths) - 1)
+    for k in reversed(range(len(widths) - 1)):
+        native = F.when(length <= F.lit(widths[k]), F.lit(k)).otherwise(native)
+    return native.cast("int")
+
+
 def _prepare(df: DataFrame, prefix: str, keys: list[str], widths: list[int]) -> DataFrame:
     """Key columns, hull bounds, native level and the side's payload, prefixed."""
     s = F.unix_micros(F.col("start_time"))
     e = F.unix_micros(F.col("end_time"))
-    lo, hi = F.least(s, e), F.greatest(s, e)
-    length = hi - lo
-    native = F.lit(len(widths) - 1)
-    for k in reversed(range(len(widths) - 1)):
-        native = F.when(length <= F.lit(widths[k]), F.lit(k)).otherwise(native)
     return df.select(
         *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
         *[F.col(c).alias(f"{prefix}{c}") for c in df.columns],
-        lo.alias(f"{prefix}_lo"),
-        hi.alias(f"{prefix}_hi"),
-        native.cast("int").alias(f"{prefix}_native"),
+        F.least(s, e).alias(f"{prefix}_lo"),
+        F.greatest(s, e).alias(f"{prefix}_hi"),
+        native_level(widths).alias(f"{prefix}_native"),
     )
 
 
@@ -165,6 +170,7 @@ def space_time_join(
     base_seconds: int = BASE_SECONDS,
     factor: int = FACTOR,
     levels: int = LEVELS,
+    top_levels: tuple[int, int] | None = None,
 ) -> DataFrame:
     """All (traffic, weather) row pairs matching on keys, radius and containment.
 
@@ -172,7 +178,8 @@ def space_time_join(
     prefixed ``w_`` and ``distance_m``. One shuffle per side and one
     equi-join on ``(keys, level, bucket, role)``: role 0 joins traffic natives
     with weather natives and visitors, role 1 traffic visitors with weather
-    natives.
+    natives. ``top_levels`` (highest native level of the traffic and the
+    weather side) saves the two small aggregations that find them.
     """
     keys = list(keys)
     widths = level_widths(base_seconds, factor, levels)
@@ -182,7 +189,10 @@ def space_time_join(
     located = F.col("lat").isNotNull() & F.col("lng").isNotNull()
     t = _prepare(traffic.filter(key_ok & located), "t_", keys, widths)
     w = _prepare(weather.filter(key_ok & located), "w_", keys, widths)
-    t_top, w_top = _max_native(t, "t_"), _max_native(w, "w_")
+    if top_levels is None:
+        t_top, w_top = _max_native(t, "t_"), _max_native(w, "w_")
+    else:
+        t_top, w_top = top_levels
     join_cols = [f"_k{i}" for i in range(len(keys))] + ["_level", "_bucket", "_role"]
 
     t_keyed = _emit(t, "t_", widths, F.lit(w_top), natives_twice=False)
@@ -237,7 +247,16 @@ def event_pairs(
     needed = list(dict.fromkeys([*columns, *keys, "start_time", "end_time", "lat", "lng"]))
     traffic = by_source(events, "T").select(*needed)
     weather = by_source(events, "W").select(*needed)
-    return space_time_join(traffic, weather, keys, radius_m)
+    # Highest native level of both sides from one aggregation (at most two rows).
+    usable = F.col("lat").isNotNull() & F.col("lng").isNotNull()
+    for k in keys:
+        usable = usable & F.col(k).isNotNull()
+    tops = {
+        r["source"]: r["top"]
+        for r in events.filter(F.col("source").isin("T", "W") & usable)
+        .groupBy("source").agg(F.max(native_level(level_widths())).alias("top")).collect()
+    }
+    return space_time_join(traffic, weather, keys, radius_m, top_levels=(tops.get("T", -1), tops.get("W", -1)))
 
 
 def weather_traffic_pairs(events: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
