@@ -150,7 +150,8 @@ def read_topic(
     """Messages of one event topic as ``(topic, partition_id, offset_id, arrival_time, value)``.
 
     ``fmt="kafka"`` subscribes through Spark's Kafka source (the connector
-    must be on the class path) starting from the latest offset unless
+    must be on the class path); a stream starts from the latest offset and
+    a batch read covers the earliest to the latest offset, unless
     ``options`` says otherwise. ``fmt="parquet"`` reads a recorded feed table
     at ``path`` holding both topics and keeps ``topic``.
     """
@@ -158,7 +159,7 @@ def read_topic(
     options = dict(options or {})
     if fmt == "kafka":
         options.setdefault("subscribe", topic)
-        options.setdefault("startingOffsets", "latest")
+        options.setdefault("startingOffsets", "latest" if stream else "earliest")
         reader = spark.readStream if stream else spark.read
         raw = reader.format("kafka").options(**options).load()
         return raw.select(
