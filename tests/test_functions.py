@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import codes, csvline, delay, geo
 
+# Made-up descriptions covering the readable and unreadable delay forms.
 DELAY_CASES = [
     ("Delays of 12 minutes", 12, 12),
     ("one minute", 1, 1),

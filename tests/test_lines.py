@@ -54,6 +54,7 @@ def test_ingest_and_quarantine_partition_the_lines(spark, tables):
 
 
 def test_quarantine_reasons_on_made_up_lines(spark):
+    # A made-up event line and broken variants of it.
     good = "T-1,T,Congestion,Moderate,72,Delays of five minutes,2017-03-01 10:00:00,2017-03-01 11:00:00,US/Mountain,40.0,-105.0,1.25,KDEN,12,Main St,R,Denver,Adams,CO,80022"
     rows = [
         (0, good),
