@@ -99,8 +99,7 @@ def document_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def latest_documents(docs: DataFrame) -> DataFrame:
-    """Each event's standing document: the one with the greatest ``doc_id``."""
+    """Each event's standing document: the one with the greatest ``doc_id`` (ids before no id)."""
     cols = docs.columns
-    return docs.groupBy("event_id").agg(
-        F.max_by(F.struct(*cols), F.col("doc_id")).alias("_d")
-    ).select("_d.*")
+    order = F.struct(F.col("doc_id").isNotNull(), F.col("doc_id"))
+    return docs.groupBy("event_id").agg(F.max_by(F.struct(*cols), order).alias("_d")).select("_d.*")

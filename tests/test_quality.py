@@ -81,3 +81,16 @@ def test_delay_percentiles_within_rank_error(spark, tables):
             assert v in values
             assert sum(x <= v for x in values) / n >= q - 0.01
             assert sum(x < v for x in values) / n <= q + 0.01
+
+
+def test_document_merge_is_stable_when_rerun(spark):
+    from roadlens.operators import documents as D
+    from roadlens.sources.tables import read_table as rt
+
+    stored = rt(spark, folder("odd"), "congestion_docs")
+    new = D.feed_documents(rt(spark, folder("odd"), "feed_messages"))
+    first = D.merge_documents(stored, new)
+    # Merging the merged collection with the same feed again changes nothing.
+    again = D.merge_documents(first.drop("origin"), new)
+    assert sorted(first.drop("origin").collect()) == sorted(again.drop("origin").collect())
+    assert first.filter(F.col("event_id").isNull()).count() == 0
