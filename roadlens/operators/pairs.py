@@ -49,21 +49,19 @@ BASE_SECONDS = 2 * 3600
 FACTOR = 16
 LEVELS = 6  # 2 h, 32 h, 21 d, 341 d, 15 y, 243 y
 
+
 def level_widths(base_seconds: int = BASE_SECONDS, factor: int = FACTOR, levels: int = LEVELS) -> list[int]:
     """Bucket width of every level, in microseconds."""
     return [base_seconds * 1_000_000 * factor**k for k in range(levels)]
 
 
-def _bucket(micros: Column, width: Column) -> Column:
-    """Bucket number: ``floor(micros / width)`` in exact long arithmetic (also before 1970)."""
-    q = (micros - F.pmod(micros, width)) / width
-    return q.cast("long")
-
+def _bucket_sql(micros: str, width: str) -> Column:
+    """Bucket number ``floor(micros / width)`` by exact integer division (also before 1970).
 
-def _bucket_sql(column: str, width: int) -> Column:
-    """The same bucket number for a named column and a fixed width, as integer division."""
+    ``micros`` and ``width`` are SQL expressions of long values.
+    """
     return F.expr(
-        f"CASE WHEN {column} >= 0 THEN {column} div {width}L ELSE -((-{column} - 1L) div {width}L) - 1L END"
+        f"CASE WHEN {micros} >= 0 THEN {micros} div {width} ELSE -((-{micros} - 1L) div {width}) - 1L END"
     )
 
 
@@ -120,7 +118,7 @@ def _emit(df: DataFrame, prefix: str, widths: list[int], top_level: Column, nati
     last = len(widths) - 1
     # Both bucket numbers of every level, computed once in a projection.
     df = df.withColumns({
-        f"_b{k}{end}": _bucket_sql(f"{prefix}_{end}", width)
+        f"_b{k}{end}": _bucket_sql(f"{prefix}_{end}", f"{width}L")
         for k, width in enumerate(widths) for end in ("lo", "hi")
     })
     entries = []
@@ -198,11 +196,11 @@ def space_time_join(
     t_keyed = _emit(t, "t_", widths, F.lit(w_top), natives_twice=False)
     w_keyed = _emit(w, "w_", widths, F.lit(t_top), natives_twice=True)
 
-    width_arr = F.array(*[F.lit(x).cast("long") for x in widths])
-    level_w = F.element_at(width_arr, F.col("_level") + 1)
-    meet = F.greatest(F.col("t__lo"), F.col("w__lo"))
+    # The pair belongs to the bucket, on the join level, of the later hull start.
+    level_width = f"element_at(array({', '.join(f'{x}L' for x in widths)}), _level + 1)"
+    meet_bucket = _bucket_sql("greatest(t__lo, w__lo)", level_width)
     cond = (
-        (F.col("_bucket") == _bucket(meet, level_w))
+        (F.col("_bucket") == meet_bucket)
         & either_contains(F.col("t_start_time"), F.col("t_end_time"),
                           F.col("w_start_time"), F.col("w_end_time"))
         & within_radius(F.col("t_lat"), F.col("t_lng"), F.col("w_lat"), F.col("w_lng"), radius_m)

@@ -56,6 +56,8 @@ JOIN_CASES = [
     ("W-inverted", "Denver", 40.0, t(18), t(10, 30), 1),
     ("W-weeks", "Denver", 40.0, dt.datetime(2016, 12, 1), dt.datetime(2018, 2, 1), 1),
     ("W-decades", "Denver", 40.0, dt.datetime(1970, 1, 1), dt.datetime(2032, 1, 1), 1),
+    ("W-centuries", "Denver", 40.0, dt.datetime(1900, 1, 1), dt.datetime(9000, 1, 1), 1),
+    ("W-far-future", "Denver", 40.0, dt.datetime(8000, 1, 1), dt.datetime(1969, 1, 1), 1),
 ]
 
 
@@ -74,6 +76,21 @@ def test_repeated_rows_give_repeated_pairs(spark):
     assert P.weather_traffic_pairs(ev).count() == 6
 
 
+def test_far_future_rows_pair_like_the_plain_join(spark):
+    # Made-up garbage times centuries ahead, where microseconds exceed 2**53.
+    far = dt.datetime(8999, 6, 1)
+    rows = [
+        _event("T-far", "T", "Denver", 40.0, far, far + dt.timedelta(hours=1)),
+        _event("W-far", "W", "Denver", 40.0, far - dt.timedelta(hours=3), far + dt.timedelta(hours=3)),
+        _event("W-near", "W", "Denver", 40.0, far + dt.timedelta(minutes=10), far + dt.timedelta(minutes=20)),
+        _event("W-long", "W", "Denver", 40.0, dt.datetime(2000, 1, 1), dt.datetime(9999, 1, 1)),
+    ]
+    ev = spark.createDataFrame(rows, EVENT_SCHEMA)
+    bucketed = sorted(r["weather_id"] for r in P.weather_traffic_pairs(ev).collect())
+    plain = sorted(r["w_event_id"] for r in P.plain_join(ev.filter("source='T'"), ev.filter("source='W'")).collect())
+    assert bucketed == plain == ["W-far", "W-long", "W-near"]
+
+
 def test_long_inverted_traffic_row(spark):
     # An inverted traffic interval spanning years still pairs by the stored times.
     rows = [
