@@ -1,10 +1,11 @@
 """Command-line entry points for the five applications, for ``spark-submit`` or ``python -m roadlens``.
 
-    reports  --tables DIR [--city-a C] [--city-b C] [--more-than N]
+    reports  --tables DIR [--city-a C] [--city-b C] [--more-than N] [--year-from T --year-to T]
+             [--from T --to T]
     replay   (--lines FILE | --tables DIR) --mode T|W|A --out DIR | --kafka SERVERS
-    monitor  (--tables DIR | --kafka SERVERS) [--city C] --checkpoint DIR --out DIR [--once]
+    monitor  (--tables DIR | --kafka SERVERS) [--topic T] [--city C] --checkpoint DIR --out DIR [--once]
     train    --tables DIR --model DIR
-    score    (--tables DIR | --kafka SERVERS) --model DIR --checkpoint DIR --out DIR [--once]
+    score    (--tables DIR | --kafka SERVERS) [--topic T] --model DIR --checkpoint DIR --out DIR [--once]
 
 Streams run with a 30-second micro-batch trigger until stopped, or once over
 everything available with ``--once``.
@@ -30,6 +31,10 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--city-a")
     r.add_argument("--city-b")
     r.add_argument("--more-than", type=int, default=500)
+    r.add_argument("--year-from", default="2017-01-01 00:00:00", help="type-frequency period start (inclusive)")
+    r.add_argument("--year-to", default="2018-01-01 00:00:00", help="type-frequency period end (exclusive)")
+    r.add_argument("--from", dest="lo", default="2010-01-01 00:00:00", help="report period start")
+    r.add_argument("--to", dest="hi", default="2020-01-01 00:00:00", help="report period end")
 
     rp = sub.add_parser("replay", help="publish the raw event file to the two topics")
     rp.add_argument("--lines")
@@ -48,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--out", required=True)
         s.add_argument("--once", action="store_true")
+        s.add_argument("--topic", default=TOPIC_TRAFFIC if name == "monitor" else TOPIC_WEATHER)
         if name == "monitor":
             s.add_argument("--city")
         else:
@@ -74,7 +80,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None):
     if args.command == "reports":
         from roadlens.plans.reports import traffic_report_suite
 
-        return traffic_report_suite(spark, args.tables, args.city_a, args.city_b, args.more_than, show=True)
+        return traffic_report_suite(spark, args.tables, args.city_a, args.city_b, args.more_than, show=True,
+                                    year_lo=args.year_from, year_hi=args.year_to, lo=args.lo, hi=args.hi)
     if args.command == "replay":
         from roadlens.plans.ingest import traffic_topic_replay
 
@@ -93,10 +100,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None):
 
     if args.command == "monitor":
         result = jobs.congestion_monitor(spark, city=args.city, checkpoint=args.checkpoint, out=args.out,
-                                         available_now=args.once, **_feed(args))
+                                         available_now=args.once, topic=args.topic, **_feed(args))
     else:
         result = jobs.scoring_stream(spark, args.model, checkpoint=args.checkpoint, out=args.out,
-                                     available_now=args.once, **_feed(args))
+                                     available_now=args.once, topic=args.topic, **_feed(args))
     if not args.once:
         queries = result if isinstance(result, tuple) else (result,)
         for q in queries:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators.feed import congestion_feed
 from roadlens.operators.quality import latest_documents
+from roadlens.schema import TOPIC_TRAFFIC
 
 DOC_FIELDS = [
     "event_id", "start_time", "end_time", "time_zone", "lat", "lng", "street",
@@ -20,10 +21,10 @@ DOC_FIELDS = [
 DELIVERY_ORDER = ["arrival_time", "partition_id", "offset_id"]
 
 
-def document_rows(feed: DataFrame, city: str | None = None) -> DataFrame:
+def document_rows(feed: DataFrame, city: str | None = None, topic: str = TOPIC_TRAFFIC) -> DataFrame:
     """One document row per counted congestion message (every delivery), with its delivery order."""
     extra = ["start_time", "end_time", "time_zone", "lat", "lng", "street", "county", "state", "zip_code"]
-    rows = congestion_feed(feed, city, extra=extra)
+    rows = congestion_feed(feed, city, topic=topic, extra=extra)
     return rows.withColumn("duration", F.col("delay_min")).select(*DOC_FIELDS, *DELIVERY_ORDER)
 
 

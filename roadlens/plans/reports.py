@@ -109,18 +109,19 @@ WHERE source = 'T' AND type = 'Congestion' AND {_BOTH} GROUP BY city
 
 def traffic_report_suite(spark: SparkSession, base: str, city_a: str | None = None,
                          city_b: str | None = None, more_than: int = MORE_THAN,
-                         show: bool = True) -> DataFrame:
+                         show: bool = True, year_lo=Y_LO, year_hi=Y_HI, lo=LO, hi=HI) -> DataFrame:
     """The batch reports job: four traffic reports from one scan, in long form.
 
-    ``city_a`` (type frequency) and ``city_b`` (road length) default to the
-    busiest city. With ``show`` the first 20 rows of each report are printed;
+    ``city_a`` (type frequency, period ``[year_lo, year_hi)``) and ``city_b``
+    (road length) default to the busiest city; road length, accidents and
+    delay use ``[lo, hi]``. With ``show`` the first 20 rows of each report are printed;
     the (small) stacked result is then cached so the four previews and the
     caller share one computation.
     """
     ev = events(spark, base)
     city_a = default_city(spark, base, city_a)
     city_b = default_city(spark, base, city_b) if city_b is None else city_b
-    suite = R.report_suite(ev, city_a, city_b, more_than)
+    suite = R.report_suite(ev, city_a, city_b, more_than, year_lo, year_hi, lo, hi)
     if show:
         suite = suite.cache()
         for report in ("frequent_types", "distance_stats", "extreme_cities", "average_delay"):

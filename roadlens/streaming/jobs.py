@@ -86,13 +86,13 @@ def congestion_feed_stream(spark: SparkSession, feed_path: str | None = None, ci
 def delay_state_stream(spark: SparkSession, feed_path: str | None = None, city: str | None = None,
                        checkpoint: str | None = None, out: str | None = None,
                        available_now: bool = True, fmt: str = "parquet", options: dict | None = None,
-                       interval: str = runner.DEPLOYED_TRIGGER):
+                       interval: str = runner.DEPLOYED_TRIGGER, topic: str = TOPIC_TRAFFIC):
     """Running minimum, maximum, mean and count of congestion delay per city, from the traffic topic.
 
     Runs every ``interval`` (30 s as deployed) unless ``available_now``.
     """
     f = Folders.of(spark, "delay_state", checkpoint, out)
-    rows = feed_ops.congestion_feed(topic_stream(spark, TOPIC_TRAFFIC, feed_path, fmt, options), city)
+    rows = feed_ops.congestion_feed(topic_stream(spark, topic, feed_path, fmt, options), city, topic=topic)
     q = runner.start_update_log(running.state_aggregates(rows), f.out, f.checkpoint,
                                 available_now=available_now, interval=interval)
     if not available_now:
@@ -103,7 +103,8 @@ def delay_state_stream(spark: SparkSession, feed_path: str | None = None, city:
 def document_stream(spark: SparkSession, feed_path: str | None = None, city: str | None = None,
                     checkpoint: str | None = None, out: str | None = None,
                     available_now: bool = True, fmt: str = "parquet", options: dict | None = None,
-                    sink_format: str = "parquet", sink_options: dict | None = None):
+                    sink_format: str = "parquet", sink_options: dict | None = None,
+                    topic: str = TOPIC_TRAFFIC):
     """Congestion documents of the traffic topic, upserted on the event id.
 
     Every micro-batch keeps each event's newest delivery and writes it in
@@ -114,7 +115,7 @@ def document_stream(spark: SparkSession, feed_path: str | None = None, city: str
     options in ``sink_options``.
     """
     f = Folders.of(spark, "congestion_documents", checkpoint, out)
-    rows = docs_ops.document_rows(topic_stream(spark, TOPIC_TRAFFIC, feed_path, fmt, options), city)
+    rows = docs_ops.document_rows(topic_stream(spark, topic, feed_path, fmt, options), city, topic=topic)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         newest = batch.groupBy("event_id").agg(
@@ -142,7 +143,8 @@ def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 def congestion_monitor(spark: SparkSession, feed_path: str | None = None, city: str | None = None,
                        checkpoint: str | None = None, out: str | None = None,
-                       available_now: bool = True, fmt: str = "parquet", options: dict | None = None):
+                       available_now: bool = True, fmt: str = "parquet", options: dict | None = None,
+                       topic: str = TOPIC_TRAFFIC, interval: str = runner.DEPLOYED_TRIGGER):
     """The congestion monitor: documents and running delay statistics from the traffic topic.
 
     Two queries over the same subscription, each with its own checkpoint
@@ -151,9 +153,9 @@ def congestion_monitor(spark: SparkSession, feed_path: str | None = None, city:
     """
     f = Folders.of(spark, "congestion_monitor", checkpoint, out)
     documents = document_stream(spark, feed_path, city, f"{f.checkpoint}/documents", f"{f.out}/documents",
-                                available_now, fmt, options)
+                                available_now, fmt, options, topic=topic)
     stats = delay_state_stream(spark, feed_path, city, f"{f.checkpoint}/state", f"{f.out}/state",
-                               available_now, fmt, options)
+                               available_now, fmt, options, interval=interval, topic=topic)
     return stats, documents
 
 
@@ -393,7 +395,8 @@ def weather_feature_stream(spark: SparkSession, feed_path: str | None = None,
 
 def scoring_stream(spark: SparkSession, model_path: str, feed_path: str | None = None,
                    checkpoint: str | None = None, out: str | None = None,
-                   available_now: bool = True, fmt: str = "parquet", options: dict | None = None):
+                   available_now: bool = True, fmt: str = "parquet", options: dict | None = None,
+                   topic: str = TOPIC_WEATHER):
     """Predict a traffic type for every weather message; set aside the ones that cannot be scored.
 
     The model is loaded once, when the job starts. Messages that do not
@@ -402,7 +405,7 @@ def scoring_stream(spark: SparkSession, model_path: str, feed_path: str | None =
     """
     f = Folders.of(spark, "weather_scoring", checkpoint, out)
     model = load_model(model_path)
-    feed = topic_stream(spark, TOPIC_WEATHER, feed_path, fmt, options)
+    feed = topic_stream(spark, topic, feed_path, fmt, options)
     names = ["event_id", "type", "severity", "lat", "lng", "city"]
 
     def score(batch: DataFrame, batch_id: int) -> None:
