@@ -77,7 +77,7 @@ def weather_stream_features(spark: SparkSession, base: str) -> DataFrame:
 
 def weather_stream_type_scoring(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Predicted traffic type of every usable weather message; trains a model first when none is given."""
-    model_path = model_path or train_forest(spark, base).model_path
+    model_path = model_path or train_forest(spark, base).require_model()
     scored, _quarantined = J.scoring_stream(spark, model_path, _feed(base))
     return scored.select("event_id", "weather_type", "weather_severity", "lat", "lng", "prediction",
                          "predicted_type")
@@ -85,7 +85,7 @@ def weather_stream_type_scoring(spark: SparkSession, base: str, model_path: str
 
 def stream_prediction_mix(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Running count of predicted traffic types per city over the weather stream."""
-    model_path = model_path or train_forest(spark, base).model_path
+    model_path = model_path or train_forest(spark, base).require_model()
     return J.prediction_mix_stream(spark, model_path, _feed(base))
 
 
