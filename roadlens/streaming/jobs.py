@@ -109,30 +109,36 @@ def document_stream(spark: SparkSession, feed_path: str | None = None, city: str
 
     Every micro-batch keeps each event's newest delivery and writes it in
     bulk. With ``sink_format="parquet"`` a batch goes to its own batch folder
-    (a retried batch overwrites itself) and readers resolve the newest
-    version per event; with a document store connector (for example
-    ``"mongodb"``) the batch is written with the connector's replace-on-id
-    options in ``sink_options``.
+    under ``<out>/documents`` (a retried batch overwrites itself) and readers
+    resolve the newest version per event; with a document store connector
+    (for example ``"mongodb"``) the batch is written with the connector's
+    replace-on-id options in ``sink_options``. Messages that do not decode
+    are set aside in ``<out>/quarantine``.
     """
     f = Folders.of(spark, "congestion_documents", checkpoint, out)
-    rows = docs_ops.document_rows(topic_stream(spark, topic, feed_path, fmt, options), city, topic=topic)
+    feed = topic_stream(spark, topic, feed_path, fmt, options)
+    doc_schema = docs_ops.document_rows(feed, city, topic=topic).schema
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def upsert(raw: DataFrame, batch_id: int) -> None:
+        raw.persist()
+        runner.batch_writer(f"{f.out}/quarantine")(feed_ops.undecodable(raw), batch_id)
+        batch = docs_ops.document_rows(raw, city, topic=topic)
         newest = batch.groupBy("event_id").agg(
             F.max_by(F.struct(*docs_ops.DOC_FIELDS, *docs_ops.DELIVERY_ORDER),
                      F.struct(*[F.col(c) for c in docs_ops.DELIVERY_ORDER])).alias("_d")
         ).select("_d.*")
         if sink_format == "parquet":
-            runner.batch_writer(f.out)(newest, batch_id)
+            runner.batch_writer(f"{f.out}/documents")(newest, batch_id)
         else:
             newest.drop(*docs_ops.DELIVERY_ORDER).write.format(sink_format).options(
                 **(sink_options or {})
             ).mode("append").save()
+        raw.unpersist()
 
-    q = runner.start(rows, f.checkpoint, foreach_batch=upsert, available_now=available_now)
+    q = runner.start(feed, f.checkpoint, foreach_batch=upsert, available_now=available_now)
     if not available_now:
         return q
-    return read_documents(spark, f.out, rows.schema)
+    return read_documents(spark, f"{f.out}/documents", doc_schema)
 
 
 def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

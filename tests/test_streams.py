@@ -136,3 +136,13 @@ def test_continuous_trigger_runs_and_stops(spark, tmp_path):
 
     state = running.finish_state(runner.read_update_log(spark, out, ["city"], J.STATE_SCHEMA)).collect()
     assert [(r.min_delay, r.max_delay, r.n_events) for r in state] == [(5, 9, 3)]
+
+
+def test_monitor_sets_aside_undecodable_messages(spark, tmp_path):
+    feed_dir, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    _write_batch(spark, feed_dir, "part=1", [_msg(0, _line("T-1", "5")), _msg(1, "cut,off"), _msg(2, "")])
+    stats, docs = J.congestion_monitor(spark, feed_dir + "/*", checkpoint=str(tmp_path / "ck"), out=out)
+    assert [(r.city, r.n_events) for r in stats.collect()] == [("Denver", 1)]
+    assert [r.event_id for r in docs.collect()] == ["T-1"]
+    bad = spark.read.parquet(f"{out}/documents/quarantine")
+    assert sorted(r.offset_id for r in bad.collect()) == [1, 2]
