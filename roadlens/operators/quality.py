@@ -45,21 +45,25 @@ def validation_report(events: DataFrame) -> DataFrame:
         F.count_if(city.isNull()).alias("city_missing"),
         F.count_if(city != F.regexp_replace(city, r"^\s+|\s+$", "")).alias("city_untrimmed"),
     )
+    # Both repeat rules from one chain: distinct rows per id, then per id, then
+    # totals - the rows are shuffled once, on the event id.
     versions = _versions(events, "event_id", EVENT_COLUMNS)
-    per_id = versions.groupBy("event_id").agg(F.sum("_copies").alias("_rows"))
-    id_repeated = per_id.agg(
-        F.lit("id_repeated").alias("rule"),
-        F.coalesce(F.sum(F.when(F.col("_rows") > 1, F.col("_rows"))), F.lit(0)).cast("long").alias("n_rows"),
+    per_id = versions.groupBy("event_id").agg(
+        F.sum("_copies").alias("_rows"), F.sum(F.col("_copies") - 1).alias("_extra")
     )
-    row_repeated = versions.agg(
-        F.lit("row_repeated").alias("rule"),
-        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("n_rows"),
+    totals = per_id.agg(
+        F.coalesce(F.sum(F.when(F.col("_rows") > 1, F.col("_rows"))), F.lit(0)).alias("id_repeated"),
+        F.coalesce(F.sum("_extra"), F.lit(0)).alias("row_repeated"),
     )
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("n_rows")) for r in RULES[:8]
+    per_row = flags.select(_stack(RULES[:8]).alias("r")).select("r.rule", "r.n_rows")
+    repeats = totals.select(_stack(RULES[8:]).alias("r")).select("r.rule", "r.n_rows")
+    return per_row.unionByName(repeats)
+
+
+def _stack(rules: list[str]):
+    return F.explode(F.array(*[
+        F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("n_rows")) for r in rules
     ]))
-    per_row = flags.select(stacked.alias("r")).select("r.rule", "r.n_rows")
-    return per_row.unionByName(id_repeated).unionByName(row_repeated)
 
 
 def duplicate_ids(events: DataFrame) -> DataFrame:
