@@ -23,6 +23,9 @@ from roadlens.schema import (
 )
 from roadlens.session import ensure_utc
 
+# Default cap on messages per micro-batch of a topic subscription.
+MAX_OFFSETS_PER_TRIGGER = 10_000_000
+
 TABLE_SCHEMAS = {
     "road_events": EVENT_SCHEMA,
     "event_lines": LINE_SCHEMA,
@@ -152,7 +155,9 @@ def read_topic(
     ``fmt="kafka"`` subscribes through Spark's Kafka source (the connector
     must be on the class path); a stream starts from the latest offset and
     a batch read covers the earliest to the latest offset, unless
-    ``options`` says otherwise. ``fmt="parquet"`` reads a recorded feed table
+    ``options`` says otherwise. A stream takes at most
+    ``MAX_OFFSETS_PER_TRIGGER`` messages per micro-batch by default, so a
+    backlog (also under a run-once trigger) is split into bounded batches. ``fmt="parquet"`` reads a recorded feed table
     at ``path`` holding both topics and keeps ``topic``.
     """
     ensure_utc(spark)
@@ -160,6 +165,8 @@ def read_topic(
     if fmt == "kafka":
         options.setdefault("subscribe", topic)
         options.setdefault("startingOffsets", "latest" if stream else "earliest")
+        if stream:
+            options.setdefault("maxOffsetsPerTrigger", str(MAX_OFFSETS_PER_TRIGGER))
         reader = spark.readStream if stream else spark.read
         raw = reader.format("kafka").options(**options).load()
         return raw.select(
