@@ -82,20 +82,11 @@ def per_event_delay_trace_batch(spark: SparkSession, base: str) -> DataFrame:
 # grammar (regular expressions over the message text), kept when they have 20
 # fields, Type exactly Congestion and a City.
 CONGESTION_FEED_SQL = f"""
-WITH f AS (
-  SELECT topic, partition_id, offset_id, arrival_time, value,
-         regexp_extract_all(',' || value, ',("(?:[^"]|"")*(?:"[^,]*|$)|[^,]*)', 1) AS parts
-  FROM feed_messages WHERE topic = 'traffic-data'),
-u AS (
-  SELECT *, list_transform(parts, lambda p: nullif(CASE WHEN starts_with(p, '"')
-        THEN replace(regexp_extract(p, '^"((?:[^"]|"")*)"?(.*)$', 1), '""', '"') || regexp_extract(p, '^"((?:[^"]|"")*)"?(.*)$', 2)
-        ELSE p END, '')) AS fld
-  FROM f WHERE value <> '' AND len(parts) = 20)
 SELECT fld[17] AS city, fld[1] AS event_id, {SQL_DELAY.replace('description', 'fld[6]')} AS delay_min,
-       partition_id, offset_id, arrival_time,
-       fld[7] AS start_text, fld[8] AS end_text, fld[9] AS time_zone, fld[10] AS lat_text, fld[11] AS lng_text,
-       fld[15] AS street, fld[18] AS county, fld[19] AS state, fld[20] AS zip_code
-FROM u WHERE fld[3] = 'Congestion' AND fld[17] IS NOT NULL
+       partition_id, offset_id, arrival_time
+FROM ({sql_split("feed_messages", "value", ["topic", "partition_id", "offset_id", "arrival_time"],
+                 "topic = 'traffic-data'")})
+WHERE n_fields = 20 AND fld[3] = 'Congestion' AND fld[17] IS NOT NULL
 """
 
 RUNNING_DELAY_STATE_RESUME_SQL = f"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans.common import SQL_DELAY
+from roadlens.plans.common import SQL_DELAY, sql_split
 from roadlens.plans.model import train_forest
 from roadlens.sources.tables import table_path
 from roadlens.streaming import jobs as J
@@ -94,17 +94,10 @@ SELECT DISTINCT topic, partition_id, offset_id, arrival_time AT TIME ZONE 'UTC'
 FROM feed_messages
 """
 
-HOURLY_CONGESTION_COUNTS_STREAM_SQL = """
-WITH f AS (
-  SELECT regexp_extract_all(',' || value, ',("(?:[^"]|"")*(?:"[^,]*|$)|[^,]*)', 1) AS parts
-  FROM feed_messages WHERE topic = 'traffic-data' AND value <> ''),
-u AS (
-  SELECT list_transform(parts, lambda p: nullif(CASE WHEN starts_with(p, '"')
-        THEN replace(regexp_extract(p, '^"((?:[^"]|"")*)"?(.*)$', 1), '""', '"') || regexp_extract(p, '^"((?:[^"]|"")*)"?(.*)$', 2)
-        ELSE p END, '')) AS fld
-  FROM f WHERE len(parts) = 20)
+HOURLY_CONGESTION_COUNTS_STREAM_SQL = f"""
 SELECT fld[17] AS city, date_trunc('hour', try_strptime(fld[7], '%Y-%m-%d %H:%M:%S')) AS hour, count(*) AS n_events
-FROM u WHERE fld[3] = 'Congestion' AND try_strptime(fld[7], '%Y-%m-%d %H:%M:%S') IS NOT NULL
+FROM ({sql_split("feed_messages", "value", ["topic"], "topic = 'traffic-data'")})
+WHERE n_fields = 20 AND fld[3] = 'Congestion' AND try_strptime(fld[7], '%Y-%m-%d %H:%M:%S') IS NOT NULL
 GROUP BY ALL
 """
 
