@@ -1,0 +1 @@
+"""The traffic-type classifier: features, training, evaluation and scoring."""

@@ -191,6 +191,7 @@ def monthly_type_counts(events: DataFrame) -> DataFrame:
 
 
 def congestion_rows(events: DataFrame, type: str = "Congestion") -> DataFrame:
+    """Traffic rows of one type (congestion by default)."""
     return matching(by_source(events, "T"), type=type)
 
 

@@ -21,6 +21,7 @@ def events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Table ``name`` of a folder of tables, with its fixed schema."""
     return read_table(spark, base, name)
 
 
@@ -63,18 +64,22 @@ def sql_delay_compound(col: str = "description") -> str:
 
 
 def sql_traffic_label(col: str = "type") -> str:
+    """DuckDB: traffic label code of a type (-1 when unknown)."""
     return _case(col, TRAFFIC_LABELS, -1)
 
 
 def sql_weather_code(col: str = "type") -> str:
+    """DuckDB: weather type code (6 when other)."""
     return _case(col, WEATHER_CODES, 6)
 
 
 def sql_severity_code(col: str = "severity") -> str:
+    """DuckDB: severity code (0 when other)."""
     return _case(col, SEVERITY_CODES, 0)
 
 
 def sql_ts(text: str) -> str:
+    """DuckDB: a UTC timestamp literal."""
     return f"TIMESTAMPTZ '{text}+00'"
 
 

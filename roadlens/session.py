@@ -71,4 +71,5 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_dir(path: str) -> bool:
+    """True when ``path`` (a local path or ``file:`` URI) is a folder."""
     return os.path.isdir(local_path(path))

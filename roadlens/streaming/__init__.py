@@ -1,0 +1 @@
+"""Checkpointed Structured Streaming jobs and the runner that starts them."""
