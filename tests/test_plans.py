@@ -38,3 +38,13 @@ def test_report_suite_scans_once(spark):
     plan = suite._jdf.queryExecution().executedPlan().toString()
     # All four reports come from one aggregation over one scan (reused exchange).
     assert plan.count("FileScan parquet") == 1
+
+
+def test_report_and_decode_expressions_are_code_generated(spark):
+    base = folder("sf0.001")
+    for df in (reports.average_congestion_delay(spark, base), ingest.event_line_decode(spark, base)):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        # "*(n)" marks operators compiled by whole-stage code generation.
+        assert "*(" in plan
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
