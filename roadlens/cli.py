@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--topic", default=TOPIC_TRAFFIC if name == "monitor" else TOPIC_WEATHER)
         if name == "monitor":
             s.add_argument("--city")
+            s.add_argument("--preview", type=int, default=10, help="changed cities printed per batch")
         else:
             s.add_argument("--model", required=True)
 
@@ -100,7 +101,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None):
 
     if args.command == "monitor":
         result = jobs.congestion_monitor(spark, city=args.city, checkpoint=args.checkpoint, out=args.out,
-                                         available_now=args.once, topic=args.topic, **_feed(args))
+                                         available_now=args.once, topic=args.topic, preview=args.preview,
+                                         **_feed(args))
     else:
         result = jobs.scoring_stream(spark, args.model, checkpoint=args.checkpoint, out=args.out,
                                      available_now=args.once, topic=args.topic, **_feed(args))

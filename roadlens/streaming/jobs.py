@@ -86,15 +86,17 @@ def congestion_feed_stream(spark: SparkSession, feed_path: str | None = None, ci
 def delay_state_stream(spark: SparkSession, feed_path: str | None = None, city: str | None = None,
                        checkpoint: str | None = None, out: str | None = None,
                        available_now: bool = True, fmt: str = "parquet", options: dict | None = None,
-                       interval: str = runner.DEPLOYED_TRIGGER, topic: str = TOPIC_TRAFFIC):
+                       interval: str = runner.DEPLOYED_TRIGGER, topic: str = TOPIC_TRAFFIC,
+                       preview: int | None = None):
     """Running minimum, maximum, mean and count of congestion delay per city, from the traffic topic.
 
-    Runs every ``interval`` (30 s as deployed) unless ``available_now``.
+    Runs every ``interval`` (30 s as deployed) unless ``available_now``; with
+    ``preview`` each batch's changed cities are printed (first ``preview`` rows).
     """
     f = Folders.of(spark, "delay_state", checkpoint, out)
     rows = feed_ops.congestion_feed(topic_stream(spark, topic, feed_path, fmt, options), city, topic=topic)
     q = runner.start_update_log(running.state_aggregates(rows), f.out, f.checkpoint,
-                                available_now=available_now, interval=interval)
+                                available_now=available_now, interval=interval, preview=preview)
     if not available_now:
         return q
     return _finish(runner.read_update_log(spark, f.out, ["city"], STATE_SCHEMA))
@@ -150,7 +152,8 @@ def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def congestion_monitor(spark: SparkSession, feed_path: str | None = None, city: str | None = None,
                        checkpoint: str | None = None, out: str | None = None,
                        available_now: bool = True, fmt: str = "parquet", options: dict | None = None,
-                       topic: str = TOPIC_TRAFFIC, interval: str = runner.DEPLOYED_TRIGGER):
+                       topic: str = TOPIC_TRAFFIC, interval: str = runner.DEPLOYED_TRIGGER,
+                       preview: int | None = None):
     """The congestion monitor: documents and running delay statistics from the traffic topic.
 
     Two queries over the same subscription, each with its own checkpoint
@@ -161,7 +164,7 @@ def congestion_monitor(spark: SparkSession, feed_path: str | None = None, city:
     documents = document_stream(spark, feed_path, city, f"{f.checkpoint}/documents", f"{f.out}/documents",
                                 available_now, fmt, options, topic=topic)
     stats = delay_state_stream(spark, feed_path, city, f"{f.checkpoint}/state", f"{f.out}/state",
-                               available_now, fmt, options, interval=interval, topic=topic)
+                               available_now, fmt, options, interval=interval, topic=topic, preview=preview)
     return stats, documents
 
 

@@ -78,11 +78,22 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
 
 def start_update_log(
     agg_stream: DataFrame, path: str, checkpoint: str, *, available_now: bool = True,
-    interval: str = DEPLOYED_TRIGGER, name: str | None = None,
+    interval: str = DEPLOYED_TRIGGER, name: str | None = None, preview: int | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, logging changed groups per batch."""
+    """Run a streaming aggregation in update mode, logging changed groups per batch.
+
+    With ``preview`` the first ``preview`` changed groups of every batch are
+    also printed, as a console sink would.
+    """
+    write = batch_writer(path)
+
+    def write_and_show(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        if preview:
+            batch.show(preview, truncate=False)
+
     return start(
-        agg_stream, checkpoint, output_mode="update", foreach_batch=batch_writer(path),
+        agg_stream, checkpoint, output_mode="update", foreach_batch=write_and_show,
         available_now=available_now, interval=interval, name=name,
     )
 
