@@ -27,10 +27,6 @@ def _norm(v, digits: int):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
 def normalise(rows, digits: int = 6):
     """Rows as sorted tuples, floats rounded, timestamps naive UTC."""
     out = [tuple(_norm(v, digits) for v in r) for r in rows]
