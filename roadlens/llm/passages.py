@@ -59,7 +59,7 @@ def _candidates(words: Words, window: int, length: int, repeated: pa.Array, firs
 
 
 def _repeated_at(texts: DataFrame, window: int, length: int, narrowed: DataFrame | None) -> DataFrame:
-    """Per document, the representatives of ``length`` words that another document has too."""
+    """Per document, the representatives of ``length`` words that another row has too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,14 +72,13 @@ def _repeated_at(texts: DataFrame, window: int, length: int, narrowed: DataFrame
                 if not len(starts):
                     continue
                 found, row = _representatives(words, window, length)[starts], words.row[starts]
-                new = np.ones(len(found), bool)
-                new[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
+                new = np.unique(join_hashes(found, row.astype(np.uint64)), return_index=True)[1]
                 row = first + row[new]
                 yield pa.record_batch([pa.array(found[new].view(np.int64)), docs[row], tags[row]], ["part", "doc", "tag"])
 
     source = texts if narrowed is None else _with_parts(texts, narrowed)
     parts = source.mapInArrow(run, "part bigint, doc bigint, tag int")
-    shared = parts.groupBy("part").agg(F.min("doc").alias("a"), F.max("doc").alias("z")).filter("a < z").select("part")
+    shared = parts.groupBy("part").count().filter("count > 1").select("part")
     return parts.join(shared, "part").groupBy("doc", "tag").agg(F.collect_set("part").alias("parts"))
 
 
@@ -195,11 +194,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, first_length: in
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the remaining
     words joined by one space. NULL texts have no words. A NULL ``doc_id``
     comes before all others. Rows that share a ``doc_id`` are never earlier
-    than one another, so repeated rows get equal results.
+    than one another, so repeated rows get equal results. (Different texts under
+    one id are told apart by 16 bits of a checksum, which keeps the rows that are
+    shuffled small.)
     """
     if window < 2 * first_length or window % first_length or (window // first_length) & (window // first_length - 1):
         raise ValueError("window must be first_length doubled once or more")
-    texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), F.hash("text").alias("tag"), "text")
+    texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), F.hash("text").bitwiseAND(0xFFFF).alias("tag"), "text")
     parts, length = None, first_length
     while length < window:
         parts = _repeated_at(texts, window, length, parts)
