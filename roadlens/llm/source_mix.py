@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from roadlens.llm.tables import written
 
 WORD = r"[^\x20\x09-\x0D]+"
-RANGE_ROWS = 10_000
+RANGE_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
