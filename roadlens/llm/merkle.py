@@ -109,18 +109,19 @@ def fingerprint_edits(docs: DataFrame, edited_share: int = 4) -> DataFrame:
     order = following_ids(docs.select("doc_id"))
     cut = F.floor(F.length("text") / edited_share).cast("int")
     needs = texts.groupBy("doc_id").agg(F.max(cut).alias("needed"))
-    borrowed = order.join(needs, "doc_id").select(F.col("doc_id").alias("before"), F.col("next_id").alias("doc_id"), "needed")
+    borrowed = order.join(needs, "doc_id").select(F.col("doc_id").alias("before"), "next_id", "needed")
     borrowed = written(borrowed, "borrowed-heads")
-    lent = texts.join(borrowed, "doc_id").select(
-        F.col("before").alias("doc_id"),
+    # Both joins match ids NULL-safely, so that they share one shuffle of the texts.
+    lent = texts.join(borrowed, F.col("doc_id").eqNullSafe(F.col("next_id"))).select(
+        "before",
         F.struct(F.expr("substring(text, 1, needed)").alias("head"), merkle_leaves(F.col("text")).alias("next_leaves")).alias("lent"),
     )
-    lent = lent.groupBy("doc_id").agg(F.min("lent").alias("lent"))
+    lent = lent.groupBy("before").agg(F.min("lent").alias("lent"))
     edited = F.concat(
         F.expr(f"substring(text, 1, length(text) - floor(length(text) / {edited_share}))"),
         F.coalesce(F.expr(f"substring(lent.head, 1, int(floor(length(text) / {edited_share})))"), F.lit("")),
     )
-    both = texts.join(lent, "doc_id", "left").withColumn("edited", edited)
+    both = texts.join(lent, F.col("doc_id").eqNullSafe(F.col("before")), "left").withColumn("edited", edited)
     leaves = both.select("*", merkle_leaves(F.col("text")).alias("leaves"), merkle_leaves(F.col("edited")).alias("edited_leaves"))
     none = F.array().cast("array<bigint>")
     return leaves.select(
