@@ -60,12 +60,13 @@ def _candidates(words: Words, window: int, length: int, repeated: pa.Array, firs
 
 def _repeated_at(texts: DataFrame, window: int, length: int, narrowed: DataFrame | None) -> DataFrame:
     """Per document, the representatives of ``length`` words that another row has too."""
+    all_windows = narrowed is None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, tags = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for first, words in split_words(batch.column(2)):
-                if narrowed is None:
+                if all_windows:
                     starts = _windows(words, window)
                 else:
                     starts = _candidates(words, window, length // 2, batch.column(3), first)
@@ -76,7 +77,7 @@ def _repeated_at(texts: DataFrame, window: int, length: int, narrowed: DataFrame
                 row = first + row[new]
                 yield pa.record_batch([pa.array(found[new].view(np.int64)), docs[row], tags[row]], ["part", "doc", "tag"])
 
-    source = texts if narrowed is None else _with_parts(texts, narrowed)
+    source = texts if all_windows else _with_parts(texts, narrowed)
     parts = source.mapInArrow(run, "part bigint, doc bigint, tag int")
     shared = parts.groupBy("part").count().filter("count > 1").select("part")
     return parts.join(shared, "part").groupBy("doc", "tag").agg(F.collect_set("part").alias("parts"))
