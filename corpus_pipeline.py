@@ -29,11 +29,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words=3, max_distance=2)
-    first = written(groups.select("component_id").distinct().withColumnRenamed("component_id", "doc_id"), "kept-documents")
-    # A NULL id only names a group in which no document has an id.
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    # Rows without an id get one from their text, behind all others.
+    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", stand_in))
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words=3, max_distance=2)
+    first = groups.select(F.col("component_id").alias("_key")).distinct()
+    # The ids kept grow with the documents, so they are never broadcast.
+    kept = keyed.join(written(first, "kept-documents").hint("merge"), "_key", "left_semi")
+    return kept.dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
