@@ -52,18 +52,28 @@ def _word_map() -> Column:
     return F.create_map(*[x for k, v in NUMBER_WORDS.items() for x in (F.lit(k), F.lit(v))])
 
 
+def _token_value(t: Column) -> Column:
+    """Integer value of one word: all-digit text below 2^31, or a number word; NULL for others."""
+    digits = F.when(t.rlike("^[0-9]+$"), t.try_cast("int"))
+    return F.coalesce(digits, F.try_element_at(_word_map(), t))
+
+
 def number_value(text) -> Column:
-    """Integer value of a token: all-digit text below 2^31, or a number word; else 0."""
+    """Integer value of a text: digits below 2^31, a number word, or two joined by a space or hyphen; else 0.
+
+    Of two words each counts 0 if it is not a number word: ``forty-two`` is 42.
+    """
     t = _as_col(text)
-    digits = F.when(t.rlike("^[0-9]+$"), t.try_cast("int"))
-    word = F.try_element_at(_word_map(), t)
-    return F.coalesce(digits, word, F.lit(0)).cast("int")
+    parts = F.split(F.translate(t, "-", " "), " ")
+    words = F.transform(parts, lambda w: F.coalesce(F.try_element_at(_word_map(), w), F.lit(0)))
+    pair = F.when(F.size(parts) == 2, F.get(words, 0) + F.get(words, 1))
+    return F.coalesce(_token_value(t), pair, F.lit(0)).cast("int")
 
 
 def delay_minutes(description, compound: bool = False) -> Column:
     """Delay in minutes stated in ``description``; 0 when unreadable or NULL."""
     d = _as_col(description)
-    base = number_value(F.regexp_extract(d, RUN_BEFORE_MARKER, 1))
+    base = F.coalesce(_token_value(F.regexp_extract(d, RUN_BEFORE_MARKER, 1)), F.lit(0)).cast("int")
     if not compound:
         return base
     before = F.when(F.instr(d, MARKER) > 0, F.substring_index(d, MARKER, 1))

@@ -52,9 +52,9 @@ def merge_documents(stored: DataFrame, new: DataFrame) -> DataFrame:
     standing = latest_documents(stored).select(
         "doc_id", *[F.col(c).alias(f"s_{c}") for c in DOC_FIELDS]
     )
-    fresh = new.select(*[F.col(c).alias(f"n_{c}") for c in DOC_FIELDS])
+    fresh = new.select(F.lit(True).alias("is_new"), *[F.col(c).alias(f"n_{c}") for c in DOC_FIELDS])
     both = standing.join(fresh, F.col("s_event_id") == F.col("n_event_id"), "full_outer")
-    from_feed = F.col("n_event_id").isNotNull()
+    from_feed = F.coalesce("is_new", F.lit(False))
     return both.select(
         F.coalesce("n_event_id", "s_event_id").alias("event_id"),
         "doc_id",

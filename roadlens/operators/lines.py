@@ -20,8 +20,9 @@ TOPIC_OF_SOURCE = {"T": TOPIC_TRAFFIC, "W": TOPIC_WEATHER}
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_fields`` (raw split) and ``_n`` (field count, 0 for an empty line)."""
     line = F.col(line_col)
-    fields = split_fields(line)
-    return lines.withColumn("_fields", fields).withColumn(
+    # A generator keeps the split in one place; a plain column would be copied into every filter above it.
+    split = lines.select("*", F.explode(F.array(split_fields(line))).alias("_fields"))
+    return split.withColumn(
         "_n", F.when(line == F.lit(""), F.lit(0)).otherwise(F.size("_fields"))
     )
 

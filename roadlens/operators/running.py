@@ -3,8 +3,8 @@
 The state (minimum, maximum, sum and count per city) is associative, so it is
 computed with partial aggregation and merged with saved state by a keyed
 join. The per-event trace (statistics after each event, in delivery order)
-is a prefix scan; it is computed in parallel: rows are cut into hourly
-chunks of their arrival time, each chunk is scanned on its own, and the
+is a prefix scan; it is computed in parallel: rows are cut into chunks
+of one minute of arrival time, each chunk is scanned on its own, and the
 totals of all earlier chunks - a table of one row per city and hour - are
 added afterwards. No city, however busy, is scanned by a single task.
 """
@@ -65,23 +65,17 @@ def resume_state(saved: DataFrame, rows: DataFrame, delay: str = "delay_min") ->
     )
 
 
-CARRY_COLUMNS = ["city", "seq", "min_delay", "max_delay", "sum_delay"]
-
-
 def delay_trace(rows: DataFrame, order: list[str] | None = None, delay: str = "delay_min",
-                chunk_of: str = "arrival_time", carry: DataFrame | None = None) -> DataFrame:
+                chunk_of: str = "arrival_time") -> DataFrame:
     """Per event, the city's running minimum, maximum and mean delay including it.
 
     ``rows`` holds ``city, event_id, <delay>`` and the ``order`` columns.
     Output: ``city, seq, event_id, delay_min, min_delay, max_delay, avg_delay``
-    with ``seq`` the 1-based position in the city's order. ``carry`` continues
-    earlier input: one row per city
-    with ``seq, min_delay, max_delay, sum_delay`` of everything before
-    ``rows``.
+    with ``seq`` the 1-based position in the city's order.
     """
     order = list(order or TRACE_ORDER)
     d = F.col(delay)
-    chunked = rows.withColumn("_chunk", F.date_trunc("hour", F.col(chunk_of)))
+    chunked = rows.withColumn("_chunk", F.date_trunc("minute", F.col(chunk_of)))
     per_chunk = chunked.groupBy("city", "_chunk").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(d).alias("_s"), F.min(d).alias("_lo"), F.max(d).alias("_hi")
     )
@@ -93,15 +87,6 @@ def delay_trace(rows: DataFrame, order: list[str] | None = None, delay: str = "d
         F.min("_lo").over(before).alias("_plo"),
         F.max("_hi").over(before).alias("_phi"),
     )
-    if carry is not None:
-        c = carry.select(*[F.col(x).alias(f"_c{x}") for x in CARRY_COLUMNS])
-        prefix = prefix.join(c, F.col("city") == F.col("_ccity"), "left").select(
-            "city", "_chunk",
-            (F.col("_pn") + F.coalesce(F.col("_cseq"), F.lit(0))).alias("_pn"),
-            (F.col("_ps") + F.coalesce(F.col("_csum_delay"), F.lit(0))).alias("_ps"),
-            F.least("_plo", "_cmin_delay").alias("_plo"),
-            F.greatest("_phi", "_cmax_delay").alias("_phi"),
-        )
     upto = Window.partitionBy("city", "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = chunked.select(
         "city", "_chunk", "event_id", d.alias("delay_min"),
@@ -122,25 +107,3 @@ def delay_trace(rows: DataFrame, order: list[str] | None = None, delay: str = "d
         F.greatest("_phi", "_rhi").cast("int").alias("max_delay"),
         (total / seq).alias("avg_delay"),
     )
-
-
-def advance_carry(carry: DataFrame | None, rows: DataFrame, delay: str = "delay_min") -> DataFrame:
-    """The carry after ``rows``: per city, count, minimum, maximum and sum over both."""
-    d = F.col(delay)
-    new = rows.groupBy("city").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(d).alias("_lo"), F.max(d).alias("_hi"), F.sum(d).alias("_s")
-    )
-    if carry is None:
-        return new.select(
-            "city", F.col("_n").cast("long").alias("seq"), F.col("_lo").cast("int").alias("min_delay"),
-            F.col("_hi").cast("int").alias("max_delay"), F.col("_s").cast("long").alias("sum_delay"),
-        )
-    c = carry.select(*[F.col(x).alias(f"_c{x}") for x in CARRY_COLUMNS])
-    both = c.join(new, F.col("_ccity") == F.col("city"), "full_outer")
-    return both.select(
-        F.coalesce("city", "_ccity").alias("city"),
-        (F.coalesce(F.col("_cseq"), F.lit(0)) + F.coalesce(F.col("_n"), F.lit(0))).cast("long").alias("seq"),
-        F.least("_cmin_delay", "_lo").cast("int").alias("min_delay"),
-        F.greatest("_cmax_delay", "_hi").cast("int").alias("max_delay"),
-        (F.coalesce(F.col("_csum_delay"), F.lit(0)) + F.coalesce(F.col("_s"), F.lit(0))).cast("long").alias("sum_delay"),
-    )

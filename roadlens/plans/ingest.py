@@ -43,7 +43,7 @@ def event_file_ingest(spark: SparkSession, base: str, out: str | None = None,
     good, bad = L.split_lines(lines, keep=["line_no"])
     write_table(good, out, partition_by=["source"])
     write_table(bad, quarantine)
-    return spark.read.parquet(out).select("line_no", *EVENT_COLUMNS)
+    return spark.read.schema(good.schema).parquet(out).select("line_no", *EVENT_COLUMNS)
 
 
 def malformed_line_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -82,7 +82,7 @@ def traffic_topic_replay(spark: SparkSession, base: str, mode: str = "A", lines_
     write_topics(ordered, fmt=fmt, path=out, options=options)
     if fmt == "kafka":
         return routed
-    return spark.read.parquet(out).select("line_no", "topic", "value")
+    return spark.read.schema(routed.schema).parquet(out).select("line_no", "topic", "value")
 
 
 def event_validation_report(spark: SparkSession, base: str) -> DataFrame:
@@ -107,7 +107,6 @@ def congestion_doc_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return Q.document_duplicates(table(spark, base, "congestion_docs"))
 
 
-EVENT_LINE_ENCODE_COLUMNS = ["event_id", "line"]
 
 DUPLICATE_EVENT_IDS_SQL = """
 WITH v AS (SELECT *, count(*) AS copies FROM road_events GROUP BY ALL)
@@ -141,7 +140,6 @@ SELECT event_id, sum(docs) AS n_docs, min(f) AS first_doc_id, max(l) AS last_doc
 FROM v GROUP BY event_id HAVING sum(docs) >= 2
 """
 
-EVENT_DEDUPLICATE_COUNT_SQL = "SELECT count(DISTINCT event_id) AS n FROM road_events"
 
 _TYPED = ", ".join(sql_field(i, c) for i, c in enumerate(EVENT_COLUMNS))
 _LINES = sql_split("event_lines", "line", ["line_no"])

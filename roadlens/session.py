@@ -57,19 +57,9 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/roadlens/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """File-system path of a ``file:`` URI (other schemes are returned unchanged)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its (Hadoop) file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def is_dir(path: str) -> bool:
-    """True when ``path`` (a local path or ``file:`` URI) is a folder."""
-    return os.path.isdir(local_path(path))

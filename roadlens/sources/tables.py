@@ -50,11 +50,9 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def _stream_path(path: str) -> str:
-    # The file stream source wants a folder; a single file is read through a
-    # one-file glob of its own name.
-    if os.path.isfile(path):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
+    # The file stream source wants a folder or a pattern. A pattern that only
+    # matches the path itself serves files and folders on any file system.
+    return path if any(c in path for c in "*?[{") else f"{path[:-1]}[{path[-1]}]"
 
 
 def read_table_stream(

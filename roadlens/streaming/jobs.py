@@ -15,10 +15,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -272,122 +270,39 @@ def accident_count_stream(spark: SparkSession, feed_path: str | None = None,
     return runner.read_update_log(spark, f.out, ["city"], ACCIDENT_SCHEMA)
 
 
-TRACE_SCHEMA = StructType([
+TRACE_ROWS = StructType([
     StructField("city", StringType()),
-    StructField("seq", LongType()),
     StructField("event_id", StringType()),
     StructField("delay_min", IntegerType()),
-    StructField("min_delay", IntegerType()),
-    StructField("max_delay", IntegerType()),
-    StructField("avg_delay", DoubleType()),
+    StructField("arrival_time", TimestampType()),
+    StructField("partition_id", IntegerType()),
+    StructField("offset_id", LongType()),
 ])
-TRACE_STATE = StructType([
-    StructField("seq", LongType()),
-    StructField("min_delay", IntegerType()),
-    StructField("max_delay", IntegerType()),
-    StructField("sum_delay", LongType()),
-])
-
-
-def _trace_fold(order: list[str]):
-    """The per-city fold of the trace stream.
-
-    Built as a closure over plain values (no package globals), so it is
-    shipped to the Python workers by value.
-    """
-
-    def fold(key, batches, state):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        frame = pd.concat(frames, ignore_index=True)
-        frame = frame.sort_values(order, kind="mergesort", ignore_index=True)
-        if state.exists:
-            seq0, lo0, hi0, sum0 = state.get
-        else:
-            seq0, lo0, hi0, sum0 = 0, None, None, 0
-        delay = frame["delay_min"].astype("int64")
-        seq = seq0 + pd.Series(range(1, len(frame) + 1), dtype="int64")
-        lo = delay.cummin() if lo0 is None else delay.cummin().clip(upper=lo0)
-        hi = delay.cummax() if hi0 is None else delay.cummax().clip(lower=hi0)
-        total = sum0 + delay.cumsum()
-        state.update((int(seq.iloc[-1]), int(lo.iloc[-1]), int(hi.iloc[-1]), int(total.iloc[-1])))
-        yield pd.DataFrame({
-            "city": key[0],
-            "seq": seq,
-            "event_id": frame["event_id"],
-            "delay_min": delay.astype("int32"),
-            "min_delay": lo.astype("int32"),
-            "max_delay": hi.astype("int32"),
-            "avg_delay": total / seq,
-        })
-
-    return fold
 
 
 def delay_trace_stream(spark: SparkSession, feed_path: str | None = None, city: str | None = None,
                        checkpoint: str | None = None, out: str | None = None,
                        available_now: bool = True, fmt: str = "parquet", options: dict | None = None,
-                       max_files_per_trigger: int | None = None, method: str = "prefix"):
+                       max_files_per_trigger: int | None = None):
     """Per congestion message, its city's running minimum, maximum and mean delay including it.
 
-    ``method="prefix"`` (default): every micro-batch runs the parallel prefix
-    scan of ``roadlens.operators.running.delay_trace`` over its rows, continued
-    from a per-city carry (count, minimum, maximum, sum) that the previous
-    batch wrote next to the output. Batch ``n`` reads carry ``n - 1`` and
-    writes carry ``n`` and its trace rows into folders of its own, so a retry
-    rewrites exactly its own output. No task holds a whole city's batch.
-
-    ``method="grouped_state"``: the carry lives in the state store and each
-    city's rows of a micro-batch are folded in order by one Python function
-    (``applyInPandasWithState``); bound micro-batches with the trigger's rate
-    limit (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``).
-
-    Within a micro-batch rows follow (arrival, partition, offset); across
-    batches, arrival order.
+    The stream itself only stores the counted messages with their delivery
+    order, exactly once. ``read_delay_trace`` computes the running values over
+    all of them, so a message that arrives late takes its place in the order
+    however the stream was cut into micro-batches or restarted.
     """
     f = Folders.of(spark, "delay_trace", checkpoint, out)
     opts = dict(options or {})
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     rows = feed_ops.congestion_feed_rows(topic_stream(spark, TOPIC_TRAFFIC, feed_path, fmt, opts), city)
-    if method == "grouped_state":
-        traced = rows.groupBy("city").applyInPandasWithState(
-            _trace_fold(list(running.TRACE_ORDER)), TRACE_SCHEMA, TRACE_STATE, "append",
-            GroupStateTimeout.NoTimeout,
-        )
-        q = runner.start(traced, f.checkpoint, path=f.out, available_now=available_now)
-        return runner.read_sink(spark, f.out, TRACE_SCHEMA) if available_now else q
-    if method != "prefix":
-        raise ValueError(f"unknown trace method {method!r}")
-
-    trace_dir, carry_dir = f"{f.out}/trace", f"{f.out}/carry"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        carry = None
-        if batch_id > 0:
-            carry = runner.read_batches(session, carry_dir, CARRY_SCHEMA).filter(
-                F.col(runner.BATCH_COLUMN) == batch_id - 1
-            ).drop(runner.BATCH_COLUMN)
-        batch.persist()
-        runner.batch_writer(trace_dir)(running.delay_trace(batch, carry=carry), batch_id)
-        runner.batch_writer(carry_dir)(running.advance_carry(carry, batch), batch_id)
-        batch.unpersist()
-
-    q = runner.start(rows, f.checkpoint, foreach_batch=step, available_now=available_now)
-    if not available_now:
-        return q
-    return runner.read_batches(spark, trace_dir, TRACE_SCHEMA).drop(runner.BATCH_COLUMN)
+    q = runner.start(rows.select(*TRACE_ROWS.names), f.checkpoint, path=f.out, available_now=available_now)
+    return read_delay_trace(spark, f.out) if available_now else q
 
 
-CARRY_SCHEMA = StructType([
-    StructField("city", StringType()),
-    StructField("seq", LongType()),
-    StructField("min_delay", IntegerType()),
-    StructField("max_delay", IntegerType()),
-    StructField("sum_delay", LongType()),
-])
+def read_delay_trace(spark: SparkSession, out: str) -> DataFrame:
+    """The per-message trace over everything a ``delay_trace_stream`` has stored in ``out``."""
+    return running.delay_trace(runner.read_sink(spark, out, TRACE_ROWS))
 
 
 def weather_feature_stream(spark: SparkSession, feed_path: str | None = None,

@@ -50,10 +50,12 @@ def test_delay_readings(spark):
 
 
 def test_number_words(spark):
-    words = ["forty", "forty-two", "nineteen", "Twenty", "0", "-7", ""]
+    words = ["forty", "forty-two", "twenty five", "one-two-three", "nineteen", "Twenty", "0", "-7", ""]
     df = spark.createDataFrame([(w,) for w in words], "w string")
     got = {r["w"]: r["v"] for r in df.select("w", delay.number_value("w").alias("v")).collect()}
-    assert got == {"forty": 40, "forty-two": 0, "nineteen": 19, "Twenty": 0, "0": 0, "-7": 0, "": 0}
+    assert got == {
+        "forty": 40, "forty-two": 42, "twenty five": 25, "one-two-three": 0, "nineteen": 19, "Twenty": 0, "0": 0, "-7": 0, "": 0,
+    }
 
 
 def test_codes(spark):

@@ -125,3 +125,19 @@ def test_line_numbers_follow_file_order_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == [(i, f"line {i:06d}") for i in range(20000)]
+
+
+def test_nothing_to_ingest_or_replay_gives_empty_tables(spark, tmp_path):
+    # Made-up lines, none of them an event.
+    source = tmp_path / "lines.txt"
+    source.write_text("EventId,Source\nnot an event\n")
+    path = str(source)
+    assert ingest.event_file_ingest(spark, str(tmp_path), lines_path=path).count() == 0
+    replayed = ingest.traffic_topic_replay(spark, str(tmp_path), lines_path=path)
+    assert replayed.columns == ["line_no", "topic", "value"] and replayed.count() == 0
+
+
+@pytest.mark.parametrize("job", ["event_line_decode", "malformed_line_quarantine"])
+def test_each_line_is_split_once(spark, job):
+    plan = getattr(ingest, job)(spark, folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1

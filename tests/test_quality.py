@@ -7,6 +7,7 @@ from compare import duckdb_rows
 from conftest import duck, folder
 from pyspark.sql import functions as F
 
+from roadlens.operators import documents
 from roadlens.plans import ingest, reports
 from roadlens.schema import EVENT_COLUMNS
 from roadlens.sources.tables import read_table
@@ -94,3 +95,10 @@ def test_document_merge_is_stable_when_rerun(spark):
     again = D.merge_documents(first.drop("origin"), new)
     assert sorted(first.drop("origin").collect()) == sorted(again.drop("origin").collect())
     assert first.filter(F.col("event_id").isNull()).count() == 0
+
+
+def test_a_feed_document_without_an_id_is_kept(spark):
+    stored = read_table(spark, folder("sf0.001"), "congestion_docs").limit(1)
+    new = stored.select(*[(F.lit(None).cast("string") if c == "event_id" else F.col(c)).alias(c) for c in documents.DOC_FIELDS])
+    merged = documents.merge_documents(stored, new).collect()
+    assert sorted((r.origin, r.event_id is None, r.duration is None) for r in merged) == [("feed", True, False), ("stored", False, False)]

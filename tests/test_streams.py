@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from conftest import folder
 
 from pyspark.sql import functions as F
 
@@ -43,32 +44,22 @@ def test_running_stats_survive_restart(spark, tmp_path):
     assert [(r.min_delay, r.max_delay, r.avg_delay, r.n_events) for r in second] == [(0, 10, 4.5, 4)]
 
 
-@pytest.mark.parametrize("method", ["prefix", "grouped_state"])
-def test_trace_survives_restart(spark, tmp_path, method):
-    feed_dir, ck, out = str(tmp_path / "feed"), str(tmp_path / "ck"), str(tmp_path / "out")
-    _write_batch(spark, feed_dir, "part=1", [_msg(1, _line("T-1", "5"), 1), _msg(2, _line("T-2", "0"), 2)])
-    J.delay_trace_stream(spark, feed_dir + "/*", checkpoint=ck, out=out, method=method)
-    _write_batch(spark, feed_dir, "part=2", [_msg(4, _line("T-4", "3"), 4), _msg(3, _line("T-3", "10"), 3),
-                                             _msg(5, _line("T-5", "1", "Aurora"), 5)])
-    rows = J.delay_trace_stream(spark, feed_dir + "/*", checkpoint=ck, out=out, method=method)
-    got = [(r.seq, r.delay_min, r.min_delay, r.max_delay, r.avg_delay)
-           for r in rows.filter("city = 'Denver'").orderBy("seq").collect()]
-    assert got == [(1, 5, 5, 5, 5.0), (2, 0, 0, 5, 2.5), (3, 10, 0, 10, 5.0), (4, 3, 0, 10, 4.5)]
-    assert [(r.seq, r.avg_delay) for r in rows.filter("city = 'Aurora'").collect()] == [(1, 1.0)]
-
-
-def test_trace_methods_agree_over_many_batches(spark, tmp_path):
+def test_trace_does_not_depend_on_batches_or_restarts(spark, tmp_path):
     feed_dir = str(tmp_path / "feed")
-    rows = [_msg(i, _line(f"T-{i}", str((i * 5) % 17), ["Denver", "Aurora"][i % 2]), i) for i in range(40)]
-    for b in range(4):
-        _write_batch(spark, feed_dir, f"part={b}", rows[b * 10:(b + 1) * 10])
-    results = []
-    for method in ("prefix", "grouped_state"):
-        got = J.delay_trace_stream(spark, feed_dir + "/*", checkpoint=str(tmp_path / f"ck-{method}"),
-                                   out=str(tmp_path / f"out-{method}"), method=method,
-                                   max_files_per_trigger=1)
-        results.append(sorted(tuple(r) for r in got.collect()))
-    assert results[0] == results[1] and len(results[0]) == 40
+    rows = [_msg(i, _line(f"T-{i}", str((i * 5) % 17), ["Denver", "Aurora"][i % 2]), i) for i in range(2, 40)]
+    late = [_msg(0, _line("T-0", "16"), 0), _msg(1, _line("T-1", "1", "Aurora"), 1)]
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    for b in range(2):
+        _write_batch(spark, feed_dir, f"part={b}", rows[b * 19:(b + 1) * 19])
+    J.delay_trace_stream(spark, feed_dir + "/*", checkpoint=ck, out=out, max_files_per_trigger=1)
+    _write_batch(spark, feed_dir, "part=2", late)  # first in the order, last in the feed
+    many = J.delay_trace_stream(spark, feed_dir + "/*", checkpoint=ck, out=out)
+    one = J.delay_trace_stream(spark, feed_dir + "/*", checkpoint=str(tmp_path / "ck1"), out=str(tmp_path / "out1"))
+    got = sorted(map(tuple, many.collect()))
+    assert got == sorted(map(tuple, one.collect())) and len(got) == 40
+    denver = [t for t in got if t[0] == "Denver"]
+    assert denver[0] == ("Denver", 1, "T-0", 16, 16, 16, 16.0)
+    assert denver[1] == ("Denver", 2, "T-2", 10, 10, 16, 13.0)
 
 
 def test_stream_equals_batch_across_many_batches(spark, tmp_path):
@@ -146,3 +137,8 @@ def test_monitor_sets_aside_undecodable_messages(spark, tmp_path):
     assert [r.event_id for r in docs.collect()] == ["T-1"]
     bad = spark.read.parquet(f"{out}/documents/quarantine")
     assert sorted(r.offset_id for r in bad.collect()) == [1, 2]
+
+
+def test_single_file_table_streams_from_a_uri(spark):
+    base = f"file:{folder('sf0.001')}"
+    assert J.delay_state_stream(spark, f"{base}/feed_messages.parquet").count() > 0
