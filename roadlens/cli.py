@@ -1,12 +1,16 @@
-"""Command-line entry points for the five applications, for ``spark-submit`` or ``python -m roadlens``.
+"""Command-line entry points for the applications, for ``spark-submit`` or ``python -m roadlens``.
 
-    reports  --tables DIR [--city-a C] [--city-b C] [--more-than N] [--year-from T --year-to T]
+    ingest   --csv FILE --out DIR --rejected DIR
+    reports  (--tables DIR | --csv FILE) [--city-a C] [--city-b C] [--more-than N] [--year-from T --year-to T]
              [--from T --to T]
     replay   (--lines FILE | --tables DIR) --mode T|W|A --out DIR | --kafka SERVERS
     monitor  (--tables DIR | --kafka SERVERS) [--topic T] [--city C] --checkpoint DIR --out DIR [--once]
-    train    --tables DIR --model DIR
+    train    (--tables DIR | --csv FILE) --model DIR
     score    (--tables DIR | --kafka SERVERS) [--topic T] --model DIR --checkpoint DIR --out DIR [--once]
 
+With ``--csv`` the raw event file is ingested first; lines that are no event go
+to ``--rejected``, by default a fresh folder under the checkpoint root.
+
 Streams run with a 30-second micro-batch trigger until stopped, or once over
 everything available with ``--once``.
 """
@@ -22,12 +26,24 @@ from roadlens.schema import TOPIC_TRAFFIC, TOPIC_WEATHER
 from roadlens.sources.tables import table_path
 
 
+def _event_input(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of event tables")
+    source.add_argument("--csv", help="raw event file")
+    parser.add_argument("--rejected", help="where lines of the raw file that are no event go")
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="roadlens", description="Traffic and weather event analytics on Spark.")
     sub = p.add_subparsers(dest="command", required=True)
 
+    i = sub.add_parser("ingest", help="typed events from the raw event file")
+    i.add_argument("--csv", required=True)
+    i.add_argument("--out", required=True)
+    i.add_argument("--rejected", required=True)
+
     r = sub.add_parser("reports", help="the four traffic reports")
-    r.add_argument("--tables", required=True)
+    _event_input(r)
     r.add_argument("--city-a")
     r.add_argument("--city-b")
     r.add_argument("--more-than", type=int, default=500)
@@ -61,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--model", required=True)
 
     t = sub.add_parser("train", help="fit and save the traffic-type forest")
-    t.add_argument("--tables", required=True)
+    _event_input(t)
     t.add_argument("--model", required=True)
     return p
 
@@ -78,11 +94,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None):
     """Run one application; returns its result (a DataFrame, a pair of them or running queries)."""
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"roadlens-{args.command}").getOrCreate()
+    if args.command == "ingest":
+        from roadlens.plans.ingest import event_file_ingest
+
+        return event_file_ingest(spark, "", args.out, args.rejected, lines_path=args.csv)
     if args.command == "reports":
-        from roadlens.plans.reports import traffic_report_suite
+        from roadlens.plans import raw_file, reports
 
-        return traffic_report_suite(spark, args.tables, args.city_a, args.city_b, args.more_than, show=True,
-                                    year_lo=args.year_from, year_hi=args.year_to, lo=args.lo, hi=args.hi)
+        options = dict(city_a=args.city_a, city_b=args.city_b, more_than=args.more_than,
+                       year_lo=args.year_from, year_hi=args.year_to, lo=args.lo, hi=args.hi)
+        if args.csv:
+            return raw_file.raw_file_traffic_reports(spark, "", args.csv, args.rejected, **options)
+        return reports.traffic_report_suite(spark, args.tables, show=True, **options)
     if args.command == "replay":
         from roadlens.plans.ingest import traffic_topic_replay
 
@@ -93,7 +116,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None):
         )
     if args.command == "train":
         from roadlens.plans.model import train_forest
+        from roadlens.plans.raw_file import raw_file_model_training
 
+        if args.csv:
+            metrics = raw_file_model_training(spark, "", args.csv, args.rejected, args.model)
+            metrics.show(truncate=False)
+            return metrics
         run = train_forest(spark, args.tables, model_path=args.model)
         run.metrics.show(truncate=False)
         return run.metrics

@@ -53,13 +53,13 @@ def _word_map() -> Column:
 
 
 def _token_value(t: Column) -> Column:
-    """Integer value of one word: all-digit text below 2^31, or a number word; NULL for others."""
-    digits = F.when(t.rlike("^[0-9]+$"), t.try_cast("int"))
+    """Integer value of one word: digits with an optional sign, within 32 bits, or a number word; NULL for others."""
+    digits = F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))
     return F.coalesce(digits, F.try_element_at(_word_map(), t))
 
 
 def number_value(text) -> Column:
-    """Integer value of a text: digits below 2^31, a number word, or two joined by a space or hyphen; else 0.
+    """Integer value of a text: an integer of 32 bits, a number word, or two joined by a space or hyphen; else 0.
 
     Of two words each counts 0 if it is not a number word: ``forty-two`` is 42.
     """

@@ -1,8 +1,7 @@
 """Data quality checks and de-duplication of the event table and documents.
 
-Row identity checks shuffle once, on the event id: the table is hash
-partitioned by ``event_id`` and every later aggregation keyed by a superset
-of it reuses that partitioning instead of shuffling again.
+Few ids occur on more than one row. They are found by counting the ids alone,
+which combines before the shuffle, and only their rows are compared in full.
 """
 
 from __future__ import annotations
@@ -25,9 +24,15 @@ RULES = [
 ]
 
 
-def _versions(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Distinct rows per key with their multiplicity (NULLs equal), one shuffle on ``key``."""
-    return df.repartition(key).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+def _id_counts(df: DataFrame) -> DataFrame:
+    """Rows per event id, for ids on several rows."""
+    return df.groupBy("event_id").agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+
+
+def _with_repeated_id(df: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose event id occurs on several rows (``left_anti``: the others)."""
+    ids = _id_counts(df).select(F.col("event_id").alias("_id"))
+    return df.join(ids, df["event_id"].eqNullSafe(ids["_id"]), how)
 
 
 def validation_report(events: DataFrame) -> DataFrame:
@@ -45,19 +50,14 @@ def validation_report(events: DataFrame) -> DataFrame:
         F.count_if(city.isNull()).alias("city_missing"),
         F.count_if(city != F.regexp_replace(city, r"^\s+|\s+$", "")).alias("city_untrimmed"),
     )
-    # Both repeat rules from one chain: distinct rows per id, then per id, then
-    # totals - the rows are shuffled once, on the event id.
-    versions = _versions(events, "event_id", EVENT_COLUMNS)
-    per_id = versions.groupBy("event_id").agg(
-        F.sum("_copies").alias("_rows"), F.sum(F.col("_copies") - 1).alias("_extra")
-    )
-    totals = per_id.agg(
-        F.coalesce(F.sum(F.when(F.col("_rows") > 1, F.col("_rows"))), F.lit(0)).alias("id_repeated"),
-        F.coalesce(F.sum("_extra"), F.lit(0)).alias("row_repeated"),
-    )
+    ids = _id_counts(events).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("id_repeated"))
+    # Equal rows have equal ids, so they are all among the rows with repeated ids.
+    versions = _with_repeated_id(events).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    extra = versions.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("row_repeated"))
     per_row = flags.select(_stack(RULES[:8]).alias("r")).select("r.rule", "r.n_rows")
-    repeats = totals.select(_stack(RULES[8:]).alias("r")).select("r.rule", "r.n_rows")
-    return per_row.unionByName(repeats)
+    for totals, rule in ((ids, "id_repeated"), (extra, "row_repeated")):
+        per_row = per_row.union(totals.select(F.lit(rule), F.col(rule).cast("long")))
+    return per_row
 
 
 def _stack(rules: list[str]):
@@ -68,24 +68,21 @@ def _stack(rules: list[str]):
 
 def duplicate_ids(events: DataFrame) -> DataFrame:
     """Event ids on two or more rows, with the number of rows and of distinct versions."""
-    versions = _versions(events, "event_id", EVENT_COLUMNS)
-    return (
-        versions.groupBy("event_id")
-        .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
-        .filter(F.col("n_rows") >= 2)
-    )
+    versions = _with_repeated_id(events).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return versions.groupBy("event_id").agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
 
 
 def deduplicate(events: DataFrame) -> DataFrame:
     """One row per event id: the version with the latest end time, unchanged."""
     latest = F.max_by(F.struct(*EVENT_COLUMNS), F.col("end_time"))
-    return events.groupBy("event_id").agg(latest.alias("_row")).select("_row.*")
+    repeated = _with_repeated_id(events).groupBy("event_id").agg(latest.alias("_row")).select("_row.*")
+    return _with_repeated_id(events, "left_anti").select(*EVENT_COLUMNS).unionByName(repeated)
 
 
 def document_duplicates(docs: DataFrame) -> DataFrame:
     """Events stored as two or more documents, and whether those documents agree."""
     content = [c for c in docs.columns if c != "doc_id"]
-    per_doc = docs.repartition("event_id").groupBy(*content).agg(
+    per_doc = _with_repeated_id(docs).groupBy(*content).agg(
         F.count(F.lit(1)).alias("_docs"),
         F.min("doc_id").alias("_first"),
         F.max("doc_id").alias("_last"),
@@ -98,7 +95,6 @@ def document_duplicates(docs: DataFrame) -> DataFrame:
             F.max("_last").alias("last_doc_id"),
             (F.count(F.lit(1)) == 1).alias("same_content"),
         )
-        .filter(F.col("n_docs") >= 2)
     )
 
 

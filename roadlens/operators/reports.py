@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.codes import severity_code, traffic_label, weather_type_code
-from roadlens.functions.delay import delay_minutes
+from roadlens.functions.delay import MARKER, delay_minutes, number_value
 from roadlens.operators.filters import by_source, in_period, matching, period_condition
 
 # Default report period, and the calendar year used by the type-frequency report.
@@ -21,6 +21,9 @@ REPORT_HI = "2020-01-01 00:00:00"
 YEAR_LO = "2017-01-01 00:00:00"
 YEAR_HI = "2018-01-01 00:00:00"
 
+# Everything up to the last word that introduces a delay.
+WORDING_START = r"(?s)^.*(?: of | to |\. )"
+
 
 def with_delay(events: DataFrame, compound: bool = False, out: str = "delay_min") -> DataFrame:
     """Add the delay in minutes read from ``description``."""
@@ -42,8 +45,7 @@ def frequent_types(
     )
 
 
-def _distance_aggs() -> list[Column]:
-    d = F.col("distance_mi")
+def _distance_aggs(d: Column) -> list[Column]:
     return [
         F.min(d).alias("min_mi"),
         F.max(d).alias("max_mi"),
@@ -55,7 +57,7 @@ def _distance_aggs() -> list[Column]:
 def distance_stats(events: DataFrame, city: str, lo=REPORT_LO, hi=REPORT_HI) -> DataFrame:
     """Min, max, mean and sample standard deviation of road length per traffic type."""
     rows = in_period(matching(by_source(events, "T"), city=city), lo, hi, "both")
-    return rows.groupBy("type").agg(*_distance_aggs())
+    return rows.groupBy("type").agg(*_distance_aggs(F.col("distance_mi")))
 
 
 def city_counts(events: DataFrame, lo=REPORT_LO, hi=REPORT_HI, type: str = "Accident") -> DataFrame:
@@ -91,8 +93,8 @@ def average_delay(
 
 def report_suite(
     events: DataFrame,
-    city_a: str,
-    city_b: str,
+    city_a: str | None = None,
+    city_b: str | None = None,
     more_than: int = 500,
     year_lo=YEAR_LO,
     year_hi=YEAR_HI,
@@ -101,65 +103,50 @@ def report_suite(
 ) -> DataFrame:
     """The four traffic reports from one scan and one aggregation, stacked in long form.
 
-    Each traffic row is tagged with the reports it belongs to; a single
-    ``groupBy(report, city, type)`` computes every statistic, and the four
-    reports are read off that one (small) aggregate.
-    Columns: ``report, city, type, metric, value``.
+    One ``groupBy(city, type)`` computes every statistic. The reports are read
+    off that small aggregate, and so is the busiest city, which stands in for
+    a city that is not given. Columns: ``report, city, type, metric, value``.
     """
-    t = by_source(events, "T")
     city, typ = F.col("city"), F.col("type")
-    def tag(report: str, when: Column, c: Column, ty: Column) -> Column:
-        return F.when(when, F.struct(F.lit(report).alias("report"), c.alias("city"), ty.alias("type")))
-
-    tags = F.array(
-        tag("frequent_types", (city == F.lit(city_a)) & period_condition(year_lo, year_hi, "left"), city, typ),
-        tag("distance_stats", (city == F.lit(city_b)) & period_condition(lo, hi, "both"), city, typ),
-        tag("extreme_cities", (typ == F.lit("Accident")) & period_condition(lo, hi, "both"), city, typ),
-        tag("average_delay", (typ == F.lit("Congestion")) & period_condition(lo, hi, "both"), city, typ),
-    )
-    tagged = (
-        t.select(
-            F.explode(F.filter(tags, lambda x: x.isNotNull())).alias("tag"),
-            "distance_mi",
-            "description",
-        )
-        .select("tag.*", "distance_mi", "description")
-    )
-    agg = tagged.groupBy("report", "city", "type").agg(
+    in_report = period_condition(lo, hi, "both")
+    delay = F.when(in_report & (typ == "Congestion"), delay_minutes("description"))
+    groups = by_source(events, "T").groupBy("city", "type").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        *_distance_aggs(),
-        F.avg(F.when(F.col("report") == "average_delay", delay_minutes("description"))).alias("avg_delay_min"),
-    )
-    # Extreme cities: ranked over the (small) aggregated rows of that report,
-    # so the whole suite stays one scan, one aggregation and one pipeline.
-    n, r = F.col("n_rows"), F.col("report")
-    named = F.when(city.isNotNull(), city)
-    per_report = Window.partitionBy("report")
-    ranked = agg.withColumns({
-        "_most": F.min_by(named, F.when(city.isNotNull(), F.struct(-n, city))).over(per_report),
-        "_fewest": F.min_by(named, F.when(city.isNotNull(), F.struct(n, city))).over(per_report),
+        F.count_if(period_condition(year_lo, year_hi, "left")).alias("n_year"),
+        F.count_if(in_report).alias("n_report"),
+        *_distance_aggs(F.when(in_report, F.col("distance_mi"))),
+        F.avg(delay).alias("avg_delay_min"),
+    ).withColumn("_in_city", F.sum("n_rows").over(Window.partitionBy("city")))
+
+    # Ranks over all groups: one row per city and type, however many events there are.
+    n = F.col("n_report")
+    counted = city.isNotNull() & (typ == "Accident") & (n > 0)
+    overall = Window.partitionBy()
+    ranked = groups.withColumns({
+        "_busiest": F.min_by(city, F.when(city.isNotNull(), F.struct(-F.col("_in_city"), city))).over(overall),
+        "_most": F.min_by(city, F.when(counted, F.struct(-n, city))).over(overall),
+        "_fewest": F.min_by(city, F.when(counted, F.struct(n, city))).over(overall),
     })
 
-    def metric(when: Column, name: str, value: Column, type_: Column = typ) -> Column:
+    def metric(report: str, when: Column, name: str, value: Column) -> Column:
         return F.when(when, F.struct(
-            type_.alias("type"), F.lit(name).alias("metric"), value.cast("double").alias("value")
+            F.lit(report).alias("report"), F.lit(name).alias("metric"), value.cast("double").alias("value")
         ))
 
-    is_dist = r == "distance_stats"
-    is_ext = r == "extreme_cities"
+    def is_city(name: str | None) -> Column:
+        return city == (F.col("_busiest") if name is None else F.lit(name))
+
     metrics = F.array(
-        metric((r == "frequent_types") & (n > F.lit(more_than)), "n_events", n),
-        metric(is_dist, "min_mi", F.col("min_mi")),
-        metric(is_dist, "max_mi", F.col("max_mi")),
-        metric(is_dist, "avg_mi", F.col("avg_mi")),
-        metric(is_dist, "stddev_mi", F.col("stddev_mi")),
-        metric(is_ext & (city == F.col("_most")), "most_events", n, F.lit("Accident")),
-        metric(is_ext & (city == F.col("_fewest")), "fewest_events", n, F.lit("Accident")),
-        metric(r == "average_delay", "avg_delay_min", F.col("avg_delay_min"), F.lit("Congestion")),
+        metric("frequent_types", is_city(city_a) & (F.col("n_year") > F.lit(more_than)), "n_events", F.col("n_year")),
+        *[metric("distance_stats", is_city(city_b) & (n > 0), name, F.col(name))
+          for name in ("min_mi", "max_mi", "avg_mi", "stddev_mi")],
+        metric("extreme_cities", counted & (city == F.col("_most")), "most_events", n),
+        metric("extreme_cities", counted & (city == F.col("_fewest")), "fewest_events", n),
+        metric("average_delay", (typ == "Congestion") & (n > 0), "avg_delay_min", F.col("avg_delay_min")),
     )
     return (
-        ranked.select("report", "city", F.explode(F.filter(metrics, lambda m: m.isNotNull())).alias("m"))
-        .select("report", "city", "m.type", "m.metric", "m.value")
+        ranked.select("city", "type", F.explode(F.array_compact(metrics)).alias("m"))
+        .select("m.report", "city", "type", "m.metric", "m.value")
     )
 
 
@@ -293,7 +280,7 @@ def length_by_city_type(events: DataFrame, lo=REPORT_LO, hi=REPORT_HI) -> DataFr
     return rows.groupBy("city", "type").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count("distance_mi").alias("n_measured"),
-        *_distance_aggs(),
+        *_distance_aggs(F.col("distance_mi")),
     )
 
 
@@ -404,3 +391,42 @@ def delay_against_interval(events: DataFrame) -> DataFrame:
         F.avg(F.abs(F.col("d") - F.col("dur"))).alias("avg_abs_gap_min"),
         (F.count_if(F.col("d") > F.col("dur")) / n).alias("share_delay_longer"),
     )
+
+
+def street_hotspots(events: DataFrame, share: int = 100) -> DataFrame:
+    """Per city, the first 1 in ``share`` streets (rounded up) by congestion events per active day.
+
+    An event counts once per street however often it was repeated or
+    re-issued, with the largest delay stated for it.
+    """
+    rows = with_delay(congestion_rows(events).filter("city IS NOT NULL AND street IS NOT NULL"))
+    street = ["city", "street"]
+    days = rows.select(*street, F.to_date("start_time").alias("day")).distinct()
+    days = days.groupBy(*street).agg(F.count(F.lit(1)).alias("active_days"))
+    per_event = rows.groupBy(*street, "event_id").agg(F.max("delay_min").alias("delay_min"))
+    streets = per_event.groupBy(*street).agg(
+        F.count("event_id").alias("n_events"), F.median("delay_min").alias("median_delay_min")
+    ).join(days, street).withColumn("events_per_day", F.col("n_events") / F.col("active_days"))
+    order = Window.partitionBy("city").orderBy(F.desc("events_per_day"), F.desc("n_events"), "street")
+    ranked = streets.withColumns({
+        "street_rank": F.row_number().over(order),
+        "_streets": F.count(F.lit(1)).over(Window.partitionBy("city")),
+    })
+    return ranked.filter((F.col("street_rank") - 1) * share < F.col("_streets")).select(
+        "city", "street_rank", "street", "n_events", "active_days", "events_per_day", "median_delay_min"
+    )
+
+
+def delay_wordings(events: DataFrame) -> DataFrame:
+    """Every wording of a delay, with the value of the whole wording and the value the reports read.
+
+    The wording is what stands between the last ``" of "``, ``" to "`` or
+    ``". "`` and the first ``" minute"``.
+    """
+    told = by_source(events, "T").filter(F.contains("description", F.lit(MARKER)))
+    before = F.substring_index("description", MARKER, 1)
+    wording = F.ltrim(F.regexp_replace(before, WORDING_START, ""))
+    return told.groupBy(wording.alias("wording")).agg(F.count(F.lit(1)).alias("n_events")).select(
+        "wording", "n_events", number_value("wording").alias("whole_value"),
+        delay_minutes(F.concat("wording", F.lit(MARKER))).alias("report_value"),
+    )

@@ -38,6 +38,11 @@ def _case(expr: str, mapping: dict, default) -> str:
     return f"(CASE {whens} ELSE {default} END)"
 
 
+def sql_number_word(expr: str) -> str:
+    """DuckDB: value of an exact number word, else 0."""
+    return _case(expr, NUMBER_WORDS, 0)
+
+
 def sql_number(expr: str) -> str:
     """DuckDB: value of an all-digit token below 2^31 or of a number word, else 0."""
     word = _case(expr, NUMBER_WORDS, 0)

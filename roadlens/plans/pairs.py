@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import pair_reports as PR
 from roadlens.operators import pairs as P
+from roadlens.operators import aftermath
 from roadlens.operators.episodes import weather_episodes as episodes
 from roadlens.plans.common import SQL_DELAY, events, sql_severity_code, sql_traffic_label, sql_weather_code
 
@@ -171,3 +172,50 @@ SELECT city, count(*) FILTER (WHERE distance_m <= 1000) AS n_within_1000m,
        count(*) FILTER (WHERE distance_m <= 10000) AS n_within_10000m
 FROM pairs GROUP BY city
 """
+
+
+def incident_congestion_aftermath(spark: SparkSession, base: str) -> DataFrame:
+    """Which incidents bring congestion: how often it starts nearby during them and just before."""
+    return aftermath.incident_aftermath(events(spark, base))
+
+
+INCIDENT_CONGESTION_AFTERMATH_SQL = f"""
+WITH i AS (SELECT row_number() OVER () AS i_id, type, city, lat, lng, start_time AS s, end_time AS e,
+                  start_time - (end_time - start_time) AS b FROM road_events
+           WHERE source = 'T' AND type IN ('Accident', 'Broken-Vehicle', 'Construction', 'Event', 'Lane-Blocked', 'Flow-Incident')
+             AND end_time >= start_time AND city IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL),
+c AS (SELECT row_number() OVER () AS c_id, city, lat, lng, start_time AS began, {SQL_DELAY} AS delay
+      FROM road_events WHERE source = 'T' AND type = 'Congestion'),
+n AS (SELECT i_id, i.type, c_id, delay, began >= s AS follows,
+             pow(sin((radians(i.lat) - radians(c.lat)) / 2), 2)
+               + cos(radians(c.lat)) * cos(radians(i.lat)) * pow(sin((radians(i.lng) - radians(c.lng)) / 2), 2) AS a
+      FROM i JOIN c ON i.city = c.city AND began >= b AND began < e),
+m AS (SELECT * FROM n WHERE 6371000 * 2 * atan2(sqrt(a), sqrt(1 - a)) <= 5000),
+f AS (SELECT DISTINCT type, c_id, delay FROM m WHERE follows)
+SELECT type, count(*) AS n_incidents,
+       (SELECT count(DISTINCT i_id) FROM m WHERE m.type = i.type AND follows) AS n_followed,
+       (SELECT count(DISTINCT i_id) FROM m WHERE m.type = i.type AND NOT follows) AS n_preceded,
+       (SELECT count(*) FROM f WHERE f.type = i.type) AS n_congestion,
+       (SELECT avg(delay) FROM f WHERE f.type = i.type) AS avg_delay_min
+FROM i GROUP BY type
+"""
+
+
+def weather_lag_response(spark: SparkSession, base: str) -> DataFrame:
+    """Does traffic trouble follow the weather: congestion after an episode begins, against before."""
+    return aftermath.weather_lag_response(events(spark, base))
+
+
+WEATHER_LAG_RESPONSE_SQL = f"""
+WITH e AS ({WEATHER_EPISODES_SQL}),
+c AS (SELECT row_number() OVER () AS id, city, start_time AT TIME ZONE 'UTC' AS began
+      FROM road_events WHERE source = 'T' AND type = 'Congestion'),
+g AS (SELECT e.type, id, lag_hours, bool_or(began >= episode_start) AS is_after, bool_or(began < episode_start) AS is_before
+      FROM e JOIN c ON e.city = c.city CROSS JOIN (VALUES (1), (3), (6)) AS l(lag_hours)
+      WHERE began >= episode_start - to_hours(lag_hours) AND began < episode_start + to_hours(lag_hours)
+      GROUP BY ALL)
+SELECT t.type, t.lag_hours, n_episodes, count(id) FILTER (WHERE is_after) AS n_after,
+       count(id) FILTER (WHERE is_before) AS n_before
+FROM (SELECT type, count(*) AS n_episodes, unnest([1, 3, 6]) AS lag_hours FROM e GROUP BY type) t
+LEFT JOIN g ON g.type = t.type AND g.lag_hours = t.lag_hours GROUP BY t.type, t.lag_hours, n_episodes
+"""

@@ -19,12 +19,14 @@ from roadlens.plans.common import (
     default_city,
     events,
     sql_delay_compound,
+    sql_number_word,
     sql_severity_code,
     sql_traffic_label,
     sql_ts,
     sql_weather_code,
 )
 from roadlens.schema import EVENT_COLUMNS
+from roadlens.session import run_folder
 
 LO, HI = R.REPORT_LO, R.REPORT_HI
 Y_LO, Y_HI = R.YEAR_LO, R.YEAR_HI
@@ -114,18 +116,24 @@ def traffic_report_suite(spark: SparkSession, base: str, city_a: str | None = No
 
     ``city_a`` (type frequency, period ``[year_lo, year_hi)``) and ``city_b``
     (road length) default to the busiest city; road length, accidents and
-    delay use ``[lo, hi]``. With ``show`` the first 20 rows of each report are printed;
-    the (small) stacked result is then cached so the four previews and the
-    caller share one computation.
+    delay use ``[lo, hi]``. With ``show`` the first 20 rows of each report are
+    printed.
     """
-    ev = events(spark, base)
-    city_a = default_city(spark, base, city_a)
-    city_b = default_city(spark, base, city_b) if city_b is None else city_b
-    suite = R.report_suite(ev, city_a, city_b, more_than, year_lo, year_hi, lo, hi)
-    if show:
-        suite = suite.cache()
-        for report in ("frequent_types", "distance_stats", "extreme_cities", "average_delay"):
-            suite.filter(F.col("report") == report).show(20, truncate=False)
+    suite = R.report_suite(events(spark, base), city_a, city_b, more_than, year_lo, year_hi, lo, hi)
+    return shown(suite) if show else suite
+
+
+def shown(suite: DataFrame) -> DataFrame:
+    """Print the first 20 rows of each report.
+
+    The few rows of the suite are written once, so that the previews and the
+    caller don't compute it again.
+    """
+    path = run_folder(suite.sparkSession, "report-suite")
+    suite.write.parquet(path)
+    suite = suite.sparkSession.read.schema(suite.schema).parquet(path)
+    for report in ("frequent_types", "distance_stats", "extreme_cities", "average_delay"):
+        suite.filter(F.col("report") == report).show(20, truncate=False)
     return suite
 
 
@@ -371,3 +379,42 @@ SELECT city, count(*) AS n_events, avg(d) AS avg_delay_min, avg(dur) AS avg_inte
        avg(abs(d - dur)) AS avg_abs_gap_min, count(*) FILTER (WHERE d > dur) / count(*) AS share_delay_longer
 FROM r WHERE d > 0 GROUP BY city
 """
+
+
+def street_congestion_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    """The 1% of each city's streets with the most congestion events per active day."""
+    return R.street_hotspots(events(spark, base))
+
+
+STREET_CONGESTION_HOTSPOTS_SQL = f"""
+WITH r AS (SELECT city, street, event_id, CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS day, {SQL_DELAY} AS delay
+           FROM road_events WHERE source = 'T' AND type = 'Congestion' AND city IS NOT NULL AND street IS NOT NULL),
+d AS (SELECT city, street, count(DISTINCT day) AS active_days FROM r GROUP BY city, street),
+e AS (SELECT city, street, event_id, max(delay) AS delay FROM r GROUP BY city, street, event_id),
+s AS (SELECT city, street, count(event_id) AS n_events, median(delay) AS median_delay_min FROM e GROUP BY city, street),
+k AS (SELECT *, n_events / active_days AS events_per_day FROM s JOIN d USING (city, street)),
+o AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY events_per_day DESC, n_events DESC, street) AS street_rank,
+             count(*) OVER (PARTITION BY city) AS n FROM k)
+SELECT city, CAST(street_rank AS INTEGER) AS street_rank, street, n_events, active_days, events_per_day, median_delay_min
+FROM o WHERE street_rank <= ceil(n / 100)
+"""
+
+
+def delay_wording_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Every wording of a delay, read as a whole and as the reports read it."""
+    return R.delay_wordings(events(spark, base))
+
+
+DELAY_WORDING_AUDIT_SQL = f"""
+WITH b AS (SELECT ltrim(regexp_replace(split_part(description, ' minute', 1), '(?s)^.*(?: of | to |\\. )', ''), ' ') AS wording
+           FROM road_events WHERE source = 'T' AND contains(description, ' minute')),
+w AS (SELECT wording, count(*) AS n_events, wording || ' minute' AS description,
+             string_split(replace(wording, '-', ' '), ' ') AS parts FROM b GROUP BY wording)
+SELECT wording, n_events,
+       CASE WHEN regexp_full_match(wording, '[+-]?[0-9]+') AND TRY_CAST(wording AS INTEGER) IS NOT NULL
+              THEN CAST(wording AS INTEGER)
+            WHEN len(parts) <= 2 THEN {sql_number_word("parts[1]")} + {sql_number_word("parts[2]")}
+            ELSE 0 END AS whole_value,
+       {SQL_DELAY} AS report_value
+FROM w
+"""

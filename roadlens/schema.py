@@ -50,7 +50,6 @@ EVENT_SCHEMA = StructType(
 )
 
 # All 20 fields as text: the schema of the raw CSV before typing.
-RAW_EVENT_SCHEMA = StructType([StructField(n, StringType(), True) for n in CSV_HEADER])
 
 LINE_SCHEMA = StructType(
     [StructField("line_no", LongType(), True), StructField("line", StringType(), True)]
@@ -114,6 +113,6 @@ WEATHER_TYPES = [
 __all__ = [
     "CSV_HEADER", "DELAY_STATE_SCHEMA", "DOCUMENT_COLUMNS",
     "DOCUMENT_SCHEMA", "EVENT_COLUMNS", "EVENT_SCHEMA", "FEED_SCHEMA",
-    "LINE_SCHEMA", "NUMBER_COLUMNS", "RAW_EVENT_SCHEMA", "TIME_COLUMNS",
+    "LINE_SCHEMA", "NUMBER_COLUMNS", "TIME_COLUMNS",
     "TOPIC_TRAFFIC", "TOPIC_WEATHER", "TRAFFIC_TYPES", "WEATHER_TYPES",
 ]

@@ -7,19 +7,16 @@ the same columns as a batch read.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.operators.lines import split_lines
 from roadlens.schema import (
     DELAY_STATE_SCHEMA,
     DOCUMENT_SCHEMA,
     EVENT_SCHEMA,
     FEED_SCHEMA,
     LINE_SCHEMA,
-    RAW_EVENT_SCHEMA,
-    EVENT_COLUMNS,
 )
 from roadlens.session import ensure_utc
 
@@ -69,35 +66,18 @@ def read_table_stream(
 def read_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The typed event table.
 
-    ``fmt="parquet"`` reads a typed table. ``fmt="csv"`` reads the headed
-    20-column event file with every field as text, then types it: times as
-    ``yyyy-MM-dd HH:mm:ss`` UTC and the numeric fields as doubles, NULL
-    where a value does not parse.
+    ``fmt="parquet"`` reads a typed table. ``fmt="csv"`` reads the raw event
+    file by the grammar of the topic decoders: lines that are no event
+    (headers, blank, short and long lines, unknown sources) are left out, and
+    fields that do not parse are NULL.
     """
     ensure_utc(spark)
     if fmt == "parquet":
         return spark.read.schema(EVENT_SCHEMA).parquet(path)
     if fmt != "csv":
         raise ValueError(f"unknown event format {fmt!r}")
-    from roadlens.functions.csvline import parse_decimal, parse_time
-
-    raw = (
-        spark.read.schema(RAW_EVENT_SCHEMA)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    cols = []
-    for raw_name, name in zip(RAW_EVENT_SCHEMA.fieldNames(), EVENT_COLUMNS):
-        c = F.col(f"`{raw_name}`")
-        if name in ("start_time", "end_time"):
-            c = parse_time(c)
-        elif name in ("lat", "lng", "distance_mi"):
-            c = parse_decimal(c)
-        cols.append(c.alias(name))
-    return raw.select(*cols)
+    found, _ = split_lines(spark.read.text(path), "value")
+    return found
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -119,7 +99,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     bits and the row's position inside the partition in the lower 33 bits.
     Line numbers are that position plus the number of lines in all earlier
     partitions; the per-partition counts are one row per input partition, a
-    table bounded by the partition count that is broadcast to the scan.
+    table bounded by the partition count.
     """
     ids = text.select(
         F.col("value").alias("line"), F.monotonically_increasing_id().alias("_mid")
@@ -135,7 +115,7 @@ def number_lines(text: DataFrame) -> DataFrame:
         "_part",
         (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_start"),
     )
-    return ids.join(F.broadcast(starts), "_part").select(
+    return ids.join(starts, "_part").select(
         (F.col("_start") + F.col("_pos")).cast("long").alias("line_no"), "line"
     )
 

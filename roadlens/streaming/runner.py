@@ -90,7 +90,9 @@ def start_update_log(
     def write_and_show(batch: DataFrame, batch_id: int) -> None:
         write(batch, batch_id)
         if preview:
-            batch.show(preview, truncate=False)
+            # Read back what was written; showing the batch would compute it again.
+            changed = batch.sparkSession.read.schema(batch.schema).parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+            changed.show(preview, truncate=False)
 
     return start(
         agg_stream, checkpoint, output_mode="update", foreach_batch=write_and_show,

@@ -30,3 +30,27 @@ def test_replay_command(spark, tmp_path):
     out = str(tmp_path / "topics")
     routed = main(["replay", "--tables", folder("sf0.01"), "--mode", "A", "--out", out], spark=spark)
     assert {r["topic"] for r in routed.select("topic").distinct().collect()} == {"traffic-data", "weather-data"}
+
+
+def test_raw_file_commands(spark, tmp_path):
+    """Lines of the event file, among them made-up broken ones, go through ingest, reports and training."""
+    csv, rejected = str(tmp_path / "events.csv"), str(tmp_path / "rejected")
+    lines = spark.read.parquet(f"{folder('sf0.01')}/event_lines.parquet").orderBy("line_no").select("line")
+    with open(csv, "w", encoding="utf-8", newline="") as out:
+        out.writelines(r["line"] + "\n" for r in lines.toLocalIterator())
+        out.write("EventId,Source\n\nT-1,T,short\n")
+    events = main(["ingest", "--csv", csv, "--out", str(tmp_path / "road_events.parquet"), "--rejected", rejected],
+                  spark=spark)
+    bad = spark.read.parquet(rejected)
+    assert events.count() + bad.count() == lines.count() + 3
+    assert bad.filter("line = 'T-1,T,short' AND reason = 'short'").count() == 1
+
+    suite = main(["reports", "--csv", csv, "--more-than", "10"], spark=spark)
+    from_table = main(["reports", "--tables", str(tmp_path), "--more-than", "10"], spark=spark)
+    assert suite.count() > 0
+    key = ["report", "city", "type", "metric"]
+    rounded = [*key, F.round("value", 6).alias("value")]
+    assert suite.select(*rounded).exceptAll(from_table.select(*rounded)).count() == 0
+
+    metrics = main(["train", "--csv", csv, "--model", str(tmp_path / "model")], spark=spark).first()
+    assert metrics["n_pairs"] == metrics["n_train"] + metrics["n_test"]

@@ -54,7 +54,7 @@ def test_number_words(spark):
     df = spark.createDataFrame([(w,) for w in words], "w string")
     got = {r["w"]: r["v"] for r in df.select("w", delay.number_value("w").alias("v")).collect()}
     assert got == {
-        "forty": 40, "forty-two": 42, "twenty five": 25, "one-two-three": 0, "nineteen": 19, "Twenty": 0, "0": 0, "-7": 0, "": 0,
+        "forty": 40, "forty-two": 42, "twenty five": 25, "one-two-three": 0, "nineteen": 19, "Twenty": 0, "0": 0, "-7": -7, "": 0,
     }
 
 
