@@ -33,7 +33,9 @@ condition is turned into extra equi-join keys instead:
 
 Each row is expanded into a handful of rows at most, however long its
 interval, and every bucket is a separate join key, so the busiest city is
-spread over many tasks (adaptive execution splits any bucket still skewed).
+spread over many tasks. A single long interval draws all rows of its city into
+one wide bucket as visitors. So wide buckets are cut into parts: visitors are
+dealt over the parts by a hash, and the few long rows are copied to each.
 """
 
 from __future__ import annotations
@@ -48,6 +50,8 @@ DEFAULT_RADIUS_M = 5000.0
 BASE_SECONDS = 2 * 3600
 FACTOR = 16
 LEVELS = 6  # 2 h, 32 h, 21 d, 341 d, 15 y, 243 y
+# Parts of a bucket on each level (the last value serves all further ones): wide buckets hold many visitors.
+PARTS = (1, 1, 8, 64)
 
 
 def level_widths(base_seconds: int = BASE_SECONDS, factor: int = FACTOR, levels: int = LEVELS) -> list[int]:
@@ -151,7 +155,12 @@ def _emit(df: DataFrame, prefix: str, widths: list[int], top_level: Column, nati
     all_keys = F.when(long_keys.isNull(), keys).otherwise(F.concat(keys, long_keys))
     keyed = df.withColumn("_lb", F.explode(all_keys))
     scratch = [f"_b{k}{end}" for k in range(len(widths)) for end in ("lo", "hi")]
-    return keyed.select("*", "_lb._level", "_lb._bucket", "_lb._role").drop("_lb", *scratch)
+    keyed = keyed.select("*", "_lb._level", "_lb._bucket", "_lb._role").drop("_lb", *scratch)
+    # Each role has one side copied to all parts and the other dealt over them, so pairs meet once.
+    parts = F.element_at(F.array(*[F.lit(PARTS[min(k, len(PARTS) - 1)]) for k in range(len(widths))]), F.col("_level") + 1)
+    own = F.pmod(F.hash(lo, hi, f"{prefix}lat", f"{prefix}lng"), parts)
+    copied = F.col("_role") == F.lit(1 if natives_twice else 0)
+    return keyed.withColumn("_part", F.explode(F.when(copied, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))))
 
 
 def _max_native(df: DataFrame, prefix: str) -> int:
@@ -174,7 +183,7 @@ def space_time_join(
 
     The output has every traffic column prefixed ``t_``, every weather column
     prefixed ``w_`` and ``distance_m``. One shuffle per side and one
-    equi-join on ``(keys, level, bucket, role)``: role 0 joins traffic natives
+    equi-join on ``(keys, level, bucket, role, part)``: role 0 joins traffic natives
     with weather natives and visitors, role 1 traffic visitors with weather
     natives. ``top_levels`` (highest native level of the traffic and the
     weather side) saves the two small aggregations that find them.
@@ -191,7 +200,7 @@ def space_time_join(
         t_top, w_top = _max_native(t, "t_"), _max_native(w, "w_")
     else:
         t_top, w_top = top_levels
-    join_cols = [f"_k{i}" for i in range(len(keys))] + ["_level", "_bucket", "_role"]
+    join_cols = [f"_k{i}" for i in range(len(keys))] + ["_level", "_bucket", "_role", "_part"]
 
     t_keyed = _emit(t, "t_", widths, F.lit(w_top), natives_twice=False)
     w_keyed = _emit(w, "w_", widths, F.lit(t_top), natives_twice=True)
@@ -211,30 +220,6 @@ def space_time_join(
     return pairs.select(*out_cols, dist)
 
 
-def plain_join(
-    traffic: DataFrame,
-    weather: DataFrame,
-    keys: tuple[str, ...] | list[str] = ("city",),
-    radius_m: float = DEFAULT_RADIUS_M,
-) -> DataFrame:
-    """The same pairs from a key-only equi-join with the full residual condition.
-
-    Quadratic within a key; kept as the straightforward statement of the
-    semantics for small inputs and tests.
-    """
-    t = traffic.select(*[F.col(c).alias(f"t_{c}") for c in traffic.columns])
-    w = weather.select(*[F.col(c).alias(f"w_{c}") for c in weather.columns])
-    cond = None
-    for k in keys:
-        c = F.col(f"t_{k}") == F.col(f"w_{k}")
-        cond = c if cond is None else cond & c
-    cond = cond & either_contains(F.col("t_start_time"), F.col("t_end_time"),
-                                  F.col("w_start_time"), F.col("w_end_time"))
-    cond = cond & within_radius(F.col("t_lat"), F.col("t_lng"), F.col("w_lat"), F.col("w_lng"), radius_m)
-    dist = haversine_m(F.col("t_lat"), F.col("t_lng"), F.col("w_lat"), F.col("w_lng")).alias("distance_m")
-    return t.join(w, cond, "inner").select("*", dist)
-
-
 def event_pairs(
     events: DataFrame,
     keys: tuple[str, ...] | list[str] = ("city",),

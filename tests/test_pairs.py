@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from conftest import folder
+from plain_join import plain_join
 from pyspark.sql import functions as F
 
 from roadlens.operators import pairs as P
@@ -26,7 +27,7 @@ def _checksum(df):
 def test_bucketed_equals_plain(spark, tables):
     ev = read_table(spark, folder(tables), "road_events")
     bucketed = P.event_pairs(ev)
-    plain = P.plain_join(ev.filter("source = 'T'"), ev.filter("source = 'W'"))
+    plain = plain_join(ev.filter("source = 'T'"), ev.filter("source = 'W'"))
     assert _checksum(bucketed) == _checksum(plain)
 
 
@@ -87,7 +88,7 @@ def test_far_future_rows_pair_like_the_plain_join(spark):
     ]
     ev = spark.createDataFrame(rows, EVENT_SCHEMA)
     bucketed = sorted(r["weather_id"] for r in P.weather_traffic_pairs(ev).collect())
-    plain = sorted(r["w_event_id"] for r in P.plain_join(ev.filter("source='T'"), ev.filter("source='W'")).collect())
+    plain = sorted(r["w_event_id"] for r in plain_join(ev.filter("source='T'"), ev.filter("source='W'")).collect())
     assert bucketed == plain == ["W-far", "W-long", "W-near"]
 
 
@@ -100,7 +101,7 @@ def test_long_inverted_traffic_row(spark):
     ]
     ev = spark.createDataFrame(rows, EVENT_SCHEMA)
     bucketed = sorted(r["weather_id"] for r in P.weather_traffic_pairs(ev).collect())
-    plain = sorted(r["w_event_id"] for r in P.plain_join(ev.filter("source='T'"), ev.filter("source='W'")).collect())
+    plain = sorted(r["w_event_id"] for r in plain_join(ev.filter("source='T'"), ev.filter("source='W'")).collect())
     assert bucketed == plain == ["W-a", "W-b"]
 
 

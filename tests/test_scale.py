@@ -6,6 +6,7 @@ from minutes to decades, some are inverted and some share one start time.
 
 from __future__ import annotations
 
+from plain_join import plain_join
 from pyspark.sql import functions as F
 
 from roadlens.operators import pairs as P
@@ -48,7 +49,7 @@ def _hot_city(spark, n_traffic: int, n_weather: int):
 def test_hot_city_join_is_exact_and_spread(spark):
     events = _hot_city(spark, 4000, 800).cache()
     bucketed = P.event_pairs(events)
-    plain = P.plain_join(events.filter("source = 'T'"), events.filter("source = 'W'"))
+    plain = plain_join(events.filter("source = 'T'"), events.filter("source = 'W'"))
     key = F.pmod(F.xxhash64("t_event_id", "w_event_id"), F.lit(1_000_003))
     a = bucketed.agg(F.count(F.lit(1)), F.sum(key)).first()
     b = plain.agg(F.count(F.lit(1)), F.sum(key)).first()
@@ -58,12 +59,11 @@ def test_hot_city_join_is_exact_and_spread(spark):
     t = P._prepare(events.filter("source = 'T'"), "t_", ["city"], widths)
     keyed = P._emit(t, "t_", widths, F.lit(len(widths) - 1), natives_twice=False)
     n_rows, n_keyed = t.count(), keyed.count()
-    # Each row expands into at most two buckets per level, whatever its length.
+    # A row has at most two buckets per level; only rows with long intervals are copied to several parts.
     assert n_keyed <= 2 * len(widths) * n_rows
-    per_key = keyed.groupBy("_level", "_bucket").count()
-    stats = per_key.agg(F.count(F.lit(1)).alias("keys"), F.max("count").alias("largest")).first()
-    # The one city is spread over many join keys instead of one.
-    assert stats["keys"] > 100
+    largest = keyed.groupBy("_level", "_bucket", "_role", "_part").count().agg(F.max("count")).first()[0]
+    # Decades-long weather draws every row into one wide bucket; no part of it holds a tenth of the city.
+    assert largest < n_rows / 10
 
 
 def test_hot_city_trace_matches_single_scan(spark):
