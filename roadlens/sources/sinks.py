@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Options by which a document store connector replaces documents on the event id instead of adding them.
+UPSERT_OPTIONS = {"mongodb": {"operationType": "replace", "idFieldList": "event_id"}}
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists", fmt: str = "parquet") -> None:
@@ -38,11 +41,11 @@ def write_documents(docs: DataFrame, fmt: str = "parquet", path: str | None = No
                     options: dict | None = None, mode: str = "append") -> None:
     """Write congestion documents in bulk.
 
-    With a document-store connector (for example ``fmt="mongodb"``) pass its
-    upsert options, such as replacing on the ``event_id`` field, in
-    ``options``; with files, documents are appended under ``path``.
+    A document store replaces stored documents of the same event, by the
+    connector options in ``UPSERT_OPTIONS``; ``options`` come on top. With
+    files, documents are appended under ``path``.
     """
-    writer = docs.write.mode(mode).format(fmt).options(**(options or {}))
+    writer = docs.write.mode(mode).format(fmt).options(**(UPSERT_OPTIONS.get(fmt, {}) | (options or {})))
     if path is not None:
         writer = writer.option("path", path)
     writer.save()

@@ -13,6 +13,7 @@ subscription (``fmt="kafka"`` and ``options``).
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,21 @@ from roadlens.operators.filters import matching
 from roadlens.operators.reports import with_delay
 from roadlens.schema import TOPIC_TRAFFIC, TOPIC_WEATHER
 from roadlens.session import run_folder
+from roadlens.sources.sinks import write_documents
 from roadlens.sources.tables import read_table_stream, read_topic
 from roadlens.streaming import runner
 
 
+@contextmanager
+def kept(batch: DataFrame):
+    """Keep a micro-batch that is used several times, and release it even when a write fails."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 @dataclass
 class Folders:
     """Where one run of a stream job keeps its checkpoint and its output."""
@@ -104,15 +116,15 @@ def document_stream(spark: SparkSession, feed_path: str | None = None, city: str
                     checkpoint: str | None = None, out: str | None = None,
                     available_now: bool = True, fmt: str = "parquet", options: dict | None = None,
                     sink_format: str = "parquet", sink_options: dict | None = None,
-                    topic: str = TOPIC_TRAFFIC):
+                    topic: str = TOPIC_TRAFFIC, interval: str = runner.DEPLOYED_TRIGGER):
     """Congestion documents of the traffic topic, upserted on the event id.
 
     Every micro-batch keeps each event's newest delivery and writes it in
     bulk. With ``sink_format="parquet"`` a batch goes to its own batch folder
     under ``<out>/documents`` (a retried batch overwrites itself) and readers
     resolve the newest version per event; with a document store connector
-    (for example ``"mongodb"``) the batch is written with the connector's
-    replace-on-id options in ``sink_options``. Messages that do not decode
+    (for example ``"mongodb"``) the batch replaces stored documents of the same
+    event; ``sink_options`` adds to the connector's options. Messages that do not decode
     are set aside in ``<out>/quarantine``.
     """
     f = Folders.of(spark, "congestion_documents", checkpoint, out)
@@ -120,22 +132,19 @@ def document_stream(spark: SparkSession, feed_path: str | None = None, city: str
     doc_schema = docs_ops.document_rows(feed, city, topic=topic).schema
 
     def upsert(raw: DataFrame, batch_id: int) -> None:
-        raw.persist()
-        runner.batch_writer(f"{f.out}/quarantine")(feed_ops.undecodable(raw), batch_id)
-        batch = docs_ops.document_rows(raw, city, topic=topic)
-        newest = batch.groupBy("event_id").agg(
-            F.max_by(F.struct(*docs_ops.DOC_FIELDS, *docs_ops.DELIVERY_ORDER),
-                     F.struct(*[F.col(c) for c in docs_ops.DELIVERY_ORDER])).alias("_d")
-        ).select("_d.*")
-        if sink_format == "parquet":
-            runner.batch_writer(f"{f.out}/documents")(newest, batch_id)
-        else:
-            newest.drop(*docs_ops.DELIVERY_ORDER).write.format(sink_format).options(
-                **(sink_options or {})
-            ).mode("append").save()
-        raw.unpersist()
-
-    q = runner.start(feed, f.checkpoint, foreach_batch=upsert, available_now=available_now)
+        with kept(raw):
+            runner.batch_writer(f"{f.out}/quarantine")(feed_ops.undecodable(raw), batch_id)
+            batch = docs_ops.document_rows(raw, city, topic=topic)
+            newest = batch.groupBy("event_id").agg(
+                F.max_by(F.struct(*docs_ops.DOC_FIELDS, *docs_ops.DELIVERY_ORDER),
+                         F.struct(*[F.col(c) for c in docs_ops.DELIVERY_ORDER])).alias("_d")
+            ).select("_d.*")
+            if sink_format == "parquet":
+                runner.batch_writer(f"{f.out}/documents")(newest, batch_id)
+            else:
+                write_documents(newest.drop(*docs_ops.DELIVERY_ORDER), sink_format, options=sink_options)
+
+    q = runner.start(feed, f.checkpoint, foreach_batch=upsert, available_now=available_now, interval=interval)
     if not available_now:
         return q
     return read_documents(spark, f"{f.out}/documents", doc_schema)
@@ -160,7 +169,7 @@ def congestion_monitor(spark: SparkSession, feed_path: str | None = None, city:
     """
     f = Folders.of(spark, "congestion_monitor", checkpoint, out)
     documents = document_stream(spark, feed_path, city, f"{f.checkpoint}/documents", f"{f.out}/documents",
-                                available_now, fmt, options, topic=topic)
+                                available_now, fmt, options, topic=topic, interval=interval)
     stats = delay_state_stream(spark, feed_path, city, f"{f.checkpoint}/state", f"{f.out}/state",
                                available_now, fmt, options, interval=interval, topic=topic, preview=preview)
     return stats, documents
@@ -211,10 +220,9 @@ def decode_stream(spark: SparkSession, feed_path: str | None = None, checkpoint:
     bad_schema = feed_ops.undecodable(feed).schema
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        runner.batch_writer(f"{f.out}/decoded")(feed_ops.decode_feed(batch, names), batch_id)
-        runner.batch_writer(f"{f.out}/quarantine")(feed_ops.undecodable(batch), batch_id)
-        batch.unpersist()
+        with kept(batch):
+            runner.batch_writer(f"{f.out}/decoded")(feed_ops.decode_feed(batch, names), batch_id)
+            runner.batch_writer(f"{f.out}/quarantine")(feed_ops.undecodable(batch), batch_id)
 
     q = runner.start(feed, f.checkpoint, foreach_batch=split, available_now=available_now)
     if not available_now:
@@ -333,15 +341,14 @@ def scoring_stream(spark: SparkSession, model_path: str, feed_path: str | None =
     names = ["event_id", "type", "severity", "lat", "lng", "city"]
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        events = feed_ops.decode_feed(batch, names)
-        scored = predict(model, weather_features(events, ["event_id", "city"]))
-        runner.batch_writer(f"{f.out}/scored")(scored, batch_id)
-        located = F.col("lat").isNotNull() & F.col("lng").isNotNull()
-        unlocated = events.filter(~located).select(*feed_ops.FEED_COLUMNS, F.lit("coordinates").alias("reason"))
-        bad = feed_ops.undecodable(batch).select(*feed_ops.FEED_COLUMNS, F.lit("decode").alias("reason"))
-        runner.batch_writer(f"{f.out}/quarantine")(bad.unionByName(unlocated), batch_id)
-        batch.unpersist()
+        with kept(batch):
+            events = feed_ops.decode_feed(batch, names)
+            scored = predict(model, weather_features(events, ["event_id", "city"]))
+            runner.batch_writer(f"{f.out}/scored")(scored, batch_id)
+            located = F.col("lat").isNotNull() & F.col("lng").isNotNull()
+            unlocated = events.filter(~located).select(*feed_ops.FEED_COLUMNS, F.lit("coordinates").alias("reason"))
+            bad = feed_ops.undecodable(batch).select(*feed_ops.FEED_COLUMNS, F.lit("decode").alias("reason"))
+            runner.batch_writer(f"{f.out}/quarantine")(bad.unionByName(unlocated), batch_id)
 
     sample = weather_features(feed_ops.decode_feed(feed, names), ["event_id", "city"])
     scored_schema = StructType(list(sample.schema.fields) + [
