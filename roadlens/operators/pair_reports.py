@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.codes import severity_code, traffic_label, weather_type_code
 from roadlens.functions.delay import delay_minutes
 from roadlens.operators.filters import by_source, matching
+from roadlens.operators.pairs import space_time_join
 from roadlens.operators.reports import with_share
 
 ROW_KEY = ["event_id", "type", "city", "start_time", "end_time", "lat", "lng"]
@@ -86,8 +87,8 @@ def delay_under_weather(events: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def training_rows(pairs: DataFrame) -> DataFrame:
-    """One coded row per pair whose traffic type is known to the model."""
+def training_rows(pairs: DataFrame, *extra: Column) -> DataFrame:
+    """One coded row per pair whose traffic type is known to the model, with ``extra`` columns of the pairs."""
     return pairs.select(
         F.col("t_event_id").alias("traffic_id"),
         F.col("w_event_id").alias("weather_id"),
@@ -96,6 +97,7 @@ def training_rows(pairs: DataFrame) -> DataFrame:
         severity_code("w_severity").alias("weather_severity"),
         F.col("w_lat").alias("lat"),
         F.col("w_lng").alias("lng"),
+        *extra,
     ).filter(F.col("label") != -1)
 
 
@@ -119,3 +121,24 @@ def radius_sweep(pairs: DataFrame, radii_m: tuple[float, ...]) -> DataFrame:
         F.count_if(F.col("distance_m") <= F.lit(r)).alias(f"n_within_{int(r)}m") for r in sorted(radii_m)
     ]
     return pairs.groupBy(F.col("t_city").alias("city")).agg(*counts)
+
+
+def prediction_hits(scored: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Per weather code, how often the predicted traffic type is the type of traffic nearby.
+
+    ``scored`` has ``weather_type`` and ``prediction``, ``traffic`` has
+    ``label``; both have city, times and position to be paired by. Columns:
+    ``weather_type, n_scored, n_pairs, n_hits, hit_rate, majority_share`` (the
+    largest share of one label among the pairs).
+    """
+    hit = F.count_if(F.col("t_label") == F.col("w_prediction"))
+    labels = space_time_join(traffic, scored).groupBy(F.col("w_weather_type").alias("weather_type"), "t_label")
+    found = labels.agg(F.count(F.lit(1)).alias("n"), hit.alias("hits")).groupBy("weather_type").agg(
+        F.sum("n").alias("n_pairs"), F.sum("hits").alias("n_hits"), (F.max("n") / F.sum("n")).alias("majority_share")
+    )
+    counts = scored.groupBy("weather_type").agg(F.count(F.lit(1)).alias("n_scored"))
+    return counts.join(found, "weather_type", "left").select(
+        "weather_type", "n_scored",
+        F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"), F.coalesce("n_hits", F.lit(0)).alias("n_hits"),
+        (F.col("n_hits") / F.col("n_pairs")).alias("hit_rate"), "majority_share",
+    )

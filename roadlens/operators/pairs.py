@@ -24,16 +24,16 @@ condition is turned into extra equi-join keys instead:
   least its hull length, so the hull touches at most two buckets there.
 * A pair is looked up on the level ``L = max(native_t, native_w)``, in the
   one bucket of that level that holds the later hull start. The row with the
-  lower native level also emits its (at most two) buckets on every coarser
-  level, as a *visitor*, up to the highest native level of the other side.
+  lower native level also emits its (at most two) buckets, as a *visitor*, on
+  every coarser level that is native to some row of the other side with its keys.
 * One equi-join on ``(keys, level, bucket, role)`` meets traffic natives
   with weather natives and visitors, and traffic visitors with weather
   natives only; every pair is found exactly once, so no ``distinct`` and no
   cartesian product is needed, and visitors never meet visitors.
 
-Each row is expanded into a handful of rows at most, however long its
-interval, and every bucket is a separate join key, so the busiest city is
-spread over many tasks. A single long interval draws all rows of its city into
+Most rows are expanded into one or two rows, those of cities with long
+intervals into a handful, and every bucket is a separate join key, so the busiest
+city is spread over many tasks. A single long interval draws all rows of its city into
 one wide bucket as visitors. So wide buckets are cut into parts: visitors are
 dealt over the parts by a hash, and the few long rows are copied to each.
 """
@@ -45,6 +45,8 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.geo import haversine_m
 from roadlens.operators.filters import by_source
+from roadlens.session import run_folder
+from roadlens.sources.sinks import write_table
 
 DEFAULT_RADIUS_M = 5000.0
 BASE_SECONDS = 2 * 3600
@@ -103,12 +105,12 @@ def _prepare(df: DataFrame, prefix: str, keys: list[str], widths: list[int]) ->
     )
 
 
-def _emit(df: DataFrame, prefix: str, widths: list[int], top_level: Column, natives_twice: bool) -> DataFrame:
+def _emit(df: DataFrame, prefix: str, widths: list[int], met: Column, natives_twice: bool) -> DataFrame:
     """Explode rows into ``(_level, _bucket, _role)`` join keys.
 
     A row emits its buckets on its native level with role 0 and, as a
-    visitor, its buckets on every coarser level up to ``top_level`` with role
-    1. With ``natives_twice`` (the weather side) the roles mean what the row
+    visitor, its buckets on every coarser level whose bit is set in ``met``
+    with role 1. With ``natives_twice`` (the weather side) the roles mean what the row
     meets instead: native buckets are emitted with role 0 (to meet traffic
     natives) and, above level 0, again with role 1 (to meet traffic
     visitors), while visitor buckets get role 0.
@@ -127,8 +129,8 @@ def _emit(df: DataFrame, prefix: str, widths: list[int], top_level: Column, nati
     })
     entries = []
     for k in range(len(widths)):
-        on_level = (native <= F.lit(k)) & (F.greatest(native, top_level) >= F.lit(k))
         is_native = native == F.lit(k)
+        on_level = is_native | ((native < F.lit(k)) & (met.bitwiseAND(F.lit(1 << k)) != 0))
         if natives_twice:
             role_sets = [(F.lit(0), F.lit(True)), (F.lit(1), is_native & (native > 0))]
         else:
@@ -163,10 +165,24 @@ def _emit(df: DataFrame, prefix: str, widths: list[int], top_level: Column, nati
     return keyed.withColumn("_part", F.explode(F.when(copied, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))))
 
 
-def _max_native(df: DataFrame, prefix: str) -> int:
-    """Highest native level of a side (one number computed by Spark)."""
-    value = df.agg(F.max(f"{prefix}_native")).first()[0]
-    return -1 if value is None else int(value)
+def coarse_levels(rows: DataFrame, keys: list[str], is_traffic: Column, widths: list[int]) -> DataFrame:
+    """Per key, the levels above the first that are native to a traffic row and to a weather row, as bits.
+
+    Columns ``_k0, ..., _t_levels, _w_levels``. Only keys with long intervals
+    have a row. The table is written, so Spark knows its size when it joins it
+    and broadcasts it only if it is small.
+    """
+    longer = rows.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        is_traffic.alias("_traffic"), native_level(widths).alias("_native"),
+    ).filter("_native > 0").withColumn("_bit", F.expr("shiftleft(1, _native)"))
+    found = longer.groupBy(*[f"_k{i}" for i in range(len(keys))]).agg(*[
+        F.coalesce(F.bit_or(F.when(side, F.col("_bit"))), F.lit(0)).alias(name)
+        for name, side in (("_t_levels", F.col("_traffic")), ("_w_levels", ~F.col("_traffic")))
+    ])
+    folder = f"{run_folder(rows.sparkSession, 'levels')}/levels"
+    write_table(found, folder)
+    return rows.sparkSession.read.schema(found.schema).parquet(folder)
 
 
 def space_time_join(
@@ -177,7 +193,7 @@ def space_time_join(
     base_seconds: int = BASE_SECONDS,
     factor: int = FACTOR,
     levels: int = LEVELS,
-    top_levels: tuple[int, int] | None = None,
+    coarse: DataFrame | None = None,
 ) -> DataFrame:
     """All (traffic, weather) row pairs matching on keys, radius and containment.
 
@@ -185,8 +201,8 @@ def space_time_join(
     prefixed ``w_`` and ``distance_m``. One shuffle per side and one
     equi-join on ``(keys, level, bucket, role, part)``: role 0 joins traffic natives
     with weather natives and visitors, role 1 traffic visitors with weather
-    natives. ``top_levels`` (highest native level of the traffic and the
-    weather side) saves the two small aggregations that find them.
+    natives. ``coarse`` passes the ``coarse_levels`` of both sides where they
+    can be found in one scan.
     """
     keys = list(keys)
     widths = level_widths(base_seconds, factor, levels)
@@ -194,16 +210,18 @@ def space_time_join(
     for k in keys:
         key_ok = key_ok & F.col(k).isNotNull()
     located = F.col("lat").isNotNull() & F.col("lng").isNotNull()
-    t = _prepare(traffic.filter(key_ok & located), "t_", keys, widths)
-    w = _prepare(weather.filter(key_ok & located), "w_", keys, widths)
-    if top_levels is None:
-        t_top, w_top = _max_native(t, "t_"), _max_native(w, "w_")
-    else:
-        t_top, w_top = top_levels
-    join_cols = [f"_k{i}" for i in range(len(keys))] + ["_level", "_bucket", "_role", "_part"]
-
-    t_keyed = _emit(t, "t_", widths, F.lit(w_top), natives_twice=False)
-    w_keyed = _emit(w, "w_", widths, F.lit(t_top), natives_twice=True)
+    traffic, weather = traffic.filter(key_ok & located), weather.filter(key_ok & located)
+    if coarse is None:
+        used = [*keys, "start_time", "end_time"]
+        sides = [df.select(*used, F.lit(side).alias("_side")) for df, side in ((traffic, True), (weather, False))]
+        coarse = coarse_levels(sides[0].union(sides[1]), keys, F.col("_side"), widths)
+    by_key = [f"_k{i}" for i in range(len(keys))]
+    t = _prepare(traffic, "t_", keys, widths).join(coarse.select(*by_key, "_w_levels"), by_key, "left")
+    w = _prepare(weather, "w_", keys, widths).join(coarse.select(*by_key, "_t_levels"), by_key, "left")
+    join_cols = [*by_key, "_level", "_bucket", "_role", "_part"]
+
+    t_keyed = _emit(t, "t_", widths, F.coalesce("_w_levels", F.lit(0)), natives_twice=False).drop("_w_levels")
+    w_keyed = _emit(w, "w_", widths, F.coalesce("_t_levels", F.lit(0)), natives_twice=True).drop("_t_levels")
 
     # The pair belongs to the bucket, on the join level, of the later hull start.
     level_width = f"element_at(array({', '.join(f'{x}L' for x in widths)}), _level + 1)"
@@ -230,16 +248,13 @@ def event_pairs(
     needed = list(dict.fromkeys([*columns, *keys, "start_time", "end_time", "lat", "lng"]))
     traffic = by_source(events, "T").select(*needed)
     weather = by_source(events, "W").select(*needed)
-    # Highest native level of both sides from one aggregation (at most two rows).
+    # The levels of both sides come from one scan.
     usable = F.col("lat").isNotNull() & F.col("lng").isNotNull()
     for k in keys:
         usable = usable & F.col(k).isNotNull()
-    tops = {
-        r["source"]: r["top"]
-        for r in events.filter(F.col("source").isin("T", "W") & usable)
-        .groupBy("source").agg(F.max(native_level(level_widths())).alias("top")).collect()
-    }
-    return space_time_join(traffic, weather, keys, radius_m, top_levels=(tops.get("T", -1), tops.get("W", -1)))
+    both = events.filter(F.col("source").isin("T", "W") & usable)
+    coarse = coarse_levels(both, list(keys), F.col("source") == "T", level_widths())
+    return space_time_join(traffic, weather, keys, radius_m, coarse=coarse)
 
 
 def weather_traffic_pairs(events: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:

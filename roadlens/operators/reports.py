@@ -430,3 +430,14 @@ def delay_wordings(events: DataFrame) -> DataFrame:
         "wording", "n_events", number_value("wording").alias("whole_value"),
         delay_minutes(F.concat("wording", F.lit(MARKER))).alias("report_value"),
     )
+
+
+def delay_thresholds(events: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Per city, the stated congestion delay above which a message is unusual.
+
+    ``threshold`` is the mean plus ``deviations`` sample standard deviations.
+    Cities with fewer than two congestion rows have none.
+    """
+    rows = with_delay(congestion_rows(events).filter(F.col("city").isNotNull()))
+    threshold = F.avg("delay_min") + F.lit(deviations) * F.stddev_samp("delay_min")
+    return rows.groupBy("city").agg(threshold.alias("threshold")).filter(F.col("threshold").isNotNull())

@@ -10,8 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans.common import SQL_DELAY, sql_split
+from roadlens.operators.pair_reports import prediction_hits
+from roadlens.operators.reports import delay_thresholds
+from roadlens.plans.common import SQL_DELAY, events, sql_split
+from roadlens.plans.feed import CONGESTION_FEED_SQL
 from roadlens.plans.model import train_forest
+from roadlens.session import run_folder
+from roadlens.sources.sinks import write_table
 from roadlens.sources.tables import table_path
 from roadlens.streaming import jobs as J
 
@@ -89,6 +94,29 @@ def stream_prediction_mix(spark: SparkSession, base: str, model_path: str | None
     return J.prediction_mix_stream(spark, model_path, _feed(base))
 
 
+def congestion_delay_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Congestion messages whose stated delay is far above what their city's event history shows."""
+    folder = f"{run_folder(spark, 'delay_thresholds')}/thresholds"
+    write_table(delay_thresholds(events(spark, base)), folder)
+    return J.delay_alert_stream(spark, spark.read.parquet(folder), _feed(base))
+
+
+CONGESTION_DELAY_ALERTS_SQL = f"""
+WITH h AS (SELECT city, avg(d) + 3 * stddev_samp(d) AS threshold
+           FROM (SELECT city, {SQL_DELAY} AS d FROM road_events
+                 WHERE source = 'T' AND type = 'Congestion' AND city IS NOT NULL)
+           GROUP BY city HAVING count(*) > 1)
+SELECT DISTINCT partition_id, offset_id, arrival_time AT TIME ZONE 'UTC' AS arrival_time, event_id, city, delay_min, threshold
+FROM ({CONGESTION_FEED_SQL}) JOIN h USING (city) WHERE delay_min > threshold
+"""
+
+
+def live_prediction_review(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Do predicted traffic types match the traffic that arrives nearby; trains a model first when none is given."""
+    model_path = model_path or train_forest(spark, base).require_model()
+    return prediction_hits(*J.prediction_review_stream(spark, model_path, _feed(base)))
+
+
 FEED_MESSAGE_DEDUP_SQL = """
 SELECT DISTINCT topic, partition_id, offset_id, arrival_time AT TIME ZONE 'UTC' AS arrival_time, value
 FROM feed_messages

@@ -28,6 +28,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from roadlens.functions.codes import traffic_label
 from roadlens.ml.model import load_model, predict, weather_features
 from roadlens.operators import documents as docs_ops
 from roadlens.operators import feed as feed_ops
@@ -388,3 +389,67 @@ def prediction_mix_stream(spark: SparkSession, model_path: str, feed_path: str |
     if not available_now:
         return q
     return runner.read_update_log(spark, f.out, ["city", "predicted_type"], MIX_SCHEMA)
+
+
+ALERT_COLUMNS = ["partition_id", "offset_id", "arrival_time", "event_id", "city", "delay_min", "threshold"]
+
+
+def delay_alert_stream(spark: SparkSession, thresholds: DataFrame, feed_path: str | None = None,
+                       checkpoint: str | None = None, out: str | None = None,
+                       available_now: bool = True, fmt: str = "parquet", options: dict | None = None):
+    """Congestion messages whose stated delay is above their city's ``threshold``, each written once.
+
+    ``thresholds`` (``city, threshold``) is read again for every micro-batch,
+    so it should be a written table. Only alerts are remembered to drop their
+    redelivered copies.
+    """
+    f = Folders.of(spark, "delay_alerts", checkpoint, out)
+    rows = feed_ops.congestion_feed_rows(topic_stream(spark, TOPIC_TRAFFIC, feed_path, fmt, options))
+    high = rows.join(thresholds, "city").filter(F.col("delay_min") > F.col("threshold"))
+    alerts = high.dropDuplicates(["partition_id", "offset_id"]).select(*ALERT_COLUMNS)
+    q = runner.start(alerts, f.checkpoint, path=f.out, available_now=available_now)
+    return runner.read_sink(spark, f.out, alerts.schema) if available_now else q
+
+
+WHERE_AND_WHEN = ["city", "start_time", "end_time", "lat", "lng"]
+
+
+def prediction_review_stream(spark: SparkSession, model_path: str, feed_path: str | None = None,
+                             checkpoint: str | None = None, out: str | None = None,
+                             available_now: bool = True, fmt: str = "parquet", options: dict | None = None,
+                             preview: int | None = 100):
+    """Predictions from weather messages beside the traffic messages they can be checked against.
+
+    The model is loaded once, when the job starts. The stream stores both
+    kinds of message, redelivered copies dropped; pairing them is left to the
+    reader, so it doesn't matter which of two messages came first or how late.
+    With ``preview`` the first ``preview`` predictions of every batch are
+    printed. Returns ``(scored, traffic)`` or the running query.
+    """
+    f = Folders.of(spark, "prediction_review", checkpoint, out)
+    model = load_model(model_path)
+    feed = feed_ops.dedup_messages(topic_stream(spark, None, feed_path, fmt, options))
+
+    def scored_weather(messages: DataFrame) -> DataFrame:
+        events = feed_ops.decode_feed(messages.filter(F.col("topic") == TOPIC_WEATHER), ["type", "severity", *WHERE_AND_WHEN])
+        return predict(model, weather_features(events, WHERE_AND_WHEN[:3]))
+
+    def labelled_traffic(messages: DataFrame) -> DataFrame:
+        events = feed_ops.decode_feed(messages.filter(F.col("topic") == TOPIC_TRAFFIC), ["type", *WHERE_AND_WHEN])
+        return events.select(*WHERE_AND_WHEN, traffic_label("type").alias("label")).filter("label <> -1")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with kept(batch):
+            runner.batch_writer(f"{f.out}/traffic")(labelled_traffic(batch), batch_id)
+            scored = scored_weather(batch)
+            runner.batch_writer(f"{f.out}/scored")(scored, batch_id)
+            if preview:
+                scored.show(preview, truncate=False)
+
+    q = runner.start(feed, f.checkpoint, foreach_batch=store, available_now=available_now)
+    if not available_now:
+        return q
+    return tuple(
+        runner.read_batches(spark, f"{f.out}/{name}", rows.schema).drop(runner.BATCH_COLUMN)
+        for name, rows in (("scored", scored_weather(feed)), ("traffic", labelled_traffic(feed)))
+    )

@@ -57,7 +57,7 @@ def test_hot_city_join_is_exact_and_spread(spark):
 
     widths = P.level_widths()
     t = P._prepare(events.filter("source = 'T'"), "t_", ["city"], widths)
-    keyed = P._emit(t, "t_", widths, F.lit(len(widths) - 1), natives_twice=False)
+    keyed = P._emit(t, "t_", widths, F.lit(-1), natives_twice=False)
     n_rows, n_keyed = t.count(), keyed.count()
     # A row has at most two buckets per level; only rows with long intervals are copied to several parts.
     assert n_keyed <= 2 * len(widths) * n_rows
@@ -66,6 +66,14 @@ def test_hot_city_join_is_exact_and_spread(spark):
     assert largest < n_rows / 10
 
 
+def test_long_intervals_widen_the_search_in_their_city_only(spark):
+    hot = _hot_city(spark, 300, 100)
+    short = hot.filter(F.expr("abs(unix_seconds(end_time) - unix_seconds(start_time)) < 7200"))
+    events = hot.unionByName(short.withColumn("city", F.lit("Calm City")))
+    levels = P.coarse_levels(events, ["city"], F.col("source") == "T", P.level_widths())
+    assert [r["_k0"] for r in levels.collect()] == ["Hot City"]
+
+
 def test_hot_city_trace_matches_single_scan(spark):
     events = _hot_city(spark, 3000, 0)
     rows = events.select(

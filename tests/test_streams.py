@@ -9,8 +9,10 @@ from conftest import folder
 
 from pyspark.sql import functions as F
 
+from roadlens.ml import model as M
 from roadlens.operators import feed as FD
 from roadlens.operators import running
+from roadlens.operators.pair_reports import prediction_hits
 from roadlens.schema import FEED_SCHEMA
 from roadlens.streaming import jobs as J
 
@@ -142,3 +144,54 @@ def test_monitor_sets_aside_undecodable_messages(spark, tmp_path):
 def test_single_file_table_streams_from_a_uri(spark):
     base = f"file:{folder('sf0.001')}"
     assert J.delay_state_stream(spark, f"{base}/feed_messages.parquet").count() > 0
+
+
+@pytest.fixture(scope="module")
+def congestion_model(spark, tmp_path_factory):
+    """A saved forest, fitted on made-up rows, that answers Congestion except far in the south."""
+    rows = [(2 if i % 3 else 0, i % 7, i % 5, 40.0 if i % 3 else 10.0, -105.0) for i in range(60)]
+    path = str(tmp_path_factory.mktemp("forest") / "model")
+    M.save_model(M.train(spark.createDataFrame(rows, "label int, weather_type int, weather_severity int, lat double, lng double")), path)
+    return path
+
+
+def _alerts(spark, feed, model, **folders):
+    return J.delay_alert_stream(spark, spark.createDataFrame([("Denver", 20.5)], "city string, threshold double"), feed, **folders)
+
+
+def _review(spark, feed, model, **folders):
+    return prediction_hits(*J.prediction_review_stream(spark, model, feed, preview=None, **folders))
+
+
+RESTARTED = {
+    "documents": lambda spark, feed, model, **at: J.document_stream(spark, feed, **at),
+    "hourly": lambda spark, feed, model, **at: J.hourly_congestion_stream(spark, feed, **at),
+    "accidents": lambda spark, feed, model, **at: J.accident_count_stream(spark, feed, **at),
+    "features": lambda spark, feed, model, **at: J.weather_feature_stream(spark, feed, **at),
+    "scoring": lambda spark, feed, model, **at: J.scoring_stream(spark, model, feed, **at)[0],
+    "mix": lambda spark, feed, model, **at: J.prediction_mix_stream(spark, model, feed, **at),
+    "alerts": _alerts,
+    "review": _review,
+}
+EXPECTED = {
+    "alerts": [(0, 1, dt.datetime(2017, 3, 1, 12, 1), "T-1", "Denver", 50, 20.5)],
+    # Both weather messages meet five traffic messages, three of them congestion.
+    "review": [(3, 2, 10, 6, 0.6, 0.6)],
+}
+
+
+@pytest.mark.parametrize("job", RESTARTED)
+def test_restarted_job_ends_with_the_same_result(spark, tmp_path, congestion_model, job):
+    rain = [_msg(i, _line(f"W-{i}", "0", typ="Rain").replace(",T,", ",W,"), i, "weather-data") for i in range(2)]
+    high = _msg(1, _line("T-1", "50"), 1)
+    first = [_msg(0, _line("T-0", "5")), high, _msg(2, _line("T-2", "0", typ="Accident"), 2), rain[0]]
+    # A redelivered copy, an event that arrives late and a message that is no event.
+    second = [high, rain[1], _msg(3, _line("T-3", "0", typ="Accident"), 3), _msg(4, _line("T-4", "9"), 0), _msg(5, "cut,off")]
+    feed, run = f"{tmp_path}/feed/*", RESTARTED[job]
+    for name, rows in (("part=1", first), ("part=2", second)):
+        _write_batch(spark, str(tmp_path / "feed"), name, rows)
+        resumed = run(spark, feed, congestion_model, checkpoint=str(tmp_path / "ck"), out=str(tmp_path / "out"))
+    whole = run(spark, feed, congestion_model, checkpoint=str(tmp_path / "ck1"), out=str(tmp_path / "out1"))
+    got = sorted(map(tuple, resumed.collect()))
+    assert got == sorted(map(tuple, whole.collect())) and got
+    assert got == EXPECTED.get(job, got)
