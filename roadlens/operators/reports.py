@@ -340,9 +340,13 @@ def distinct_count(
 
 
 def distinct_streets(events: DataFrame) -> DataFrame:
-    """Rows and distinct streets with traffic events per city."""
+    """Rows and distinct streets with traffic events per city, counted exactly.
+
+    Streets repeat so often that counting them before the shuffle leaves few rows.
+    """
     rows = by_source(events, "T").filter(F.col("city").isNotNull() & F.col("street").isNotNull())
-    return distinct_count(rows, ["city"], "street", "n_streets")
+    streets = rows.groupBy("city", "street").agg(F.count(F.lit(1)).alias("n_rows"))
+    return streets.groupBy("city").agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_streets"))
 
 
 def daily_distinct_events(events: DataFrame) -> DataFrame:
