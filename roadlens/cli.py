@@ -70,9 +70,9 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--out", required=True)
         s.add_argument("--once", action="store_true")
         s.add_argument("--topic", default=TOPIC_TRAFFIC if name == "monitor" else TOPIC_WEATHER)
+        s.add_argument("--preview", type=int, default=10, help="changed cities or predictions printed per batch")
         if name == "monitor":
             s.add_argument("--city")
-            s.add_argument("--preview", type=int, default=10, help="changed cities printed per batch")
         else:
             s.add_argument("--model", required=True)
 
@@ -124,6 +124,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None):
             return metrics
         run = train_forest(spark, args.tables, model_path=args.model)
         run.metrics.show(truncate=False)
+        if run.model:
+            run.model.transform(run.test).select("traffic_id", "weather_id", "label", "prediction").show(10, truncate=False)
         return run.metrics
     from roadlens.streaming import jobs
 
@@ -133,7 +135,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None):
                                          **_feed(args))
     else:
         result = jobs.scoring_stream(spark, args.model, checkpoint=args.checkpoint, out=args.out,
-                                     available_now=args.once, topic=args.topic, **_feed(args))
+                                     available_now=args.once, topic=args.topic, preview=args.preview,
+                                     **_feed(args))
     if not args.once:
         queries = result if isinstance(result, tuple) else (result,)
         for q in queries:

@@ -329,12 +329,13 @@ def weather_feature_stream(spark: SparkSession, feed_path: str | None = None,
 def scoring_stream(spark: SparkSession, model_path: str, feed_path: str | None = None,
                    checkpoint: str | None = None, out: str | None = None,
                    available_now: bool = True, fmt: str = "parquet", options: dict | None = None,
-                   topic: str = TOPIC_WEATHER):
+                   topic: str = TOPIC_WEATHER, preview: int | None = None):
     """Predict a traffic type for every weather message; set aside the ones that cannot be scored.
 
     The model is loaded once, when the job starts. Messages that do not
     decode or lack coordinates go to ``<out>/quarantine`` with their topic
-    coordinates. Returns ``(scored, quarantined)`` or the running query.
+    coordinates. With ``preview`` the first ``preview`` predictions of every
+    batch are printed. Returns ``(scored, quarantined)`` or the running query.
     """
     f = Folders.of(spark, "weather_scoring", checkpoint, out)
     model = load_model(model_path)
@@ -346,6 +347,8 @@ def scoring_stream(spark: SparkSession, model_path: str, feed_path: str | None =
             events = feed_ops.decode_feed(batch, names)
             scored = predict(model, weather_features(events, ["event_id", "city"]))
             runner.batch_writer(f"{f.out}/scored")(scored, batch_id)
+            if preview:
+                scored.show(preview, truncate=False)
             located = F.col("lat").isNotNull() & F.col("lng").isNotNull()
             unlocated = events.filter(~located).select(*feed_ops.FEED_COLUMNS, F.lit("coordinates").alias("reason"))
             bad = feed_ops.undecodable(batch).select(*feed_ops.FEED_COLUMNS, F.lit("decode").alias("reason"))
