@@ -1,111 +1,178 @@
 """Score documents by the cross-entropy difference of two language models.
 
 A target model is counted on texts of the wanted kind, a background model on
-the corpus at large. Both are bigram models over one vocabulary, smoothed
-alike, so the difference of their losses on a word says how much more it
-belongs to the target. A document's score is the mean difference over its
-words; low scores are close to the target.
-
-The vocabulary holds the most frequent words of the whole background; other
-words share one symbol. Counts cover all texts. The two models reduce to one
-square table of loss differences, whose size depends on the vocabulary alone.
+the corpus at large. Both are bigram models over all words, smoothed alike, so
+the difference of their losses on a word says how much more it belongs to the
+target. A document's score is the mean difference over its words; low scores
+are close to the target.
+
+The counts of all words and word pairs grow with the corpus and are never held
+in one place. Documents are dealt into blocks. Each block sends its distinct
+n-grams, once each, to the buckets of their hashes; every bucket adds up its
+n-grams over all blocks and returns the sums to the blocks that sent them. A
+very common n-gram is thus one entry per block, however often it occurs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.words import ALPHANUMERIC, Words, split_words
+from roadlens.llm.tables import written
+from roadlens.llm.words import ALPHANUMERIC, Words, join_hashes, split_words
 
-VOCABULARY = 2_047
 BIGRAM_WEIGHT = 0.7
+BLOCK_BYTES = 8 << 20
+#: With few blocks there are still this many buckets, so that all cores have some.
+MIN_BUCKETS = 256
+#: The last two bits of an n-gram's hash: a word, a word that another follows (or a text's start), a pair.
+WORD, BEFORE, PAIR = range(3)
 
+SENT = "bucket int, block int, kind int, grams binary, counts binary"
+SUMS = "block int, bucket int, background binary, target binary, n_distinct bigint, n_background bigint, n_target bigint"
+#: What is sent: counts for the background, counts for the target, or n-grams to look up only.
+BACKGROUND, TARGET, LOOKUP = range(3)
+NO_BLOCK = -1
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, words in split_words(batch.column(0), ALPHANUMERIC):
-            found, counts = np.unique(words.hash, return_counts=True)
-            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
 
+def ngrams(words: Words) -> np.ndarray:
+    """Three rows of hashes with one column per word: the word, what stands before it, and both."""
+    previous = np.zeros_like(words.hash)
+    previous[1:] = np.where(words.row[1:] == words.row[:-1], words.hash[:-1], 0)
+    found = np.stack([words.hash, previous, join_hashes(previous, words.hash)])
+    return found & ~np.uint64(3) | np.array([[WORD], [BEFORE], [PAIR]], np.uint64)
 
-def frequent_words(docs: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Sorted hashes of the ``size`` most frequent words of all texts."""
-    counts = docs.select("text").mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(size).collect()
-    return np.sort(np.array([r[0] for r in top], np.int64).view(np.uint64))
 
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values with all first bytes first, then all second ones: small and sorted values compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def word_pairs(words: Words, vocabulary: np.ndarray) -> np.ndarray:
-    """For each word, the cell of (previous word, word) in a square table.
-
-    0 is any word outside the vocabulary, and what stands before a text.
-    """
-    side = len(vocabulary) + 1
-    if side == 1:
-        return np.zeros(len(words.hash), np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, words.hash), side - 2)
-    number = np.where(vocabulary[at] == words.hash, at + 1, 0)
-    previous = np.zeros_like(number)
-    previous[1:] = np.where(words.row[1:] == words.row[:-1], number[:-1], 0)
-    return previous * side + number
 
+def _unpack(parts: list[bytes], kind: type) -> np.ndarray:
+    arrays = [np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(8, -1).T).view(kind)[:, 0] for p in parts]
+    return np.concatenate([np.zeros(0, kind), *arrays])
 
-def count_pairs(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """The square table of counts of neighbouring words over all texts."""
-    side = len(vocabulary) + 1
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, words in split_words(batch.column(0), ALPHANUMERIC):
-                cells, counts = np.unique(word_pairs(words, shared.value), return_counts=True)
-                yield pa.record_batch([pa.array(cells.astype(np.int32)), pa.array(counts)], ["cell", "n"])
+def _sent(grams: np.ndarray, n_buckets: int, block: int, kind: int) -> pa.Table:
+    """One row per bucket with the distinct n-grams in order. Buckets are ranges of hashes."""
+    found, counts = np.unique(grams, return_counts=True)
+    bucket = (found >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
+    edges = np.flatnonzero(np.diff(bucket, prepend=np.uint64(n_buckets), append=np.uint64(n_buckets))) if len(found) else np.zeros(1, int)
+    spans = list(zip(edges[:-1], edges[1:]))
+    columns = [
+        pa.array(bucket[edges[:-1]].astype(np.int32)), pa.array([block] * len(spans), pa.int32()), pa.array([kind] * len(spans), pa.int32()),
+        pa.array([_pack(found[a:b]) for a, b in spans], pa.binary()), pa.array([_pack(counts[a:b]) for a, b in spans], pa.binary()),
+    ]
+    return pa.table(columns, ["bucket", "block", "kind", "grams", "counts"])
 
-    found = docs.select("text").mapInArrow(run, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(side * side)
-    table[found.column("cell").to_numpy()] = found.column("n").to_numpy()
-    return table.reshape(side, side)
 
+def _block_ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all texts and the text each column belongs to."""
+    grams, rows, first_row = [np.zeros((3, 0), np.uint64)], [np.zeros(0, np.int64)], 0
+    for chunk in texts.chunks:
+        for first, words in split_words(chunk, ALPHANUMERIC):
+            grams.append(ngrams(words))
+            rows.append(first_row + first + words.row)
+        first_row += len(chunk)
+    return np.concatenate(grams, axis=1), np.concatenate(rows)
 
-def losses(counts: np.ndarray, bigram_weight: float = BIGRAM_WEIGHT) -> np.ndarray:
-    """Loss in bits of each word after each other: bigram and add-one unigram shares, interpolated."""
-    alone = (counts.sum(axis=0) + 1) / (counts.sum() + len(counts))
-    before = counts.sum(axis=1, keepdims=True)
-    after = np.divide(counts, before, out=np.broadcast_to(alone, counts.shape).copy(), where=before > 0)
-    return -np.log2(bigram_weight * after + (1 - bigram_weight) * alone)
 
+def _counted(texts: DataFrame, kind: int, n_buckets: int) -> DataFrame:
+    """The n-grams of texts that need no answer."""
 
-def score_cross_entropy(docs: DataFrame, target: DataFrame, background: DataFrame | None = None, vocabulary_size: int = VOCABULARY) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, words in split_words(batch.column(0), ALPHANUMERIC):
+                yield from _sent(ngrams(words), n_buckets, NO_BLOCK, kind).to_batches()
+
+    return texts.select("text").mapInArrow(run, SENT)
+
+
+def _add_up(sent: pa.Table) -> pa.Table:
+    """Sums of one bucket: a row for each block that sent n-grams, and one of totals over the bucket's words."""
+    grams = [_unpack([g], np.uint64) for g in sent.column("grams").to_pylist()]
+    counts = _unpack(sent.column("counts").to_pylist(), np.int64)
+    sizes = np.array([len(g) for g in grams])
+    kinds = np.repeat(sent.column("kind").to_numpy(), sizes)
+    found, at = np.unique(np.concatenate(grams), return_inverse=True)
+    sums = []
+    for kind in (BACKGROUND, TARGET):
+        total = np.zeros(len(found), np.int64)
+        np.add.at(total, at[kinds == kind], counts[kinds == kind])
+        sums.append(total)
+    is_word = found & np.uint64(3) == WORD
+    bucket, ends = sent.column("bucket")[0].as_py(), np.cumsum(sizes)
+    rows = [(NO_BLOCK, bucket, b"", b"", int(is_word.sum()), *(int(s[is_word].sum()) for s in sums))]
+    for block, start, end in zip(sent.column("block").to_pylist(), ends - sizes, ends):
+        if block != NO_BLOCK:
+            rows.append((block, bucket, *(_pack(s[at[start:end]]) for s in sums), 0, 0, 0))
+    kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+    names = ["block", "bucket", "background", "target", "n_distinct", "n_background", "n_target"]
+    return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+
+def losses(word: np.ndarray, before: np.ndarray, pair: np.ndarray, n_words: int, n_distinct: int) -> np.ndarray:
+    """Loss in bits of words from their counts: bigram and add-one unigram shares, interpolated."""
+    alone = (word + 1) / (n_words + n_distinct)
+    after = np.divide(pair, before, out=alone.copy(), where=before > 0)
+    return -np.log2(BIGRAM_WEIGHT * after + (1 - BIGRAM_WEIGHT) * alone)
+
+
+def _score(keep: list[str], n_distinct: int, n_background: int, n_target: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Score the texts of one block with the sums it got back."""
+
+    def run(docs: pa.Table, sums: pa.Table) -> pa.Table:
+        grams, rows = _block_ngrams(docs.column("text"))
+        found, at = np.unique(grams, return_inverse=True)
+        at, sums = at.reshape(grams.shape), sums.sort_by("bucket")
+        gap = np.zeros(len(rows))
+        for name, total, sign in (("target", n_target, 1), ("background", n_background, -1)):
+            counts = _unpack(sums.column(name).to_pylist(), np.int64)
+            if len(counts) != len(found):
+                raise ValueError("the documents changed while they were scored")
+            gap += sign * losses(*counts[at], total, n_distinct)
+        n_words = np.bincount(rows, minlength=docs.num_rows)
+        mean = np.bincount(rows, gap, docs.num_rows) / np.maximum(n_words, 1)
+        return pa.table([*(docs.column(c) for c in keep), pa.array(n_words), pa.array(mean)], [*keep, "n_words", "target_gap"])
+
+    return run
+
+
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def score_cross_entropy(docs: DataFrame, target: DataFrame, background: DataFrame | None = None) -> DataFrame:
     """Score how much closer each text of ``docs`` is to ``target`` than to ``background`` (default: ``docs``).
 
     All three need ``text``. Returns the columns of ``docs`` without ``text``,
     with ``n_words``, ``target_gap`` (mean over the words of target loss minus
     background loss in bits; negative: closer to the target). Texts without
     words, NULL included, have gap 0. Columns of these names are replaced.
-    With an empty target its words are all equally likely.
+    With an empty target its words are all equally likely. ``docs`` is read
+    twice and must give the same rows each time.
     """
-    background = docs if background is None else background
-    vocabulary = frequent_words(background, vocabulary_size)
-    gaps = losses(count_pairs(target, vocabulary)) - losses(count_pairs(background, vocabulary))
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, gaps.ravel().astype(np.float32)))
     keep = [c for c in docs.columns if c not in ("text", "n_words", "target_gap")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, gap = shared.value
-        for batch in batches:
-            n_words, totals = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
-            for first, words in split_words(batch.column(len(keep)), ALPHANUMERIC):
-                part = slice(first, first + words.n_rows)
-                n_words[part] = np.diff(words.first)
-                totals[part] = np.bincount(words.row, gap[word_pairs(words, known)], words.n_rows)
-            new = [pa.array(n_words), pa.array(totals / np.maximum(n_words, 1))]
-            yield pa.record_batch([*(batch.column(i) for i in range(len(keep))), *new], [*keep, "n_words", "target_gap"])
-
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema.fields}
+    n_blocks = _text_bytes(docs) // BLOCK_BYTES + 1
+    n_buckets = max(MIN_BUCKETS, n_blocks + (0 if background is None else _text_bytes(background) // BLOCK_BYTES))
+    # All columns count, so that copies of one text are spread over the blocks. Maps can't be hashed.
+    told_apart = [F.col(f"`{c}`") for c in [*keep, "text"] if "map<" not in kinds[c]]
+    dealt = docs.select(*(F.col(f"`{c}`") for c in keep), "text", F.pmod(F.xxhash64(*told_apart), F.lit(n_blocks)).cast("int").alias("_block"))
+    kind = BACKGROUND if background is None else LOOKUP
+
+    def send(block: pa.Table) -> pa.Table:
+        return _sent(_block_ngrams(block.column("text"))[0], n_buckets, block.column("_block")[0].as_py(), kind)
+
+    sent = dealt.select("text", "_block").groupBy("_block").applyInArrow(send, SENT).union(_counted(target, TARGET, n_buckets))
+    if background is not None:
+        sent = sent.union(_counted(background, BACKGROUND, n_buckets))
+    sums = written(sent.groupBy("bucket").applyInArrow(_add_up, SUMS), "ngram-sums")
+    totals = [n or 0 for n in sums.agg(F.sum("n_distinct"), F.sum("n_background"), F.sum("n_target")).first()]
+    answers = sums.filter(F.col("block") != NO_BLOCK).select("block", "bucket", "background", "target")
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in keep), "n_words bigint, target_gap double"])
-    return docs.select(*keep, "text").mapInArrow(run, schema)
+    return dealt.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(_score(keep, *totals), schema)
