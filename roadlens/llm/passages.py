@@ -78,7 +78,7 @@ def _repeated_at(texts: DataFrame, window: int, length: int, narrowed: DataFrame
                 yield pa.record_batch([pa.array(found[new].view(np.int64)), docs[row], tags[row]], ["part", "doc", "tag"])
 
     source = texts if all_windows else _with_parts(texts, narrowed)
-    parts = source.mapInArrow(run, "part bigint, doc bigint, tag int")
+    parts = source.mapInArrow(run, "part bigint, doc bigint, tag bigint")
     shared = parts.groupBy("part").count().filter("count > 1").select("part")
     return parts.join(shared, "part").groupBy("doc", "tag").agg(F.collect_set("part").alias("parts"))
 
@@ -152,7 +152,7 @@ def _batch_occurrences(window: int, length: int):
 def _repeats(texts: DataFrame, parts: DataFrame, window: int, length: int) -> DataFrame:
     """Per document, the ranges of windows that start earlier somewhere."""
     seen = _with_parts(texts, parts).mapInArrow(
-        _batch_occurrences(window, length), "key bigint, doc bigint, tag int, start int, size int, settled boolean"
+        _batch_occurrences(window, length), "key bigint, doc bigint, tag bigint, start int, size int, settled boolean"
     )
     earliest = F.min("doc").over(Window.partitionBy("key", "settled"))
     later = seen.withColumn("earliest", earliest).filter("settled OR earliest < doc")
@@ -195,13 +195,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, first_length: in
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the remaining
     words joined by one space. NULL texts have no words. A NULL ``doc_id``
     comes before all others. Rows that share a ``doc_id`` are never earlier
-    than one another, so repeated rows get equal results. (Different texts under
-    one id are told apart by 16 bits of a checksum, which keeps the rows that are
-    shuffled small.)
+    than one another, so repeated rows get equal results. Different texts under
+    one id are told apart by a 64-bit hash.
     """
     if window < 2 * first_length or window % first_length or (window // first_length) & (window // first_length - 1):
         raise ValueError("window must be first_length doubled once or more")
-    texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), F.hash("text").bitwiseAND(0xFFFF).alias("tag"), "text")
+    texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), F.xxhash64("text").alias("tag"), "text")
     parts, length = None, first_length
     while length < window:
         parts = _repeated_at(texts, window, length, parts)

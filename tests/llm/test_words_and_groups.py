@@ -120,3 +120,11 @@ def test_repeated_passages_of_nothing(documents):
     assert remove_repeated_passages(documents([])).count() == 0
     with pytest.raises(ValueError):
         remove_repeated_passages(documents([]), 20, 7)
+
+
+def test_texts_without_an_id_keep_their_own_repeats(documents):
+    repeated = [" ".join(f"a{i}x{j}" for j in range(22)) for i in range(1000)]
+    single = [" ".join(f"b{i}x{j}" for j in range(25)) for i in range(1000)]
+    rows = [(None, f"{t} {t}") for t in repeated] + [(None, t) for t in single]
+    got = remove_repeated_passages(documents(rows)).collect()
+    assert sorted((r.n_removed, r.kept) for r in got) == sorted([(22, t) for t in repeated] + [(0, t) for t in single])
