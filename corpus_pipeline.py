@@ -28,10 +28,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    # Rows without an id get one from their text, behind all others.
-    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    keyed = docs.withColumn("_key", F.coalesce("doc_id", stand_in))
+    """The document with the smallest id of each group of near duplicates.
+
+    Different texts under one id are documents of their own.
+    """
+    # Rows without an id come behind all others.
+    key = F.struct(
+        F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text")
+    )
+    keyed = docs.withColumn("_key", key)
     groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words=3, max_distance=2)
     first = groups.select(F.col("component_id").alias("_key")).distinct()
     # The ids kept grow with the documents, so they are never broadcast.

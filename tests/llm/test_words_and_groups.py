@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from corpus_pipeline import drop_near_duplicates
 from roadlens.llm.components import connected_components
 from roadlens.llm.passages import remove_repeated_passages
 from roadlens.llm.simhash import fingerprint, near_duplicates
@@ -128,3 +129,11 @@ def test_texts_without_an_id_keep_their_own_repeats(documents):
     rows = [(None, f"{t} {t}") for t in repeated] + [(None, t) for t in single]
     got = remove_repeated_passages(documents(rows)).collect()
     assert sorted((r.n_removed, r.kept) for r in got) == sorted([(22, t) for t in repeated] + [(0, t) for t in single])
+
+
+def test_near_duplicates_under_one_id_are_told_apart(spark, documents):
+    rng = random.Random(12)
+    one, two, three = (" ".join(f"{rng.randrange(10**6)}" for _ in range(60)) for _ in range(3))
+    rows = [(1, one), (5, one), (5, two), (7, two), (7, three), (7, three), (None, three), (None, "alone here")]
+    kept = drop_near_duplicates(spark, documents(rows), "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("1", one), ("5", two), ("7", three), ("None", "alone here")])
