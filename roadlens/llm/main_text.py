@@ -2,7 +2,7 @@
 
 A page is parsed into a tree. Parts that never hold article text (scripts,
 navigation, forms, adverts, comments and the like, by element, role or class
-name) are cut off. For every other node the text density is its characters per
+name) are cut off, unless a name belongs to a wrapper around the article. For every other node the text density is its characters per
 tag, lowered by the share of its text that sits in links. A node's density sum
 adds up its child blocks; the subtree with the largest sum is the article's
 core. If the page marks an article around it, that is the article. If not,
@@ -40,6 +40,10 @@ BOILERPLATE_NAMES = re.compile(
     r"|recommended|widget|toolbar|login|signup|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names of parts that hold texts of their own, often longer than the article; "has-comments" names a wrapper.
+OTHER_TEXTS = re.compile(r"(?:^|[\s_-])(?<!\bhas-)(?<!\bno-)(?<!\bwith-)(?:comments?|disqus|respond|replies|related|recommended)(?:$|[\s_-])", re.IGNORECASE)
+#: An article element with this name is a reader's comment.
+ONE_COMMENT = re.compile(r"(?:^|[\s_-])comment(?:$|[\s_-])", re.IGNORECASE)
 #: Open elements that a new one of these closes first.
 CLOSED_BY = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
@@ -51,23 +55,19 @@ SCOPES = frozenset("ul ol dl table td th body html article section div main".spl
 class Node:
     """An element with its own text pieces and children, in page order."""
 
-    __slots__ = ("tag", "parts", "parent", "cut", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parts", "parent", "cut", "names", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None = None, cut: bool = False):
-        self.tag, self.parent, self.cut, self.parts = tag, parent, cut, []
+    def __init__(self, tag: str, parent: Node | None = None, cut: bool = False, names: str = ""):
+        self.tag, self.parent, self.cut, self.names, self.parts = tag, parent, cut, names, []
 
 
-def _is_boilerplate(tag: str, attrs: str, inside_article: bool) -> bool:
+def _is_boilerplate(tag: str, attrs: list[tuple[str, str]], inside_article: bool) -> bool:
+    """Whether an element holds no article text by its kind, role or being hidden."""
     if tag in BOILERPLATE or tag == "header" and not inside_article:
         return True
-    if attrs and tag not in ("html", "body", "article", "main"):
-        for name, *values in ATTRIBUTE.findall(attrs):
-            value, name = "".join(values), name.lower()
-            if name in ("class", "id") and BOILERPLATE_NAMES.search(value):
-                return True
-            if name == "role" and value.lower() in BOILERPLATE_ROLES or "hidden" in name and value.lower() == "true":
-                return True
-    return False
+    return tag not in ("article", "main") and any(
+        name == "role" and value in BOILERPLATE_ROLES or "hidden" in name and value == "true" for name, value in attrs
+    )
 
 
 def parse(html: str) -> Node:
@@ -100,7 +100,9 @@ def parse(html: str) -> Node:
             if tag in CLOSED_BY:
                 close(CLOSED_BY[tag], SCOPES - set(CLOSED_BY[tag]))
             inside = tag == "header" and any(n.tag in ("article", "main") for n in path)
-            node = Node(tag, path[-1], _is_boilerplate(tag, m["attrs"], inside))
+            attrs = [(name.lower(), "".join(values).lower()) for name, *values in ATTRIBUTE.findall(m["attrs"])] if m["attrs"] else []
+            names = " ".join(value for name, value in attrs if name in ("class", "id"))
+            node = Node(tag, path[-1], _is_boilerplate(tag, attrs, inside), names)
             path[-1].parts.append(node)
             if not m["attrs"].endswith("/") or tag in BLOCKS:
                 path.append(node)
@@ -119,6 +121,30 @@ def _in_order(root: Node) -> list[Node]:
     return order
 
 
+def _cut_by_name(root: Node) -> None:
+    """Cut off the parts with a boilerplate name, but not what is wrapped around the article.
+
+    A wrapper can be named after what it has beside the text ("no-sidebar").
+    Two of three signs spare a part: it holds all articles the page marks, it
+    holds most of the text outside links, its name is not one of other texts.
+    """
+    order = _in_order(root)
+    named = [n for n in order if n.names and n.tag not in ("article", "main") and BOILERPLATE_NAMES.search(n.names)]
+    if not named:
+        return
+    text, marked = {}, {}
+    for node in reversed(order):
+        inner = [id(p) for p in node.parts if isinstance(p, Node) and not p.cut]
+        own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        text[id(node)] = 0 if node.tag == "a" else own + sum(text[i] for i in inner)
+        is_article = node.tag == "main" or node.tag == "article" and not ONE_COMMENT.search(node.names)
+        marked[id(node)] = is_article + sum(marked[i] for i in inner)
+    for node in named:
+        has_articles = 0 < marked[id(node)] == marked[id(root)]
+        has_most = 2 * text[id(node)] > text[id(root)]
+        node.cut = has_articles + has_most + (not OTHER_TEXTS.search(node.names)) < 2
+
+
 def _measure(root: Node) -> list[Node]:
     """Set every node's density and density sum."""
     order = _in_order(root)
@@ -161,7 +187,9 @@ def _article(root: Node) -> tuple[Node, list[Node], float]:
 
 def main_text(html: str) -> str:
     """The article of a page, one line per block; empty if there is none."""
-    top, path, threshold = _article(parse(html))
+    root = parse(html)
+    _cut_by_name(root)
+    top, path, threshold = _article(root)
     on_path = set(map(id, path))
     blocks, line = [], []
 
