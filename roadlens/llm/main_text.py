@@ -6,8 +6,11 @@ name) are cut off, unless a name belongs to a wrapper around the article. For ev
 tag, lowered by the share of its text that sits in links. A node's density sum
 adds up its child blocks; the subtree with the largest sum is the article's
 core. If the page marks an article around it, that is the article. If not,
-other parts of the page belong to it if they reach the threshold: the lowest
-density on the path from the core up to the body.
+other parts of the page belong to it, each as a whole, if they reach the
+threshold (the lowest density on the path from the core up to the body) or hold
+a paragraph of prose. Density grows with the size of a part, a paragraph's
+length doesn't, so small sections of an article are found as well. Where several
+parts of one element hold prose, the text between and after them belongs to it too.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ BLOCKS = frozenset(
     " header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Characters outside links from which a block counts as a paragraph of prose.
+PROSE_CHARS = 80
 BOILERPLATE = frozenset("head nav footer aside form button select dialog menu".split())
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 BOILERPLATE_NAMES = re.compile(
@@ -55,7 +60,7 @@ SCOPES = frozenset("ul ol dl table td th body html article section div main".spl
 class Node:
     """An element with its own text pieces and children, in page order."""
 
-    __slots__ = ("tag", "parts", "parent", "cut", "names", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parts", "parent", "cut", "names", "chars", "tags", "link_chars", "link_tags", "density", "total", "run", "longest")
 
     def __init__(self, tag: str, parent: Node | None = None, cut: bool = False, names: str = ""):
         self.tag, self.parent, self.cut, self.names, self.parts = tag, parent, cut, names, []
@@ -155,6 +160,9 @@ def _measure(root: Node) -> list[Node]:
         link = node.tag == "a"
         node.link_chars = node.chars if link else sum(p.link_chars for p in inner)
         node.link_tags = link + sum(p.link_tags for p in inner)
+        own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        node.run = 0 if link else own + sum(p.run for p in inner if p.tag not in BLOCKS)
+        node.longest = max([node.run, *(p.longest for p in inner)])
     body = root.link_chars / max(root.chars, 1)
     for node in reversed(order):
         chars, links = node.chars, node.link_chars
@@ -169,6 +177,15 @@ def _measure(root: Node) -> list[Node]:
     return order
 
 
+def _is_text(node: Node) -> bool:
+    """Whether at least half of a part's text is outside links."""
+    return node.chars > 0 and 2 * node.link_chars <= node.chars
+
+
+def _is_prose(node: Node) -> bool:
+    return node.longest >= PROSE_CHARS and _is_text(node)
+
+
 def _article(root: Node) -> tuple[Node, list[Node], float]:
     """The node to read from, the path from there down to the part kept whole, and the threshold.
 
@@ -191,6 +208,8 @@ def main_text(html: str) -> str:
     _cut_by_name(root)
     top, path, threshold = _article(root)
     on_path = set(map(id, path))
+    # Elements on the path with several parts of prose: the article is spread over them.
+    spread = {id(n) for n in path[:-1] if sum(isinstance(p, Node) and not p.cut and _is_prose(p) for p in n.parts) > 1}
     blocks, line = [], []
 
     def end_block() -> None:
@@ -211,8 +230,10 @@ def main_text(html: str) -> str:
         elif not part.cut:
             block = part.tag in BLOCKS
             kept = kept or part is path[-1]
-            if block and not kept and id(part) not in on_path and part.density < threshold and part.tag not in HEADINGS:
-                continue
+            if block and not kept and id(part) not in on_path:
+                kept = part.density >= threshold or part.tag in HEADINGS or _is_prose(part) or id(part.parent) in spread and _is_text(part)
+                if not kept:
+                    continue
             if block:
                 end_block()
                 todo.append((None, kept))
