@@ -4,9 +4,10 @@ Known forms are an assignment to a name like ``password`` or ``api_key``, a
 cloud access key id, and a long hexadecimal string. Beyond these, long strings
 of token characters are searched for random stretches: a window slides over the
 string while the counts of its characters, and with them its Shannon entropy,
-are updated one character at a time. Hexadecimal and base-64 strings have
-limits of their own, since 16 symbols can't reach the entropy of 64. Strings
-known to be harmless are left alone.
+are updated one character at a time. Each stretch of hexadecimal digits, of
+digits with letters of one case, and of base-64 characters has a limit of its
+own, since 16 symbols can't reach the entropy of 64. Strings known to be harmless
+are left alone.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from math import log2
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-KINDS = ("assign", "access", "hex", "random_hex", "random_base64")
+KINDS = ("assign", "access", "hex", "random_hex", "random_alphanumeric", "random_base64")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 ASSIGNMENT = re.compile(
@@ -27,18 +28,23 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX_STRING = re.compile(r"[0-9a-f]{32,}")
 
-WINDOW = 24
+WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
-HEX_ONLY = re.compile(r"[0-9a-fA-F-]+")
-#: Bits per character above which a window counts as random: hexadecimal, then base-64.
-MIN_ENTROPY = {"random_hex": 3.0, "random_base64": 4.0}
-#: Harmless long strings: words and their compounds, plain numbers, UUIDs, paths of words, rules.
+#: Stretches of one character class, and the bits per character from which a window of them
+#: counts as random. About 1 in 100 random windows of the class has less.
+CLASSES = {
+    "random_hex": (re.compile(r"[0-9a-fA-F-]{%d,}" % WINDOW), 2.9),
+    "random_alphanumeric": (re.compile(r"[0-9a-z]{%d,}|[0-9A-Z]{%d,}" % (WINDOW, WINDOW)), 3.4),
+    "random_base64": (re.compile(r"[A-Za-z0-9+/_-]{%d,}" % WINDOW), 3.65),
+}
+#: Harmless long strings: words, numbers and their compounds and paths, UUIDs, rules.
 ALLOWED = (
-    r"[A-Za-z]?[a-z]+(?:[-_/][A-Za-z]?[a-z]+)*",
+    r"[A-Z]?[a-z]+(?:[-_/][A-Z]?[a-z]+)*",
     r"[A-Z]+(?:[-_/][A-Z]+)*",
     r"[0-9]+(?:[-_/][0-9]+)*",
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[-_=+/]+",
+    r"[-_/]*(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*[0-9]{0,4}|[A-Z]+|[0-9]+)(?:[-_/=]+(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*[0-9]{0,4}|[A-Z]+|[0-9]+))*[-_/=]*",
 )
 
 
@@ -70,12 +76,20 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGNMENT.finditer(text) if m.end(2) - m.start(2) >= 8]
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX_STRING.finditer(text)]
+    # Access keys are random all through; other stretches are reported once, for the narrowest class.
+    settled = [(start, end) for start, kind, end in found if kind == 1]
     for m in CANDIDATE.finditer(text):
-        string = m[0]
-        if not allowed.fullmatch(string):
-            kind = "random_hex" if HEX_ONLY.fullmatch(string) else "random_base64"
-            for start, end in random_ranges(string, WINDOW, MIN_ENTROPY[kind]):
-                found.append((m.start() + start, KINDS.index(kind), m.start() + end))
+        if allowed.fullmatch(m[0]):
+            continue
+        for kind, (stretch, min_entropy) in CLASSES.items():
+            for part in stretch.finditer(m[0]):
+                if allowed.fullmatch(part[0]):
+                    continue
+                at = m.start() + part.start()
+                for start, end in random_ranges(part[0], WINDOW, min_entropy):
+                    if not any(a <= at + start and at + end <= b for a, b in settled):
+                        settled.append((at + start, at + end))
+                        found.append((at + start, KINDS.index(kind), at + end))
     return sorted(found)
 
 
@@ -94,7 +108,7 @@ def scan_secrets(docs: DataFrame, keep: Sequence[str] | None = None, allowed: Se
 
     Positions count characters, ends are exclusive; findings are ordered by
     start, then in the order of ``KINDS``. Known forms are always reported,
-    random stretches may overlap them. ``allowed`` are patterns of whole
+    random stretches may overlap them, except in access key ids. ``allowed`` are patterns of whole
     strings that are never random. With ``masked``, ``text`` has the findings
     replaced by a label. Returns the columns ``keep`` of ``docs`` (default:
     all) and ``secrets``, which replaces a column of that name. NULL texts have
