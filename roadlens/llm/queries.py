@@ -1,7 +1,8 @@
 """Corpus preparation jobs over a folder of tables, one function per result.
 
 Tables: ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
-quality, toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+quality, toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
+``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from roadlens.llm.cross_entropy import score_cross_entropy
 from roadlens.llm.decontaminate import mark_contamination, matched_items
 from roadlens.llm.main_text import extract_main_text
 from roadlens.llm.merkle import fingerprint_edits
+from roadlens.llm.neighbours import nearest_vectors
 from roadlens.llm.passages import remove_repeated_passages
 from roadlens.llm.quality import score_quality, train_quality
+from roadlens.llm.runs import periodic_runs
 from roadlens.llm.secrets import scan_secrets
 from roadlens.llm.simhash import near_duplicates
 from roadlens.llm.source_mix import mix_sources
@@ -113,3 +116,23 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest_vectors(corpus_table(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest one, and digests of all runs and of the collapsed text."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    found = found.withColumn("longest", F.named_struct(
+        F.lit("start"), -longest["col2"], F.lit("length"), longest["length"], F.lit("period"), -longest["col3"]
+    ))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
