@@ -112,7 +112,7 @@ def _one_edit_apart(a: str, b: str) -> Column:
     same_start = F.left(col(a, "word"), half) == F.left(col(b, "word"), half)
     return (
         ~(col(a, "shorter") & col(b, "shorter")) & (col(a, "id") != col(b, "id")) & (parts_differ | one_part)
-        & ~(col(a, "suffix") & same_start) & (F.levenshtein(col(a, "word"), col(b, "word"), 1) == 1)
+        & ~(col(a, "suffix") & col(b, "suffix") & same_start) & (F.levenshtein(col(a, "word"), col(b, "word"), 1) == 1)
     )
 
 
@@ -121,8 +121,10 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
 
     ``vocabulary`` has distinct ``word`` with an ``id``.
     """
+    # Both sides of the join read the same columns, so the signatures are made and shuffled once.
+    # Spark can't foresee how many there are, so the hint keeps it from broadcasting them.
     signed = _spread(vocabulary)
-    pairs = signed.alias("a").join(signed.alias("b"), "signature").filter(_one_edit_apart("a", "b"))
+    pairs = signed.alias("a").join(signed.alias("b").hint("merge"), "signature").filter(_one_edit_apart("a", "b"))
     return pairs.groupBy(F.col("a.id").alias("id")).agg(F.count(F.lit(1)).alias("n_near"), F.min("b.id").alias("best"))
 
 

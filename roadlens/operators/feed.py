@@ -29,6 +29,20 @@ def undecodable(feed: DataFrame) -> DataFrame:
     return with_fields(feed, "value").filter(~decodes()).select(*FEED_COLUMNS, "value")
 
 
+def sorted_feed(feed: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Decoded and undecodable messages side by side, so that one pass can write both.
+
+    ``outcome`` is ``decoded`` for rows with typed event columns and
+    ``undecodable`` for rows with the message's ``value``; the other columns are NULL.
+    """
+    split = with_fields(feed, "value").withColumn("_ok", F.coalesce(decodes(), F.lit(False)))
+    split = split.withColumn("_fields", F.when(F.col("_ok"), F.col("_fields")))
+    return split.select(
+        *FEED_COLUMNS, *event_columns(F.col("_fields"), names), F.when(~F.col("_ok"), F.col("value")).alias("value"),
+        F.when(F.col("_ok"), F.lit("decoded")).otherwise(F.lit("undecodable")).alias("outcome"),
+    )
+
+
 def offset_gaps(feed: DataFrame) -> DataFrame:
     """Per topic partition: offset range, rows, distinct offsets, gaps and redeliveries."""
     per_offset = feed.groupBy(*FEED_KEYS).agg(F.count(F.lit(1)).alias("_copies"))

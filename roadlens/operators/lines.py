@@ -81,6 +81,20 @@ def split_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None
     return events, rejected
 
 
+def sorted_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+    """Events and rejected lines side by side, so that one pass can write both.
+
+    ``outcome`` is ``event`` for rows with typed event columns and ``rejected``
+    for rows with the line and its ``reason``; the other columns are NULL.
+    """
+    split = with_fields(lines, line_col).withColumn("reason", reject_reason())
+    valid = F.col("reason").isNull()
+    return split.withColumn("_fields", F.when(valid, F.col("_fields"))).select(
+        *(keep or []), *event_columns(F.col("_fields")), F.when(~valid, F.col(line_col)).alias("line"), "reason",
+        F.when(valid, F.lit("event")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+
+
 def encode_events(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Each event row as a 20-field CSV line (``line``), with ``keep`` columns in front."""
     return events.select(*(keep or []), encode_line(EVENT_COLUMNS).alias("line"))

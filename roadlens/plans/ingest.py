@@ -13,7 +13,7 @@ from roadlens.operators import lines as L
 from roadlens.operators import quality as Q
 from roadlens.plans.common import events, sql_field, sql_split, table
 from roadlens.schema import EVENT_COLUMNS, TOPIC_TRAFFIC, TOPIC_WEATHER
-from roadlens.sources.sinks import write_table, write_topics
+from roadlens.sources.sinks import write_split, write_table, write_topics
 from roadlens.session import run_folder
 from roadlens.sources.tables import read_lines
 
@@ -34,16 +34,16 @@ def event_file_ingest(spark: SparkSession, base: str, out: str | None = None,
     The events go to ``out`` and the rejected lines, with their reason, to
     ``quarantine`` (both default to a fresh folder under the checkpoint
     root). ``lines_path`` reads a raw text file instead of the
-    ``event_lines`` table. Returns the written events.
+    ``event_lines`` table. Each line is read and split once. Returns the
+    written events.
     """
     folder = run_folder(spark, "ingest")
     out = out or f"{folder}/events"
     quarantine = quarantine or f"{folder}/quarantine"
     lines = read_lines(spark, lines_path) if lines_path else _lines(spark, base)
-    good, bad = L.split_lines(lines, keep=["line_no"])
-    write_table(good, out, partition_by=["source"])
-    write_table(bad, quarantine)
-    return spark.read.schema(good.schema).parquet(out).select("line_no", *EVENT_COLUMNS)
+    found = L.sorted_lines(lines, keep=["line_no"])
+    write_split(found, "outcome", {"event": out, "rejected": quarantine}, partition_by=["source"])
+    return spark.read.schema(found.schema).parquet(out).select("line_no", *EVENT_COLUMNS)
 
 
 def malformed_line_quarantine(spark: SparkSession, base: str) -> DataFrame:

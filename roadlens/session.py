@@ -57,9 +57,38 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/roadlens/{name}/{uuid.uuid4().hex}"
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and its (Hadoop) file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its (Hadoop) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True when ``path`` exists on its file system."""
+    hpath, fs = _located(spark, path)
     return bool(fs.exists(hpath))
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none when it doesn't exist."""
+    hpath, fs = _located(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()] if fs.exists(hpath) else []
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder its final place, which must be free; copies only between file systems."""
+    (src, src_fs), (dst, dst_fs) = _located(spark, source), _located(spark, target)
+    if dst_fs.exists(dst):
+        raise FileExistsError(target)
+    dst_fs.mkdirs(dst.getParent())
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    same = src_fs.getUri().equals(dst_fs.getUri())
+    moved = src_fs.rename(src, dst) if same else spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src, dst_fs, dst, True, conf)
+    if not moved:
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    hpath, fs = _located(spark, path)
+    fs.delete(hpath, True)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from roadlens.session import exists, move_folder, remove_folder
+
 # Options by which a document store connector replaces documents on the event id instead of adding them.
 UPSERT_OPTIONS = {"mongodb": {"operationType": "replace", "idFieldList": "event_id"}}
 
@@ -21,6 +25,27 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.save(path)
 
 
+def write_split(df: DataFrame, by: str, paths: dict[str, str], partition_by: list[str] | None = None) -> None:
+    """Write every row to the path of its value of ``by``, in one pass over ``df``.
+
+    The rows are written side by side next to the first path, and each folder
+    is then moved to its own path. A value without rows gives an empty table.
+    An existing path is an error.
+    """
+    spark = df.sparkSession
+    for path in paths.values():
+        if exists(spark, path):
+            raise FileExistsError(path)
+    stage = f"{next(iter(paths.values())).rstrip('/')}-{uuid.uuid4().hex}"
+    write_table(df.filter(df[by].isin(*paths)), stage, partition_by=[by, *(partition_by or [])])
+    for value, path in paths.items():
+        if exists(spark, f"{stage}/{by}={value}"):
+            move_folder(spark, f"{stage}/{by}={value}", path)
+        else:
+            write_table(spark.createDataFrame([], df.drop(by).schema), path)
+    remove_folder(spark, stage)
+
+
 def write_topics(routed: DataFrame, fmt: str = "parquet", path: str | None = None,
                  options: dict | None = None) -> None:
     """Publish ``(topic, value)`` rows, unchanged and without key.

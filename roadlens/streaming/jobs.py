@@ -13,7 +13,6 @@ subscription (``fmt="kafka"`` and ``options``).
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from pyspark.sql.types import (
 )
 
 from roadlens.functions.codes import traffic_label
-from roadlens.ml.model import load_model, predict, weather_features
+from roadlens.ml.model import FEATURES, load_model, predict, weather_features
 from roadlens.operators import documents as docs_ops
 from roadlens.operators import feed as feed_ops
 from roadlens.operators import running
@@ -42,16 +41,6 @@ from roadlens.sources.tables import read_table_stream, read_topic
 from roadlens.streaming import runner
 
 
-@contextmanager
-def kept(batch: DataFrame):
-    """Keep a micro-batch that is used several times, and release it even when a write fails."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
-
-
 @dataclass
 class Folders:
     """Where one run of a stream job keeps its checkpoint and its output."""
@@ -106,7 +95,7 @@ def delay_state_stream(spark: SparkSession, feed_path: str | None = None, city:
     """
     f = Folders.of(spark, "delay_state", checkpoint, out)
     rows = feed_ops.congestion_feed(topic_stream(spark, topic, feed_path, fmt, options), city, topic=topic)
-    q = runner.start_update_log(running.state_aggregates(rows), f.out, f.checkpoint,
+    q = runner.start_update_log(running.state_aggregates(rows), f.out, f.checkpoint, keys=["city"],
                                 available_now=available_now, interval=interval, preview=preview)
     if not available_now:
         return q
@@ -120,41 +109,29 @@ def document_stream(spark: SparkSession, feed_path: str | None = None, city: str
                     topic: str = TOPIC_TRAFFIC, interval: str = runner.DEPLOYED_TRIGGER):
     """Congestion documents of the traffic topic, upserted on the event id.
 
-    Every micro-batch keeps each event's newest delivery and writes it in
-    bulk. With ``sink_format="parquet"`` a batch goes to its own batch folder
-    under ``<out>/documents`` (a retried batch overwrites itself) and readers
-    resolve the newest version per event; with a document store connector
-    (for example ``"mongodb"``) the batch replaces stored documents of the same
-    event; ``sink_options`` adds to the connector's options. Messages that do not decode
-    are set aside in ``<out>/quarantine``.
+    The stream's state holds each event's newest delivery, so a delivery that
+    arrives late never replaces a newer document: the document written for its
+    event is the newest one again. Every micro-batch writes the documents of
+    the events it touched in bulk, to the log under ``<out>/documents`` and,
+    with the format of a document store connector (for example ``"mongodb"``),
+    to the store, where they replace the documents of the same events;
+    ``sink_options`` adds to the connector's options. Messages that do not
+    decode are set aside in ``<out>/quarantine`` by a query of its own.
+    Returns the documents (or both running queries).
     """
     f = Folders.of(spark, "congestion_documents", checkpoint, out)
     feed = topic_stream(spark, topic, feed_path, fmt, options)
-    doc_schema = docs_ops.document_rows(feed, city, topic=topic).schema
-
-    def upsert(raw: DataFrame, batch_id: int) -> None:
-        with kept(raw):
-            runner.batch_writer(f"{f.out}/quarantine")(feed_ops.undecodable(raw), batch_id)
-            batch = docs_ops.document_rows(raw, city, topic=topic)
-            newest = batch.groupBy("event_id").agg(
-                F.max_by(F.struct(*docs_ops.DOC_FIELDS, *docs_ops.DELIVERY_ORDER),
-                         F.struct(*[F.col(c) for c in docs_ops.DELIVERY_ORDER])).alias("_d")
-            ).select("_d.*")
-            if sink_format == "parquet":
-                runner.batch_writer(f"{f.out}/documents")(newest, batch_id)
-            else:
-                write_documents(newest.drop(*docs_ops.DELIVERY_ORDER), sink_format, options=sink_options)
-
-    q = runner.start(feed, f.checkpoint, foreach_batch=upsert, available_now=available_now, interval=interval)
+    newest = docs_ops.newest_documents(docs_ops.document_rows(feed, city, topic=topic))
+    store = None
+    if sink_format != "parquet":
+        store = lambda changed: write_documents(changed, sink_format, options=sink_options)
+    q = runner.start_update_log(newest, f"{f.out}/documents", f"{f.checkpoint}/documents", keys=["event_id"],
+                                available_now=available_now, interval=interval, also=store)
+    bad = runner.start(feed_ops.undecodable(feed), f"{f.checkpoint}/quarantine", path=f"{f.out}/quarantine",
+                       available_now=available_now, interval=interval)
     if not available_now:
-        return q
-    return read_documents(spark, f"{f.out}/documents", doc_schema)
-
-
-def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The newest document of every event from a document batch log."""
-    log = runner.read_batches(spark, path, schema)
-    return docs_ops.newest_documents(log)
+        return q, bad
+    return runner.read_update_log(spark, f"{f.out}/documents", ["event_id"], newest.schema)
 
 
 def congestion_monitor(spark: SparkSession, feed_path: str | None = None, city: str | None = None,
@@ -166,14 +143,14 @@ def congestion_monitor(spark: SparkSession, feed_path: str | None = None, city:
 
     Two queries over the same subscription, each with its own checkpoint
     under ``checkpoint``: the document upsert and the per-city state.
-    Returns ``(statistics, documents)`` (or the two running queries).
+    Returns ``(statistics, documents)`` (or the running queries).
     """
     f = Folders.of(spark, "congestion_monitor", checkpoint, out)
     documents = document_stream(spark, feed_path, city, f"{f.checkpoint}/documents", f"{f.out}/documents",
                                 available_now, fmt, options, topic=topic, interval=interval)
     stats = delay_state_stream(spark, feed_path, city, f"{f.checkpoint}/state", f"{f.out}/state",
                                available_now, fmt, options, interval=interval, topic=topic, preview=preview)
-    return stats, documents
+    return (stats, documents) if available_now else (stats, *documents)
 
 
 def event_delay_stream(spark: SparkSession, events_path: str, checkpoint: str | None = None,
@@ -184,7 +161,7 @@ def event_delay_stream(spark: SparkSession, events_path: str, checkpoint: str |
     base, name = events_path.rsplit("/", 1)
     events = read_table_stream(spark, base, name.removesuffix(".parquet"), max_files_per_trigger)
     rows = with_delay(matching(events, type="Congestion").filter(F.col("city").isNotNull()))
-    q = runner.start_update_log(running.state_aggregates(rows), f.out, f.checkpoint,
+    q = runner.start_update_log(running.state_aggregates(rows), f.out, f.checkpoint, keys=["city"],
                                 available_now=available_now)
     if not available_now:
         return q
@@ -209,28 +186,22 @@ def dedup_stream(spark: SparkSession, feed_path: str | None = None, checkpoint:
 def decode_stream(spark: SparkSession, feed_path: str | None = None, checkpoint: str | None = None,
                   out: str | None = None, available_now: bool = True, fmt: str = "parquet",
                   options: dict | None = None):
-    """Typed event rows of both topics; undecodable messages go to a quarantine folder.
+    """Typed event rows of both topics; undecodable messages are set aside.
 
-    Returns ``(decoded, quarantined)`` read back, or the running query.
+    Each message is decoded once: one pass writes both kinds of rows. Returns ``(decoded, quarantined)`` read back, or the running query.
     """
     f = Folders.of(spark, "feed_decode", checkpoint, out)
     feed = topic_stream(spark, None, feed_path, fmt, options)
     names = ["event_id", "source", "type", "severity", "description", "start_time", "end_time",
              "lat", "lng", "distance_mi", "city", "state"]
-    decoded_schema = feed_ops.decode_feed(feed, names).schema
-    bad_schema = feed_ops.undecodable(feed).schema
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        with kept(batch):
-            runner.batch_writer(f"{f.out}/decoded")(feed_ops.decode_feed(batch, names), batch_id)
-            runner.batch_writer(f"{f.out}/quarantine")(feed_ops.undecodable(batch), batch_id)
-
-    q = runner.start(feed, f.checkpoint, foreach_batch=split, available_now=available_now)
+    q = runner.start(feed_ops.sorted_feed(feed, names), f.checkpoint, available_now=available_now,
+                     foreach_batch=runner.batch_writer(f.out, partition_by="outcome"))
     if not available_now:
         return q
-    decoded = runner.read_batches(spark, f"{f.out}/decoded", decoded_schema).drop(runner.BATCH_COLUMN)
-    bad = runner.read_batches(spark, f"{f.out}/quarantine", bad_schema).drop(runner.BATCH_COLUMN)
-    return decoded, bad
+    return tuple(
+        runner.read_batches(spark, f.out, rows.schema, outcome=outcome).drop(runner.BATCH_COLUMN)
+        for outcome, rows in (("decoded", feed_ops.decode_feed(feed, names)), ("undecodable", feed_ops.undecodable(feed)))
+    )
 
 
 HOURLY_SCHEMA = StructType([
@@ -251,7 +222,7 @@ def hourly_congestion_stream(spark: SparkSession, feed_path: str | None = None,
     f = Folders.of(spark, "hourly_congestion", checkpoint, out)
     rows = feed_ops.hourly_congestion(topic_stream(spark, TOPIC_TRAFFIC, feed_path, fmt, options))
     agg = rows.groupBy("city", "hour").agg(F.count(F.lit(1)).alias("n_events"))
-    q = runner.start_update_log(agg, f.out, f.checkpoint, available_now=available_now)
+    q = runner.start_update_log(agg, f.out, f.checkpoint, keys=["city", "hour"], available_now=available_now)
     if not available_now:
         return q
     return runner.read_update_log(spark, f.out, ["city", "hour"], HOURLY_SCHEMA)
@@ -273,7 +244,7 @@ def accident_count_stream(spark: SparkSession, feed_path: str | None = None,
     agg = rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("n_events"), F.max("arrival_time").alias("last_arrival")
     )
-    q = runner.start_update_log(agg, f.out, f.checkpoint, available_now=available_now)
+    q = runner.start_update_log(agg, f.out, f.checkpoint, keys=["city"], available_now=available_now)
     if not available_now:
         return q
     return runner.read_update_log(spark, f.out, ["city"], ACCIDENT_SCHEMA)
@@ -333,42 +304,38 @@ def scoring_stream(spark: SparkSession, model_path: str, feed_path: str | None =
     """Predict a traffic type for every weather message; set aside the ones that cannot be scored.
 
     The model is loaded once, when the job starts. Messages that do not
-    decode or lack coordinates go to ``<out>/quarantine`` with their topic
-    coordinates. With ``preview`` the first ``preview`` predictions of every
-    batch are printed. Returns ``(scored, quarantined)`` or the running query.
+    decode or lack coordinates are set aside with their topic coordinates and
+    the reason. One pass decodes, scores and writes a batch. With ``preview``
+    the first ``preview`` predictions of every batch are printed. Returns
+    ``(scored, quarantined)`` or the running query.
     """
     f = Folders.of(spark, "weather_scoring", checkpoint, out)
     model = load_model(model_path)
     feed = topic_stream(spark, topic, feed_path, fmt, options)
-    names = ["event_id", "type", "severity", "lat", "lng", "city"]
+    events = feed_ops.sorted_feed(feed, ["event_id", "type", "severity", "lat", "lng", "city"])
+    located = F.col("lat").isNotNull() & F.col("lng").isNotNull()
+    reason = F.when(F.col("outcome") == "undecodable", F.lit("decode")).when(~located, F.lit("coordinates"))
+    events = events.withColumn("reason", reason).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("scored")).otherwise(F.lit("quarantine")))
+    # The model takes no NULLs. Rows that can't be scored get a value that is never read.
+    features = weather_features(events.fillna(0.0, ["lat", "lng"]), [*feed_ops.FEED_COLUMNS, "event_id", "city", "reason", "outcome"])
+    rows = predict(model, features)
+    write = runner.batch_writer(f.out, partition_by="outcome")
+    scored_columns = ["event_id", "city", *FEATURES, "prediction", "predicted_type"]
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        with kept(batch):
-            events = feed_ops.decode_feed(batch, names)
-            scored = predict(model, weather_features(events, ["event_id", "city"]))
-            runner.batch_writer(f"{f.out}/scored")(scored, batch_id)
-            if preview:
-                scored.show(preview, truncate=False)
-            located = F.col("lat").isNotNull() & F.col("lng").isNotNull()
-            unlocated = events.filter(~located).select(*feed_ops.FEED_COLUMNS, F.lit("coordinates").alias("reason"))
-            bad = feed_ops.undecodable(batch).select(*feed_ops.FEED_COLUMNS, F.lit("decode").alias("reason"))
-            runner.batch_writer(f"{f.out}/quarantine")(bad.unionByName(unlocated), batch_id)
-
-    sample = weather_features(feed_ops.decode_feed(feed, names), ["event_id", "city"])
-    scored_schema = StructType(list(sample.schema.fields) + [
-        StructField("prediction", IntegerType()), StructField("predicted_type", StringType())
-    ])
-    q = runner.start(feed, f.checkpoint, foreach_batch=score, available_now=available_now)
+        write(batch, batch_id)
+        if preview:
+            written = runner.read_batch(batch.sparkSession, f.out, batch_id, rows.schema)
+            written.filter("outcome = 'scored'").select(*scored_columns).show(preview, truncate=False)
+
+    q = runner.start(rows, f.checkpoint, foreach_batch=score, available_now=available_now)
     if not available_now:
         return q
-    scored = runner.read_batches(spark, f"{f.out}/scored", scored_schema).drop(runner.BATCH_COLUMN)
-    bad_schema = StructType([
-        StructField("topic", StringType()), StructField("partition_id", IntegerType()),
-        StructField("offset_id", LongType()), StructField("arrival_time", TimestampType()),
-        StructField("reason", StringType()),
-    ])
-    bad = runner.read_batches(spark, f"{f.out}/quarantine", bad_schema).drop(runner.BATCH_COLUMN)
-    return scored, bad
+    return tuple(
+        runner.read_batches(spark, f.out, rows.select(*columns).schema, outcome=outcome).drop(runner.BATCH_COLUMN)
+        for outcome, columns in (("scored", scored_columns), ("quarantine", [*feed_ops.FEED_COLUMNS, "reason"]))
+    )
 
 
 MIX_SCHEMA = StructType([
@@ -388,7 +355,7 @@ def prediction_mix_stream(spark: SparkSession, model_path: str, feed_path: str |
                                   ["event_id", "type", "severity", "lat", "lng", "city"])
     scored = predict(model, weather_features(events, ["event_id", "city"]))
     agg = scored.groupBy("city", "predicted_type").agg(F.count(F.lit(1)).alias("n_events"))
-    q = runner.start_update_log(agg, f.out, f.checkpoint, available_now=available_now)
+    q = runner.start_update_log(agg, f.out, f.checkpoint, keys=["city", "predicted_type"], available_now=available_now)
     if not available_now:
         return q
     return runner.read_update_log(spark, f.out, ["city", "predicted_type"], MIX_SCHEMA)
@@ -442,12 +409,15 @@ def prediction_review_stream(spark: SparkSession, model_path: str, feed_path: st
         return events.select(*WHERE_AND_WHEN, traffic_label("type").alias("label")).filter("label <> -1")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with kept(batch):
+        # The batch comes out of the state that drops copies, so it is kept for both writes.
+        batch.persist()
+        try:
             runner.batch_writer(f"{f.out}/traffic")(labelled_traffic(batch), batch_id)
-            scored = scored_weather(batch)
-            runner.batch_writer(f"{f.out}/scored")(scored, batch_id)
-            if preview:
-                scored.show(preview, truncate=False)
+            runner.batch_writer(f"{f.out}/scored")(scored_weather(batch), batch_id)
+        finally:
+            batch.unpersist()
+        if preview:
+            runner.read_batch(batch.sparkSession, f"{f.out}/scored", batch_id).show(preview, truncate=False)
 
     q = runner.start(feed, f.checkpoint, foreach_batch=store, available_now=available_now)
     if not available_now:

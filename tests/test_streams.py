@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from conftest import folder
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from roadlens.ml import model as M
@@ -15,6 +16,7 @@ from roadlens.operators import running
 from roadlens.operators.pair_reports import prediction_hits
 from roadlens.schema import FEED_SCHEMA
 from roadlens.streaming import jobs as J
+from roadlens.streaming import runner
 
 HEADER = ("EventId,Source,Type,Severity,TMC,Description,StartTime(UTC),EndTime(UTC),TimeZone,LocationLat,"
           "LocationLng,Distance(mi),AirportCode,Number,Street,Side,City,County,State,ZipCode")
@@ -105,6 +107,60 @@ def test_documents_keep_newest_delivery(spark, tmp_path):
     assert sorted((r.event_id, r.duration) for r in docs.collect()) == [("T-1", 9), ("T-2", 1)]
 
 
+def test_older_delivery_never_replaces_a_stored_document(spark, tmp_path, monkeypatch):
+    """A stand-in for a document store, which replaces documents of the same event like the real one."""
+    store, writes = {}, []
+
+    def replace(docs, fmt, options=None):
+        writes.append(fmt)
+        store.update({r.event_id: r.duration for r in docs.collect()})
+
+    monkeypatch.setattr(J, "write_documents", replace)
+    feed_dir, at = str(tmp_path / "feed"), {"checkpoint": str(tmp_path / "ck"), "out": str(tmp_path / "out")}
+    batches = [[_msg(0, _line("T-1", "9"), 5), _msg(1, _line("T-2", "4"), 1)], [_msg(2, _line("T-1", "5"), 2)], [_msg(3, _line("T-2", "6"), 3)]]
+    for n, (rows, want) in enumerate(zip(batches, [{"T-1": 9, "T-2": 4}, {"T-1": 9, "T-2": 4}, {"T-1": 9, "T-2": 6}])):
+        _write_batch(spark, feed_dir, f"part={n}", rows)
+        docs = J.document_stream(spark, feed_dir + "/*", sink_format="mongodb", **at)
+        assert store == want == {r.event_id: r.duration for r in docs.collect()}
+    assert writes == ["mongodb"] * 3
+
+
+def test_log_readers_open_a_bounded_number_of_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "SNAPSHOT_EVERY", 10)
+    log, schema = str(tmp_path / "log"), "city string, n long"
+    write = runner.batch_writer(log)
+    frame = lambda b: spark.createDataFrame([(f"c{b % 7}", b), ("all", b)], schema).coalesce(1)
+    for b in range(34):
+        write(frame(b), b)
+        if b % 10 == 9:
+            runner.write_snapshot(spark, log, ["city"], frame(0).schema, b)
+    want = {f"c{k}": max(b for b in range(34) if b % 7 == k) for k in range(7)} | {"all": 33}
+    read = lambda: {r.city: r.n for r in runner.read_update_log(spark, log, ["city"], frame(0).schema).collect()}
+    assert read() == want
+    assert len(runner.log_folders(spark, log)) == 5  # the snapshot of batch 29 and batches 30 to 33
+    # A snapshot that was cut off before it ended is not read.
+    (tmp_path / "log/_snapshots/batch_id=33").mkdir()
+    assert read() == want and len(runner.log_folders(spark, log)) == 5
+    # A batch that is run again after its snapshot was written changes nothing.
+    write(frame(29), 29)
+    runner.write_snapshot(spark, log, ["city"], frame(0).schema, 29)
+    assert read() == want
+
+
+def test_stream_writes_snapshots_and_survives_a_failed_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "SNAPSHOT_EVERY", 2)
+    feed_dir, at = str(tmp_path / "feed"), {"checkpoint": str(tmp_path / "ck"), "out": str(tmp_path / "out")}
+    run = lambda n: (_write_batch(spark, feed_dir, f"part={n}", [_msg(n, _line(f"T-{n}", str(n)), n)]),
+                     [r.n_events for r in J.delay_state_stream(spark, feed_dir + "/*", **at).collect()])[1]
+    assert [run(0), run(1), run(2)] == [[1], [2], [3]]
+    assert len(runner.log_folders(spark, at["out"])) == 2
+    with monkeypatch.context() as broken:
+        broken.setattr(runner, "write_snapshot", lambda *a: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            run(3)
+    assert run(4) == [5]
+
+
 def test_decode_stream_quarantines_bad_messages(spark, tmp_path):
     feed_dir = str(tmp_path / "feed")
     _write_batch(spark, feed_dir, "part=1", [_msg(0, _line("T-1", "5")), _msg(1, "cut,off"), _msg(2, "")])
@@ -125,8 +181,6 @@ def test_continuous_trigger_runs_and_stops(spark, tmp_path):
         q.processAllAvailable()
     finally:
         q.stop()
-    from roadlens.streaming import runner
-
     state = running.finish_state(runner.read_update_log(spark, out, ["city"], J.STATE_SCHEMA)).collect()
     assert [(r.min_delay, r.max_delay, r.n_events) for r in state] == [(5, 9, 3)]
 
