@@ -33,13 +33,17 @@ condition is turned into extra equi-join keys instead:
 
 Most rows are expanded into one or two rows, those of cities with long
 intervals into a handful, and every bucket is a separate join key, so the busiest
-city is spread over many tasks. A single long interval draws all rows of its city into
-one wide bucket as visitors. So wide buckets are cut into parts: visitors are
-dealt over the parts by a hash, and the few long rows are copied to each.
+city is spread over many tasks. Some keys are crowded all the same: a single long interval
+draws all rows of its city into one wide bucket as visitors, and a city may see
+very many events within two hours. So the rows at every key are counted first,
+and crowded keys are cut into parts: each side is dealt over its own parts by a
+hash and copied to those of the other side, so every pair still meets once.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +56,8 @@ DEFAULT_RADIUS_M = 5000.0
 BASE_SECONDS = 2 * 3600
 FACTOR = 16
 LEVELS = 6  # 2 h, 32 h, 21 d, 341 d, 15 y, 243 y
-# Parts of a bucket on each level (the last value serves all further ones): wide buckets hold many visitors.
-PARTS = (1, 1, 8, 64)
+# A join key with more rows of one side is cut into parts.
+MAX_KEY_ROWS = 20_000
 
 
 def level_widths(base_seconds: int = BASE_SECONDS, factor: int = FACTOR, levels: int = LEVELS) -> list[int]:
@@ -158,31 +162,78 @@ def _emit(df: DataFrame, prefix: str, widths: list[int], met: Column, natives_tw
     keyed = df.withColumn("_lb", F.explode(all_keys))
     scratch = [f"_b{k}{end}" for k in range(len(widths)) for end in ("lo", "hi")]
     keyed = keyed.select("*", "_lb._level", "_lb._bucket", "_lb._role").drop("_lb", *scratch)
-    # Each role has one side copied to all parts and the other dealt over them, so pairs meet once.
-    parts = F.element_at(F.array(*[F.lit(PARTS[min(k, len(PARTS) - 1)]) for k in range(len(widths))]), F.col("_level") + 1)
-    own = F.pmod(F.hash(lo, hi, f"{prefix}lat", f"{prefix}lng"), parts)
-    copied = F.col("_role") == F.lit(1 if natives_twice else 0)
-    return keyed.withColumn("_part", F.explode(F.when(copied, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))))
+    return keyed
+
+
+def _deal(keyed: DataFrame, prefix: str, splits: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal the rows of crowded keys over the parts of their own side, copied to each part of the other side."""
+    own, other = ("_tp", "_wp") if prefix == "t_" else ("_wp", "_tp")
+    parts = lambda c: F.coalesce(c, F.lit(1))
+    dealt = F.pmod(F.hash(f"{prefix}_lo", f"{prefix}_hi", f"{prefix}lat", f"{prefix}lng"), parts(F.col(own)))
+    pieces = F.transform(F.sequence(F.lit(0), parts(F.col(other)) - 1), lambda i: F.struct(dealt.alias(own), i.alias(other)))
+    return keyed.join(splits, keys, "left").withColumn("_piece", F.explode(pieces)).drop("_tp", "_wp").select("*", "_piece.*").drop("_piece")
+
+
+@dataclass
+class Load:
+    """What the rows of both sides say about the join keys: the levels in use, and how to cut crowded keys."""
+
+    levels: DataFrame  # _k0, ..., _t_levels, _w_levels
+    splits: DataFrame  # _k0, ..., _level, _bucket, _role, _tp, _wp
 
 
-def coarse_levels(rows: DataFrame, keys: list[str], is_traffic: Column, widths: list[int]) -> DataFrame:
-    """Per key, the levels above the first that are native to a traffic row and to a weather row, as bits.
+def measure_load(rows: DataFrame, keys: list[str], is_traffic: Column, widths: list[int],
+                 max_key_rows: int | None = None) -> Load:
+    """Count both sides' rows in one scan, by key, native level and bucket.
 
-    Columns ``_k0, ..., _t_levels, _w_levels``. Only keys with long intervals
-    have a row. The table is written, so Spark knows its size when it joins it
-    and broadcasts it only if it is small.
+    The counts tell which levels above the first are native to a row of either
+    side of a key, as bits, and how many rows meet at every join key: natives
+    of its level, and visitors from finer ones. A key where one side has over
+    ``max_key_rows`` rows gets that many more parts for it. Only keys with long
+    intervals or crowded buckets have rows in the results. Both tables are
+    written, so Spark knows their size when it joins them and broadcasts them
+    only if they are small.
     """
-    longer = rows.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-        is_traffic.alias("_traffic"), native_level(widths).alias("_native"),
-    ).filter("_native > 0").withColumn("_bit", F.expr("shiftleft(1, _native)"))
-    found = longer.groupBy(*[f"_k{i}" for i in range(len(keys))]).agg(*[
-        F.coalesce(F.bit_or(F.when(side, F.col("_bit"))), F.lit(0)).alias(name)
-        for name, side in (("_t_levels", F.col("_traffic")), ("_w_levels", ~F.col("_traffic")))
+    spark = rows.sparkSession
+    most = max_key_rows or MAX_KEY_ROWS
+    by_key = [f"_k{i}" for i in range(len(keys))]
+    placed = rows.select(*[F.col(k).alias(n) for k, n in zip(keys, by_key)], is_traffic.alias("_traffic"),
+                         native_level(widths).alias("_native"), F.unix_micros("start_time").alias("_s"), F.unix_micros("end_time").alias("_e"))
+    width = f"element_at(array({', '.join(f'{x}L' for x in widths)}), _native + 1)"
+    # Intervals that touch two buckets count in both.
+    touched = F.array_distinct(F.array(_bucket_sql("_s", width), _bucket_sql("_e", width)))
+    counts = placed.withColumn("_bucket", F.explode(touched)).groupBy(*by_key, "_native", "_bucket").agg(
+        F.count_if(F.col("_traffic")).alias("_t"), F.count_if(~F.col("_traffic")).alias("_w")
+    )
+    folder = run_folder(spark, "join_load")
+    write_table(counts, f"{folder}/counts")
+    counts = spark.read.schema(counts.schema).parquet(f"{folder}/counts")
+
+    bit = F.expr("shiftleft(1, _native)")
+    levels = counts.filter("_native > 0").groupBy(*by_key).agg(*[
+        F.coalesce(F.bit_or(F.when(F.col(n) > 0, bit)), F.lit(0)).alias(name) for n, name in (("_t", "_t_levels"), ("_w", "_w_levels"))
     ])
-    folder = f"{run_folder(rows.sparkSession, 'levels')}/levels"
-    write_table(found, folder)
-    return rows.sparkSession.read.schema(found.schema).parquet(folder)
+    # A bucket of a coarser level also sees the rows of the finer buckets inside it, as visitors.
+    ratio = widths[1] // widths[0]
+    finer = counts.withColumn("_up", F.explode(F.sequence(F.col("_native"), F.lit(len(widths) - 1)))).withColumn(
+        "_bucket", F.floor(F.col("_bucket") / F.pow(F.lit(float(ratio)), F.col("_up") - F.col("_native"))).cast("long"))
+    native = F.col("_native") == F.col("_up")
+    total = lambda side, which: F.coalesce(F.sum(F.when(which, F.col(side))), F.lit(0))
+    met = finer.groupBy(*by_key, F.col("_up").alias("_level"), "_bucket").agg(
+        total("_t", native).alias("_tn"), total("_t", ~native).alias("_tv"), total("_w", native).alias("_wn"), F.sum("_w").alias("_wa")
+    )
+    # Role 0 joins traffic natives with all weather, role 1 traffic visitors with weather natives.
+    roles = F.array(F.struct(F.lit(0).alias("_role"), F.col("_tn").alias("_t"), F.col("_wa").alias("_w")),
+                    F.struct(F.lit(1).alias("_role"), F.col("_tv").alias("_t"), F.col("_wn").alias("_w")))
+    parts = lambda side: F.ceil(F.greatest(F.col(side), F.lit(1)) / most).cast("int")
+    splits = met.select(*by_key, "_level", "_bucket", F.inline(roles)).filter(
+        f"_t > 0 AND _w > 0 AND greatest(_t, _w) > {most}"
+    ).select(*by_key, "_level", "_bucket", "_role", parts("_t").alias("_tp"), parts("_w").alias("_wp"))
+    tables = []
+    for name, found in (("levels", levels), ("splits", splits)):
+        write_table(found, f"{folder}/{name}")
+        tables.append(spark.read.schema(found.schema).parquet(f"{folder}/{name}"))
+    return Load(*tables)
 
 
 def space_time_join(
@@ -193,16 +244,16 @@ def space_time_join(
     base_seconds: int = BASE_SECONDS,
     factor: int = FACTOR,
     levels: int = LEVELS,
-    coarse: DataFrame | None = None,
+    load: Load | None = None,
 ) -> DataFrame:
     """All (traffic, weather) row pairs matching on keys, radius and containment.
 
     The output has every traffic column prefixed ``t_``, every weather column
     prefixed ``w_`` and ``distance_m``. One shuffle per side and one
-    equi-join on ``(keys, level, bucket, role, part)``: role 0 joins traffic natives
+    equi-join on ``(keys, level, bucket, role, parts)``: role 0 joins traffic natives
     with weather natives and visitors, role 1 traffic visitors with weather
-    natives. ``coarse`` passes the ``coarse_levels`` of both sides where they
-    can be found in one scan.
+    natives. ``load`` passes what ``measure_load`` found where both sides can
+    be measured in one scan.
     """
     keys = list(keys)
     widths = level_widths(base_seconds, factor, levels)
@@ -211,14 +262,14 @@ def space_time_join(
         key_ok = key_ok & F.col(k).isNotNull()
     located = F.col("lat").isNotNull() & F.col("lng").isNotNull()
     traffic, weather = traffic.filter(key_ok & located), weather.filter(key_ok & located)
-    if coarse is None:
+    if load is None:
         used = [*keys, "start_time", "end_time"]
         sides = [df.select(*used, F.lit(side).alias("_side")) for df, side in ((traffic, True), (weather, False))]
-        coarse = coarse_levels(sides[0].union(sides[1]), keys, F.col("_side"), widths)
+        load = measure_load(sides[0].union(sides[1]), keys, F.col("_side"), widths)
     by_key = [f"_k{i}" for i in range(len(keys))]
-    t = _prepare(traffic, "t_", keys, widths).join(coarse.select(*by_key, "_w_levels"), by_key, "left")
-    w = _prepare(weather, "w_", keys, widths).join(coarse.select(*by_key, "_t_levels"), by_key, "left")
-    join_cols = [*by_key, "_level", "_bucket", "_role", "_part"]
+    t = _prepare(traffic, "t_", keys, widths).join(load.levels.select(*by_key, "_w_levels"), by_key, "left")
+    w = _prepare(weather, "w_", keys, widths).join(load.levels.select(*by_key, "_t_levels"), by_key, "left")
+    met_at = [*by_key, "_level", "_bucket", "_role"]
 
     t_keyed = _emit(t, "t_", widths, F.coalesce("_w_levels", F.lit(0)), natives_twice=False).drop("_w_levels")
     w_keyed = _emit(w, "w_", widths, F.coalesce("_t_levels", F.lit(0)), natives_twice=True).drop("_t_levels")
@@ -232,7 +283,8 @@ def space_time_join(
                           F.col("w_start_time"), F.col("w_end_time"))
         & within_radius(F.col("t_lat"), F.col("t_lng"), F.col("w_lat"), F.col("w_lng"), radius_m)
     )
-    pairs = t_keyed.join(w_keyed, join_cols).filter(cond)
+    t_dealt, w_dealt = (_deal(rows, side, load.splits, met_at) for rows, side in ((t_keyed, "t_"), (w_keyed, "w_")))
+    pairs = t_dealt.join(w_dealt, [*met_at, "_tp", "_wp"]).filter(cond)
     out_cols = [c for c in pairs.columns if c.startswith(("t_", "w_")) and not c.startswith(("t__", "w__"))]
     dist = haversine_m(F.col("t_lat"), F.col("t_lng"), F.col("w_lat"), F.col("w_lng")).alias("distance_m")
     return pairs.select(*out_cols, dist)
@@ -248,13 +300,13 @@ def event_pairs(
     needed = list(dict.fromkeys([*columns, *keys, "start_time", "end_time", "lat", "lng"]))
     traffic = by_source(events, "T").select(*needed)
     weather = by_source(events, "W").select(*needed)
-    # The levels of both sides come from one scan.
+    # Both sides are measured in one scan.
     usable = F.col("lat").isNotNull() & F.col("lng").isNotNull()
     for k in keys:
         usable = usable & F.col(k).isNotNull()
     both = events.filter(F.col("source").isin("T", "W") & usable)
-    coarse = coarse_levels(both, list(keys), F.col("source") == "T", level_widths())
-    return space_time_join(traffic, weather, keys, radius_m, coarse=coarse)
+    load = measure_load(both, list(keys), F.col("source") == "T", level_widths())
+    return space_time_join(traffic, weather, keys, radius_m, load=load)
 
 
 def weather_traffic_pairs(events: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:

@@ -66,6 +66,16 @@ FEED_SCHEMA = StructType(
     ]
 )
 
+# Later event files, one row per delivered line.
+UPDATE_SCHEMA = StructType(
+    [
+        StructField("delivery_id", LongType(), True),
+        StructField("batch_no", LongType(), True),
+        StructField("sent_time", TimestampType(), True),
+        StructField("line", StringType(), True),
+    ]
+)
+
 # Stored congestion document.
 DOCUMENT_SCHEMA = StructType(
     [
@@ -114,5 +124,5 @@ __all__ = [
     "CSV_HEADER", "DELAY_STATE_SCHEMA", "DOCUMENT_COLUMNS",
     "DOCUMENT_SCHEMA", "EVENT_COLUMNS", "EVENT_SCHEMA", "FEED_SCHEMA",
     "LINE_SCHEMA", "NUMBER_COLUMNS", "TIME_COLUMNS",
-    "TOPIC_TRAFFIC", "TOPIC_WEATHER", "TRAFFIC_TYPES", "WEATHER_TYPES",
+    "TOPIC_TRAFFIC", "TOPIC_WEATHER", "TRAFFIC_TYPES", "UPDATE_SCHEMA", "WEATHER_TYPES",
 ]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadlens.operators.lines import split_lines
 from roadlens.schema import (
@@ -17,6 +18,7 @@ from roadlens.schema import (
     EVENT_SCHEMA,
     FEED_SCHEMA,
     LINE_SCHEMA,
+    UPDATE_SCHEMA,
 )
 from roadlens.session import ensure_utc
 
@@ -29,6 +31,7 @@ TABLE_SCHEMAS = {
     "feed_messages": FEED_SCHEMA,
     "congestion_docs": DOCUMENT_SCHEMA,
     "delay_state": DELAY_STATE_SCHEMA,
+    "event_updates": UPDATE_SCHEMA,
 }
 
 
@@ -63,6 +66,12 @@ def read_table_stream(
     return reader.parquet(_stream_path(table_path(base, name)))
 
 
+def read_files_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Streaming read of the Parquet files that arrive in a folder or match a pattern."""
+    ensure_utc(spark)
+    return spark.readStream.schema(schema).parquet(path)
+
+
 def read_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The typed event table.
 

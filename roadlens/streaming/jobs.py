@@ -32,12 +32,13 @@ from roadlens.ml.model import FEATURES, load_model, predict, weather_features
 from roadlens.operators import documents as docs_ops
 from roadlens.operators import feed as feed_ops
 from roadlens.operators import running
+from roadlens.operators import updates as update_ops
 from roadlens.operators.filters import matching
 from roadlens.operators.reports import with_delay
-from roadlens.schema import TOPIC_TRAFFIC, TOPIC_WEATHER
+from roadlens.schema import DOCUMENT_SCHEMA, TOPIC_TRAFFIC, TOPIC_WEATHER, UPDATE_SCHEMA
 from roadlens.session import run_folder
 from roadlens.sources.sinks import write_documents
-from roadlens.sources.tables import read_table_stream, read_topic
+from roadlens.sources.tables import read_files_stream, read_table_stream, read_topic
 from roadlens.streaming import runner
 
 
@@ -134,6 +135,43 @@ def document_stream(spark: SparkSession, feed_path: str | None = None, city: str
     return runner.read_update_log(spark, f"{f.out}/documents", ["event_id"], newest.schema)
 
 
+VERSIONED_SCHEMA = StructType([
+    *[f for f in DOCUMENT_SCHEMA.fields if f.name != "doc_id"],
+    StructField("sent_time", TimestampType()), StructField("delivery_id", LongType()),
+    StructField("n_received", LongType()), StructField("n_stale", LongType()),
+])
+
+
+def versioned_document_stream(spark: SparkSession, updates_path: str, checkpoint: str | None = None,
+                              out: str | None = None, available_now: bool = True):
+    """Congestion documents of event files that send an event again whenever it develops.
+
+    Each micro-batch is decoded in one pass, which also sets aside the lines
+    that are no event (``outcome`` is ``rejected`` in ``<out>/deliveries``).
+    Its congestion documents are merged into those stored by earlier batches:
+    a document only gives way to a newer version, whatever file brought it.
+    A batch that is run again sees the store as it was before it. Returns the
+    documents with the number of deliveries and of those that came too late.
+    """
+    f = Folders.of(spark, "versioned_documents", checkpoint, out)
+    lines = read_files_stream(spark, updates_path, UPDATE_SCHEMA)
+    decoded = update_ops.decoded_updates(lines)
+    deliveries, store = f"{f.out}/deliveries", f"{f.out}/documents"
+    write, keys = runner.batch_writer(deliveries, partition_by="outcome"), ["event_id"]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        write(batch, batch_id)
+        arrived = runner.read_batch(session, deliveries, batch_id, batch.schema)
+        stored = runner.read_update_log(session, store, keys, VERSIONED_SCHEMA, before=batch_id)
+        merged = update_ops.merge_versions(stored, update_ops.congestion_versions(arrived))
+        runner.batch_writer(store)(merged.select(*VERSIONED_SCHEMA.names), batch_id)
+        runner.snapshot_if_due(session, store, keys, VERSIONED_SCHEMA, batch_id)
+
+    q = runner.start(decoded, f.checkpoint, foreach_batch=merge, available_now=available_now)
+    return runner.read_update_log(spark, store, keys, VERSIONED_SCHEMA) if available_now else q
+
+
 def congestion_monitor(spark: SparkSession, feed_path: str | None = None, city: str | None = None,
                        checkpoint: str | None = None, out: str | None = None,
                        available_now: bool = True, fmt: str = "parquet", options: dict | None = None,

@@ -106,8 +106,7 @@ def start_update_log(
             also(changed)
         if preview:
             changed.show(preview, truncate=False)
-        if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
-            write_snapshot(batch.sparkSession, path, keys, batch.schema, batch_id)
+        snapshot_if_due(batch.sparkSession, path, keys, batch.schema, batch_id)
 
     return start(
         agg_stream, checkpoint, output_mode="update", foreach_batch=write_and_show,
@@ -174,9 +173,15 @@ def write_snapshot(spark: SparkSession, path: str, keys: list[str], schema: Stru
     batch_writer(_snapshots(path))(_latest(spark, folders, keys, schema), batch_id)
 
 
-def read_update_log(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
-    """Latest logged version of every group (the current state of the aggregation)."""
-    return _latest(spark, log_folders(spark, path), keys, schema).select(*schema.fieldNames())
+def snapshot_if_due(spark: SparkSession, path: str, keys: list[str], schema: StructType, batch_id: int) -> None:
+    """Write a snapshot after every ``SNAPSHOT_EVERY`` batches."""
+    if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+        write_snapshot(spark, path, keys, schema, batch_id)
+
+
+def read_update_log(spark: SparkSession, path: str, keys: list[str], schema: StructType, before: int | None = None) -> DataFrame:
+    """Latest logged version of every group (the current state of the aggregation), or the one ``before`` a batch."""
+    return _latest(spark, log_folders(spark, path, before), keys, schema).select(*schema.fieldNames())
 
 
 def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

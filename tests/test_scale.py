@@ -46,8 +46,21 @@ def _hot_city(spark, n_traffic: int, n_weather: int):
         "string", "string"])])
 
 
-def test_hot_city_join_is_exact_and_spread(spark):
-    events = _hot_city(spark, 4000, 800).cache()
+def _join_keys(events, most):
+    """The rows of both sides at every join key, after crowded keys were cut."""
+    widths, at = P.level_widths(), ["_k0", "_level", "_bucket", "_role"]
+    load = P.measure_load(events, ["city"], F.col("source") == "T", widths, most)
+    counts = []
+    for source, side, met in (("T", "t_", "_w_levels"), ("W", "w_", "_t_levels")):
+        rows = P._prepare(events.filter(F.col("source") == source), side, ["city"], widths).join(load.levels, "_k0", "left")
+        keyed = P._emit(rows, side, widths, F.coalesce(met, F.lit(0)), natives_twice=side == "w_")
+        # A row has at most two buckets per level, for each role it plays.
+        assert keyed.count() <= 2 * len(widths) * rows.count() * (1 + (side == "w_"))
+        counts.append(P._deal(keyed, side, load.splits, at).groupBy(*at, "_tp", "_wp").agg(F.count(F.lit(1)).alias(f"n_{side}")))
+    return counts[0].join(counts[1], [*at, "_tp", "_wp"])
+
+
+def _assert_plain_pairs(events):
     bucketed = P.event_pairs(events)
     plain = plain_join(events.filter("source = 'T'"), events.filter("source = 'W'"))
     key = F.pmod(F.xxhash64("t_event_id", "w_event_id"), F.lit(1_000_003))
@@ -55,22 +68,31 @@ def test_hot_city_join_is_exact_and_spread(spark):
     b = plain.agg(F.count(F.lit(1)), F.sum(key)).first()
     assert tuple(a) == tuple(b) and a[0] > 0
 
-    widths = P.level_widths()
-    t = P._prepare(events.filter("source = 'T'"), "t_", ["city"], widths)
-    keyed = P._emit(t, "t_", widths, F.lit(-1), natives_twice=False)
-    n_rows, n_keyed = t.count(), keyed.count()
-    # A row has at most two buckets per level; only rows with long intervals are copied to several parts.
-    assert n_keyed <= 2 * len(widths) * n_rows
-    largest = keyed.groupBy("_level", "_bucket", "_role", "_part").count().agg(F.max("count")).first()[0]
+
+def test_hot_city_join_is_exact_and_spread(spark, monkeypatch):
+    monkeypatch.setattr(P, "MAX_KEY_ROWS", 250)
+    events = _hot_city(spark, 4000, 800).cache()
+    _assert_plain_pairs(events)
     # Decades-long weather draws every row into one wide bucket; no part of it holds a tenth of the city.
-    assert largest < n_rows / 10
+    assert _join_keys(events, 250).agg(F.max("n_t_")).first()[0] < 4000 / 10
+
+
+def test_city_crowded_into_two_hours_is_spread(spark, monkeypatch):
+    """All events start within two hours, and half of them reach into the next two."""
+    monkeypatch.setattr(P, "MAX_KEY_ROWS", 250)
+    start = F.timestamp_seconds(F.lit(1_500_004_800) + F.monotonically_increasing_id() % 7000)
+    events = _hot_city(spark, 3000, 1500).withColumn("start_time", start)
+    events = events.withColumn("end_time", F.timestamp_seconds(F.unix_seconds("start_time") + 60 + F.hash("event_id") % 50)).cache()
+    _assert_plain_pairs(events)
+    largest = _join_keys(events, 250).agg(F.max("n_t_"), F.max("n_w_")).first()
+    assert largest[0] < 3000 / 8 and largest[1] < 1500 / 4
 
 
 def test_long_intervals_widen_the_search_in_their_city_only(spark):
     hot = _hot_city(spark, 300, 100)
     short = hot.filter(F.expr("abs(unix_seconds(end_time) - unix_seconds(start_time)) < 7200"))
     events = hot.unionByName(short.withColumn("city", F.lit("Calm City")))
-    levels = P.coarse_levels(events, ["city"], F.col("source") == "T", P.level_widths())
+    levels = P.measure_load(events, ["city"], F.col("source") == "T", P.level_widths()).levels
     assert [r["_k0"] for r in levels.collect()] == ["Hot City"]
 
 
