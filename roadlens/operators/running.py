@@ -5,13 +5,15 @@ computed with partial aggregation and merged with saved state by a keyed
 join. The per-event trace (statistics after each event, in delivery order)
 is a prefix scan; it is computed in parallel: rows are cut into chunks
 of one minute of arrival time, each chunk is scanned on its own, and the
-totals of all earlier chunks - a table of one row per city and hour - are
-added afterwards. No city, however busy, is scanned by a single task.
+totals of all earlier chunks - a table of one row per city and minute - are
+added afterwards. No city, however busy, is scanned by a single task. A scanned
+minute only changes when an event of that minute arrives, so a stream can store
+it and scan the changed minutes alone (see ``scan_minutes`` and ``join_minutes``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STATE_COLUMNS = ["city", "min_delay", "max_delay", "avg_delay", "n_events"]
@@ -65,6 +67,45 @@ def resume_state(saved: DataFrame, rows: DataFrame, delay: str = "delay_min") ->
     )
 
 
+def scan_minutes(rows: DataFrame, order: list[str] | None = None, delay: str = "delay_min",
+                 chunk_of: str = "arrival_time") -> DataFrame:
+    """Each row with its city's running statistics within its ``minute``: ``r, r_sum, r_min, r_max``."""
+    order = list(order or TRACE_ORDER)
+    d = F.col(delay)
+    chunked = rows.withColumn("minute", F.date_trunc("minute", F.col(chunk_of)))
+    minute = Window.partitionBy("city", "minute").orderBy(*order)
+    upto = minute.rowsBetween(Window.unboundedPreceding, 0)
+    return chunked.select(
+        "city", "minute", "event_id", d.cast("int").alias("delay_min"), *[c for c in order if c not in ("city", "event_id")],
+        F.row_number().over(minute).alias("r"), F.sum(d).over(upto).alias("r_sum"),
+        F.min(d).over(upto).cast("int").alias("r_min"), F.max(d).over(upto).cast("int").alias("r_max"),
+    )
+
+
+def minute_totals(rows: DataFrame, *extra: Column) -> DataFrame:
+    """``city, minute, n, total, least, most`` of rows with a ``minute`` and ``delay_min``, and ``extra`` aggregates."""
+    d = F.col("delay_min")
+    return rows.groupBy("city", "minute").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(d).alias("total"), F.min(d).alias("least"), F.max(d).alias("most"), *extra
+    )
+
+
+def join_minutes(scanned: DataFrame, totals: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The trace from scanned minutes and all minutes' totals, joined on ``keys`` (city and minute)."""
+    keys = keys or ["city", "minute"]
+    before = Window.partitionBy("city").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select(
+        *keys, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("p"), F.coalesce(F.sum("total").over(before), F.lit(0)).alias("p_sum"),
+        F.min("least").over(before).alias("p_min"), F.max("most").over(before).alias("p_max"),
+    )
+    seq = F.col("p") + F.col("r")
+    return scanned.join(earlier, keys).select(
+        "city", seq.cast("long").alias("seq"), "event_id", "delay_min",
+        F.least("p_min", "r_min").cast("int").alias("min_delay"), F.greatest("p_max", "r_max").cast("int").alias("max_delay"),
+        ((F.col("p_sum") + F.col("r_sum")) / seq).alias("avg_delay"),
+    )
+
+
 def delay_trace(rows: DataFrame, order: list[str] | None = None, delay: str = "delay_min",
                 chunk_of: str = "arrival_time") -> DataFrame:
     """Per event, the city's running minimum, maximum and mean delay including it.
@@ -73,37 +114,5 @@ def delay_trace(rows: DataFrame, order: list[str] | None = None, delay: str = "d
     Output: ``city, seq, event_id, delay_min, min_delay, max_delay, avg_delay``
     with ``seq`` the 1-based position in the city's order.
     """
-    order = list(order or TRACE_ORDER)
-    d = F.col(delay)
-    chunked = rows.withColumn("_chunk", F.date_trunc("minute", F.col(chunk_of)))
-    per_chunk = chunked.groupBy("city", "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(d).alias("_s"), F.min(d).alias("_lo"), F.max(d).alias("_hi")
-    )
-    before = Window.partitionBy("city").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_chunk.select(
-        "city", "_chunk",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pn"),
-        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_ps"),
-        F.min("_lo").over(before).alias("_plo"),
-        F.max("_hi").over(before).alias("_phi"),
-    )
-    upto = Window.partitionBy("city", "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = chunked.select(
-        "city", "_chunk", "event_id", d.alias("delay_min"),
-        F.row_number().over(Window.partitionBy("city", "_chunk").orderBy(*order)).alias("_r"),
-        F.sum(d).over(upto).alias("_rs"),
-        F.min(d).over(upto).alias("_rlo"),
-        F.max(d).over(upto).alias("_rhi"),
-    )
-    joined = local.join(prefix, ["city", "_chunk"])
-    seq = F.col("_pn") + F.col("_r")
-    total = F.col("_ps") + F.col("_rs")
-    return joined.select(
-        "city",
-        seq.cast("long").alias("seq"),
-        "event_id",
-        F.col("delay_min").cast("int").alias("delay_min"),
-        F.least("_plo", "_rlo").cast("int").alias("min_delay"),
-        F.greatest("_phi", "_rhi").cast("int").alias("max_delay"),
-        (total / seq).alias("avg_delay"),
-    )
+    chunked = rows.select("city", F.date_trunc("minute", F.col(chunk_of)).alias("minute"), F.col(delay).alias("delay_min"))
+    return join_minutes(scan_minutes(rows, order, delay, chunk_of), minute_totals(chunked))

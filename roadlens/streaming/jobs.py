@@ -298,29 +298,68 @@ TRACE_ROWS = StructType([
 ])
 
 
+SCANNED_ROWS = StructType([
+    *TRACE_ROWS.fields, StructField("minute", TimestampType()), StructField("r", IntegerType()),
+    StructField("r_sum", LongType()), StructField("r_min", IntegerType()), StructField("r_max", IntegerType()),
+])
+MINUTE_TOTALS = StructType([
+    StructField("city", StringType()), StructField("minute", TimestampType()), StructField("n", LongType()),
+    StructField("total", LongType()), StructField("least", IntegerType()), StructField("most", IntegerType()),
+    StructField("held", LongType()),
+])
+
+
 def delay_trace_stream(spark: SparkSession, feed_path: str | None = None, city: str | None = None,
                        checkpoint: str | None = None, out: str | None = None,
                        available_now: bool = True, fmt: str = "parquet", options: dict | None = None,
                        max_files_per_trigger: int | None = None):
     """Per congestion message, its city's running minimum, maximum and mean delay including it.
 
-    The stream itself only stores the counted messages with their delivery
-    order, exactly once. ``read_delay_trace`` computes the running values over
-    all of them, so a message that arrives late takes its place in the order
+    The stream stores every minute of arrivals in a city as it was scanned,
+    with its totals. A micro-batch scans the minutes its messages belong to
+    again, together with what was stored for them, and leaves all others as
+    they are. So a message that arrives late takes its place in the order,
     however the stream was cut into micro-batches or restarted.
+    ``read_delay_trace`` adds up the totals and joins them to the stored rows.
     """
     f = Folders.of(spark, "delay_trace", checkpoint, out)
     opts = dict(options or {})
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     rows = feed_ops.congestion_feed_rows(topic_stream(spark, TOPIC_TRAFFIC, feed_path, fmt, opts), city)
-    q = runner.start(rows.select(*TRACE_ROWS.names), f.checkpoint, path=f.out, available_now=available_now)
+    write_rows, write_totals = (runner.batch_writer(f"{f.out}/{name}") for name in ("rows", "totals"))
+
+    def scan(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        # Messages are read, decoded and written once; the later steps use what was written.
+        runner.batch_writer(f"{f.out}/arrived")(batch, batch_id)
+        fresh = runner.read_batch(session, f"{f.out}/arrived", batch_id, batch.schema)
+        minutes = fresh.select("city", F.date_trunc("minute", "arrival_time").alias("minute")).distinct()
+        stored = _trace_totals(session, f.out, before=batch_id).join(minutes, ["city", "minute"], "left_semi")
+        # One number for each earlier batch whose minutes changed; only their folders are read.
+        held = [r.held for r in stored.select("held").distinct().collect()]
+        old = [runner.read_batch(session, f"{f.out}/rows", n, SCANNED_ROWS).join(
+            stored.filter(F.col("held") == n), ["city", "minute"], "left_semi") for n in held]
+        for part in old:
+            fresh = fresh.unionByName(part.select(*TRACE_ROWS.names))
+        write_rows(running.scan_minutes(fresh), batch_id)
+        scanned = runner.read_batch(session, f"{f.out}/rows", batch_id, SCANNED_ROWS)
+        write_totals(running.minute_totals(scanned, F.lit(batch_id).cast("long").alias("held")), batch_id)
+        runner.snapshot_if_due(session, f"{f.out}/totals", ["city", "minute"], MINUTE_TOTALS, batch_id)
+
+    q = runner.start(rows.select(*TRACE_ROWS.names), f.checkpoint, foreach_batch=scan, available_now=available_now)
     return read_delay_trace(spark, f.out) if available_now else q
 
 
+def _trace_totals(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Totals of every city and minute, and the batch that holds its scanned rows."""
+    return runner.read_update_log(spark, f"{out}/totals", ["city", "minute"], MINUTE_TOTALS, before)
+
+
 def read_delay_trace(spark: SparkSession, out: str) -> DataFrame:
     """The per-message trace over everything a ``delay_trace_stream`` has stored in ``out``."""
-    return running.delay_trace(runner.read_sink(spark, out, TRACE_ROWS))
+    scanned = runner.read_batches(spark, f"{out}/rows", SCANNED_ROWS).withColumnRenamed(runner.BATCH_COLUMN, "held")
+    return running.join_minutes(scanned, _trace_totals(spark, out), ["city", "minute", "held"])
 
 
 def weather_feature_stream(spark: SparkSession, feed_path: str | None = None,

@@ -66,6 +66,21 @@ def test_trace_does_not_depend_on_batches_or_restarts(spark, tmp_path):
     assert denver[1] == ("Denver", 2, "T-2", 10, 10, 16, 13.0)
 
 
+def test_late_message_scans_only_its_minute_again(spark, tmp_path, monkeypatch):
+    feed_dir, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    rows = [_msg(i, _line(f"T-{i}", str(i % 9), ["Denver", "Aurora"][i % 2]), i // 4) for i in range(40)]
+    late = _msg(40, _line("T-40", "50"), 3)
+    scanned, scan = [], running.scan_minutes
+    monkeypatch.setattr(running, "scan_minutes", lambda df: (scanned.append({(r.city, r.arrival_time.minute) for r in df.collect()}), scan(df))[1])
+    for n, batch in enumerate((rows, [late])):
+        _write_batch(spark, feed_dir, f"part={n}", batch)
+        got = J.delay_trace_stream(spark, feed_dir + "/*", checkpoint=str(tmp_path / "ck"), out=out)
+    assert [len(s) for s in scanned] == [20, 1] and scanned[1] == {("Denver", 3)}
+    monkeypatch.undo()
+    whole = running.delay_trace(FD.congestion_feed_rows(spark.createDataFrame([*rows, late], FEED_SCHEMA)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_stream_equals_batch_across_many_batches(spark, tmp_path):
     feed_dir, ck, out = str(tmp_path / "feed"), str(tmp_path / "ck"), str(tmp_path / "out")
     cities = ["Denver", "Aurora", "Boulder"]
