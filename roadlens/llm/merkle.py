@@ -1,23 +1,24 @@
-"""Merkle tree fingerprints of documents: paragraphs in sections in a root.
+"""Merkle tree fingerprints of documents: leaves in paragraphs in sections in a root.
 
 A section ends at a blank line, a paragraph at a line break, and a paragraph is
-cut into leaves at sentence ends (long sentences also by length). Every
-paragraph, section and root has a SHA-256 digest over the digests below it, so
-equal roots mean equal texts, and following differing digests down the tree
-locates an edit. The leaves say how much two texts share.
+cut into leaves at sentence ends (long sentences also by length). Every node has
+a SHA-256 digest: a leaf's is taken over its text, any other over the digests
+below it. So equal roots mean equal texts, following differing digests down
+the tree locates an edit, and the leaves two trees have in common say how much
+of their texts is shared.
 
 Everything is built-in column expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.tables import written
-
-LEAF = r"[^.!?\n]{1,40}[.!?]*|[.!?]+|\n+"
+LEAF = r"[^.!?]{1,64}[.!?]*|[.!?]+"
 SIZE_BITS = 8
+#: Steps of a binary search over up to 2^24 repeats of one leaf.
+_STEPS = [1 << k for k in reversed(range(24))]
 
 
 def _digest(level: str, children: Column) -> Column:
@@ -26,12 +27,24 @@ def _digest(level: str, children: Column) -> Column:
 
 
 def merkle_sections(text: Column) -> Column:
-    """The tree below the root: an array of sections with their ``digest`` and ``paragraphs``' digests."""
-    paragraphs = F.transform(
-        F.split(F.coalesce(text, F.lit("")), "\n\n", -1),
-        lambda section: F.transform(F.split(section, "\n", -1), lambda line: F.sha2(line, 256)),
+    """The tree below the root: sections with their ``digest`` and ``paragraphs``, these with theirs and their ``leaves``.
+
+    A leaf is its digest and its ``size`` in characters.
+    """
+
+    def paragraph(line: Column) -> Column:
+        pieces = F.regexp_extract_all(line, F.lit(LEAF), F.lit(0))
+        return F.transform(pieces, lambda leaf: F.struct(F.sha2(leaf, 256).alias("digest"), F.length(leaf).alias("size")))
+
+    def node(level: str, children: Column, name: str) -> Column:
+        return F.struct(_digest(level, F.transform(children, lambda c: c["digest"])).alias("digest"), children.alias(name))
+
+    # Each level is a step of its own, so that no digest is computed twice.
+    leaves = F.transform(
+        F.split(F.coalesce(text, F.lit("")), "\n\n", -1), lambda section: F.transform(F.split(section, "\n", -1), paragraph)
     )
-    return F.transform(paragraphs, lambda p: F.struct(_digest("section", p).alias("digest"), p.alias("paragraphs")))
+    paragraphs = F.transform(leaves, lambda section: F.transform(section, lambda p: node("paragraph", p, "leaves")))
+    return F.transform(paragraphs, lambda p: node("section", p, "paragraphs"))
 
 
 def merkle_root(sections: Column) -> Column:
@@ -48,88 +61,50 @@ def differing_paragraphs(mine: Column, other: Column) -> Column:
 
     def in_section(section: Column, i: Column) -> Column:
         theirs = F.get(other, i)
-        numbered = F.transform(section["paragraphs"], lambda p, j: F.struct(i.alias("section"), j.alias("paragraph"), p.alias("digest")))
-        changed = F.filter(numbered, lambda p: ~p["digest"].eqNullSafe(F.get(theirs["paragraphs"], p["paragraph"])))
+        numbered = F.transform(
+            section["paragraphs"], lambda p, j: F.struct(i.alias("section"), j.alias("paragraph"), p["digest"].alias("digest"))
+        )
+        changed = F.filter(numbered, lambda p: ~p["digest"].eqNullSafe(F.get(theirs["paragraphs"], p["paragraph"])["digest"]))
         return F.when(section["digest"].eqNullSafe(theirs["digest"]), F.slice(changed, 1, 0)).otherwise(changed)
 
     return F.transform(F.flatten(F.transform(mine, in_section)), lambda p: F.struct(p["section"], p["paragraph"]))
 
 
-def merkle_leaves(text: Column) -> Column:
-    """Distinct leaves as 64-bit hashes whose low bits hold the leaf's length."""
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(LEAF), F.lit(0))
+def _sized(key: Column, size: Column) -> Column:
+    """A 64-bit key whose low bits hold a size."""
     mask = (1 << SIZE_BITS) - 1
-    size = lambda piece: F.least(F.length(piece), F.lit(mask)).cast("long")
-    return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p).bitwiseAND(F.lit(~mask)).bitwiseOR(size(p))))
+    return key.bitwiseAND(F.lit(~mask)).bitwiseOR(F.least(size, F.lit(mask)).cast("long"))
 
 
-def _characters(leaves: Column) -> Column:
-    return F.aggregate(leaves, F.lit(0).cast("long"), lambda n, leaf: n + leaf.bitwiseAND(F.lit((1 << SIZE_BITS) - 1)))
+def with_tree(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``, what is kept of the tree of column ``text``: its ``fingerprint`` and its ``nodes``.
 
-
-def likeness(mine: Column, other: Column) -> Column:
-    """Share of two texts' characters that lie in leaves both have, from 0 to 1; 1 for two empty texts."""
-    total = _characters(mine) + _characters(other)
-    shared = 2.0 * _characters(F.array_intersect(mine, other)) / total
-    return F.when(total == 0, F.lit(1.0)).otherwise(shared)
+    The nodes are 64-bit keys of all leaves and the root, made from their
+    digests, with their size in the low bits. Repeats of a leaf are numbered
+    and so have keys of their own. NULL counts as an empty text.
+    """
+    columns = [F.col(f"`{c}`") for c in rows.columns if c != name]
+    keys = lambda sections: F.flatten(F.transform(sections, lambda s: F.flatten(F.transform(
+        s["paragraphs"], lambda p: F.transform(p["leaves"], lambda leaf: _sized(F.xxhash64(leaf["digest"]), leaf["size"]))))))
+    # Columns of their own hold what the next step uses more than once.
+    rows = rows.select(*columns, merkle_sections(F.col(f"`{text}`")).alias(name))
+    rows = rows.select(*columns, F.struct(merkle_root(F.col(name)).alias("root"), F.sort_array(keys(F.col(name))).alias("leaves")).alias(name))
+    leaves = F.col(name)["leaves"]
+    first = lambda leaf, i: F.aggregate(F.lit(_STEPS), i, lambda at, step: F.when(F.get(leaves, at - step) == leaf, at - step).otherwise(at))
+    size = lambda key: key.bitwiseAND(F.lit((1 << SIZE_BITS) - 1))
+    numbered = F.transform(leaves, lambda leaf, i: F.when(
+        F.get(leaves, i - 1) == leaf, _sized(F.xxhash64(leaf, i - first(leaf, i)), size(leaf))).otherwise(leaf))
+    root = _sized(F.xxhash64(F.col(name)["root"]), F.lit(1))
+    return rows.select(*columns, F.struct(F.col(name)["root"].alias("fingerprint"), F.array_append(numbered, root).alias("nodes")).alias(name))
 
 
-def following_ids(ids: DataFrame, rows_per_range: int = 100_000) -> DataFrame:
-    """Each distinct non-NULL ``doc_id`` with ``next_id``, the following one; the first follows the last.
+def likeness(mine: Column, other: Column) -> Column:
+    """How much of two texts lies in nodes that both trees have, from 0 to 1 (both from ``with_tree``).
 
-    Ids are cut into ranges that are sorted apart. The ranges' first ids join them up.
-    """
-    ids = ids.filter("doc_id IS NOT NULL").distinct()
-    n_ranges = max(1, ids.count() // rows_per_range)
-    numbered = written(
-        ids.repartitionByRange(n_ranges, "doc_id").select("doc_id", F.spark_partition_id().alias("range")), "ordered-ids"
-    )
-    firsts = numbered.groupBy("range").agg(F.min("doc_id").alias("first_id"))
-    upcoming = F.lead("first_id").over(Window.orderBy("range"))
-    firsts = firsts.select("range", F.coalesce(upcoming, F.min("first_id").over(Window.partitionBy())).alias("upcoming"))
-    inside = F.lead("doc_id").over(Window.partitionBy("range").orderBy("doc_id"))
-    return numbered.withColumn("inside", inside).join(firsts, "range").select("doc_id", F.coalesce("inside", "upcoming").alias("next_id"))
-
-
-def fingerprint_edits(docs: DataFrame, edited_share: int = 4) -> DataFrame:
-    """Fingerprint each text and an edited copy of it, and compare both with the next document.
-
-    The edit replaces the last ``1 / edited_share`` of a text's characters by as
-    many from the start of the next document by ``doc_id`` (all of it, if it is
-    shorter); the first document follows the last.
-
-    Returns ``doc_id``, ``n_chars``, ``edited_sha256`` (of the edited text),
-    ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``
-    (``likeness`` to the edited text and to the next document). NULL texts are
-    empty. Where rows share an id, the document before them borrows from the
-    smallest text. A row without an id has no next document: its tail is
-    dropped and ``near_next`` compares with an empty text.
+    Leaves count by their characters, the root as one more. So unequal texts,
+    which differ in their roots, never reach 1, and equal ones always do.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = following_ids(docs.select("doc_id"))
-    cut = F.floor(F.length("text") / edited_share).cast("int")
-    needs = texts.groupBy("doc_id").agg(F.max(cut).alias("needed"))
-    borrowed = order.join(needs, "doc_id").select(F.col("doc_id").alias("before"), "next_id", "needed")
-    borrowed = written(borrowed, "borrowed-heads")
-    # Both joins match ids NULL-safely, so that they share one shuffle of the texts.
-    lent = texts.join(borrowed, F.col("doc_id").eqNullSafe(F.col("next_id"))).select(
-        "before",
-        F.struct(F.expr("substring(text, 1, needed)").alias("head"), merkle_leaves(F.col("text")).alias("next_leaves")).alias("lent"),
-    )
-    lent = lent.groupBy("before").agg(F.min("lent").alias("lent"))
-    edited = F.concat(
-        F.expr(f"substring(text, 1, length(text) - floor(length(text) / {edited_share}))"),
-        F.coalesce(F.expr(f"substring(lent.head, 1, int(floor(length(text) / {edited_share})))"), F.lit("")),
-    )
-    both = texts.join(lent, F.col("doc_id").eqNullSafe(F.col("before")), "left").withColumn("edited", edited)
-    leaves = both.select("*", merkle_leaves(F.col("text")).alias("leaves"), merkle_leaves(F.col("edited")).alias("edited_leaves"))
-    none = F.array().cast("array<bigint>")
-    return leaves.select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        merkle_root(merkle_sections(F.col("text"))).alias("fingerprint"),
-        merkle_root(merkle_sections(F.col("edited"))).alias("edited_fingerprint"),
-        likeness(F.col("leaves"), F.col("edited_leaves")).alias("near_edited"),
-        likeness(F.col("leaves"), F.coalesce(F.col("lent.next_leaves"), none)).alias("near_next"),
-    )
+    mask = F.lit((1 << SIZE_BITS) - 1)
+    size = lambda nodes: F.aggregate(nodes, F.lit(0).cast("long"), lambda n, node: n + node.bitwiseAND(mask))
+    shared = F.array_intersect(mine["nodes"], other["nodes"])
+    return 2.0 * size(shared) / (size(mine["nodes"]) + size(other["nodes"]))

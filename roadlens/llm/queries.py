@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from roadlens.llm.cross_entropy import score_cross_entropy
 from roadlens.llm.decontaminate import mark_contamination, matched_items
 from roadlens.llm.main_text import extract_main_text
-from roadlens.llm.merkle import fingerprint_edits
 from roadlens.llm.neighbours import nearest_vectors
 from roadlens.llm.passages import remove_repeated_passages
 from roadlens.llm.quality import score_quality, train_quality
@@ -85,11 +84,6 @@ def quality_votes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of a copy with an edited end."""
-    return fingerprint_edits(corpus_table(spark, folder, "documents"))
-
-
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(corpus_table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
