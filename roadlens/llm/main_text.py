@@ -28,7 +28,7 @@ TOKEN = re.compile(
     r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
@@ -45,6 +45,13 @@ BOILERPLATE_NAMES = re.compile(
     r"|recommended|widget|toolbar|login|signup|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Boilerplate names that are also topics. Beside a word of its own kind ("social-policy") such
+#: a name may head a section of the article; beside a word of layout ("social-links") it doesn't.
+TOPICS = frozenset("social share sharing search menu menus navigation banner promotion promotions advertising notice notices".split())
+LAYOUT = frozenset(
+    "area bar block bottom box btn button buttons center col column container content footer group head header holder icon icons inner item items"
+    " left link links list main media module outer page panel post right row section site slot small strip tools top unit wrap wrapper".split()
+)
 #: Names of parts that hold texts of their own, often longer than the article; "has-comments" names a wrapper.
 OTHER_TEXTS = re.compile(r"(?:^|[\s_-])(?<!\bhas-)(?<!\bno-)(?<!\bwith-)(?:comments?|disqus|respond|replies|related|recommended)(?:$|[\s_-])", re.IGNORECASE)
 #: An article element with this name is a reader's comment.
@@ -71,10 +78,21 @@ def _is_boilerplate(tag: str, attrs: list[tuple[str, str]], inside_article: bool
     if tag in BOILERPLATE or tag == "header" and not inside_article:
         return True
     return tag not in ("article", "main") and any(
-        name == "role" and value in BOILERPLATE_ROLES or "hidden" in name and value == "true" for name, value in attrs
+        name == "role" and value in BOILERPLATE_ROLES or name == "hidden" or name == "aria-hidden" and value == "true"
+        for name, value in attrs
     )
 
 
+def _is_topic(names: str) -> bool:
+    """Whether every boilerplate word in an element's names may just as well be a topic."""
+    for name in names.split():
+        words = re.split(r"[_-]+", name)
+        own = [w for w in words if BOILERPLATE_NAMES.search(w)]
+        if own and not (TOPICS.issuperset(own) and any(w.isalpha() and w not in LAYOUT and w not in own for w in words)):
+            return False
+    return True
+
+
 def parse(html: str) -> Node:
     """The tree of a page; unclosed and stray tags are put right as browsers do for common cases."""
     root = Node("html")
@@ -132,7 +150,10 @@ def _cut_by_name(root: Node) -> None:
     A wrapper can be named after what it has beside the text ("no-sidebar").
     Two of three signs spare a part: it holds all articles the page marks, it
     holds most of the text outside links, its name is not one of other texts.
+    So does text under a name that may be its topic.
     """
+    for node in _in_order(root):
+        node.cut = node.tag == "article" and bool(ONE_COMMENT.search(node.names))
     order = _in_order(root)
     named = [n for n in order if n.names and n.tag not in ("article", "main") and BOILERPLATE_NAMES.search(n.names)]
     if not named:
@@ -142,12 +163,12 @@ def _cut_by_name(root: Node) -> None:
         inner = [id(p) for p in node.parts if isinstance(p, Node) and not p.cut]
         own = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
         text[id(node)] = 0 if node.tag == "a" else own + sum(text[i] for i in inner)
-        is_article = node.tag == "main" or node.tag == "article" and not ONE_COMMENT.search(node.names)
-        marked[id(node)] = is_article + sum(marked[i] for i in inner)
+        marked[id(node)] = (node.tag in ("article", "main")) + sum(marked[i] for i in inner)
     for node in named:
         has_articles = 0 < marked[id(node)] == marked[id(root)]
         has_most = 2 * text[id(node)] > text[id(root)]
-        node.cut = has_articles + has_most + (not OTHER_TEXTS.search(node.names)) < 2
+        if text[id(node)] < PROSE_CHARS or not _is_topic(node.names):
+            node.cut = has_articles + has_most + (not OTHER_TEXTS.search(node.names)) < 2
 
 
 def _measure(root: Node) -> list[Node]:
@@ -186,27 +207,44 @@ def _is_prose(node: Node) -> bool:
     return node.longest >= PROSE_CHARS and _is_text(node)
 
 
-def _article(root: Node) -> tuple[Node, list[Node], float]:
-    """The node to read from, the path from there down to the part kept whole, and the threshold.
+def _article(root: Node) -> tuple[list[Node], list[Node], float]:
+    """The nodes to read from, the path from there down to the part kept whole, and the threshold.
 
     The subtree with the largest density sum is kept whole, or the article or
-    main element around it. The threshold for other parts is the lowest density
-    from there up to the body.
+    main element around it. An article may be marked in several elements side
+    by side; all with text are read. The threshold for other parts is the
+    lowest density from there up to the body.
     """
     path = [max(_measure(root), key=lambda node: node.total)]
     while path[-1].parent:
         path.append(path[-1].parent)
     marked = next((n for n in path if n.tag in ("article", "main")), None)
-    if marked:
-        return marked, [marked], 0.0
-    return root, path[::-1], min(n.density for n in path)
+    if marked and marked.tag == "main":
+        return [marked], [marked], 0.0
+    around = marked.parent or marked if marked else path[0]
+    articles = [n for n in _outermost_articles(around) if n is marked or _is_text(n) and not OTHER_TEXTS.search(n.names)]
+    if marked or 2 * sum(n.chars for n in articles) > around.chars:
+        return articles, articles[:1], 0.0
+    return [root], path[::-1], min(n.density for n in path)
+
+
+def _outermost_articles(around: Node) -> list[Node]:
+    """The article elements in a part that lie in no other one, in page order."""
+    found, open_ = [], [around]
+    while open_:
+        node = open_.pop()
+        if node.tag == "article" and node is not around:
+            found.append(node)
+        else:
+            open_ += [p for p in reversed(node.parts) if isinstance(p, Node) and not p.cut]
+    return found
 
 
 def main_text(html: str) -> str:
     """The article of a page, one line per block; empty if there is none."""
     root = parse(html)
     _cut_by_name(root)
-    top, path, threshold = _article(root)
+    tops, path, threshold = _article(root)
     on_path = set(map(id, path))
     # Elements on the path with several parts of prose: the article is spread over them.
     spread = {id(n) for n in path[:-1] if sum(isinstance(p, Node) and not p.cut and _is_prose(p) for p in n.parts) > 1}
@@ -218,7 +256,7 @@ def main_text(html: str) -> str:
         line.clear()
 
     # Parts still to read, last first; None ends a block. The flag says that all of a part is kept.
-    todo: list = [(top, False)]
+    todo: list = [(top, top is not root) for top in reversed(tops)]
     while todo:
         part, kept = todo.pop()
         if part is None:

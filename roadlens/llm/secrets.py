@@ -7,7 +7,8 @@ string while the counts of its characters, and with them its Shannon entropy,
 are updated one character at a time. Each stretch of hexadecimal digits, of
 digits with letters of one case, and of base-64 characters has a limit of its
 own, since 16 symbols can't reach the entropy of 64. Strings known to be harmless
-are left alone.
+are left alone, and so are the names and words that paths, addresses and
+identifiers are put together from.
 """
 
 from __future__ import annotations
@@ -44,9 +45,39 @@ ALLOWED = (
     r"[0-9]+(?:[-_/][0-9]+)*",
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[-_=+/]+",
-    r"[-_/]*(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*[0-9]{0,4}|[A-Z]+|[0-9]+)(?:[-_/=]+(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*[0-9]{0,4}|[A-Z]+|[0-9]+))*[-_/=]*",
 )
 
+SEGMENT = re.compile(r"[A-Za-z0-9]+")
+#: Words of a compound name: a run of capitals, a word with or without a capital, a number.
+NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
+NUMBER = re.compile(r"[0-9]+")
+#: Characters outside names that a random stretch needs.
+ODD_CHARS = 12
+
+
+def is_name(segment: str) -> bool:
+    """Whether letters and digits look like one or several words: long parts, and one number at most."""
+    parts = NAME_PART.findall(segment)
+    return len(segment) >= 3 * len(parts) and len(NUMBER.findall(segment)) <= 1
+
+
+def without_names(string: str, start: int, end: int) -> tuple[int, int] | None:
+    """The range without the names at its ends, or None if it holds hardly anything else.
+
+    Names are judged whole, also where the range ends inside one. Up to three
+    characters between separators say nothing either way.
+    """
+    first, last, odd = end, start, 0
+    for m in SEGMENT.finditer(string):
+        a, b = max(m.start(), start), min(m.end(), end)
+        if a < b and len(m[0]) > 3 and not is_name(m[0]):
+            first, last, odd = min(first, a), max(last, b), odd + b - a
+    if odd < ODD_CHARS:
+        return None
+    if not any(len(m[0]) > 3 and is_name(m[0]) for m in SEGMENT.finditer(string, start, end)):
+        return start, end
+    return first, last
+
 
 def random_ranges(string: str, window: int, min_entropy: float) -> list[tuple[int, int]]:
     """Merged ranges of the windows whose Shannon entropy is at least ``min_entropy`` bits."""
@@ -86,7 +117,11 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
                 if allowed.fullmatch(part[0]):
                     continue
                 at = m.start() + part.start()
-                for start, end in random_ranges(part[0], WINDOW, min_entropy):
+                for span in random_ranges(part[0], WINDOW, min_entropy):
+                    span = without_names(part[0], *span)
+                    if span is None:
+                        continue
+                    start, end = span
                     if not any(a <= at + start and at + end <= b for a, b in settled):
                         settled.append((at + start, at + end))
                         found.append((at + start, KINDS.index(kind), at + end))
