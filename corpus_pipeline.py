@@ -17,7 +17,7 @@ from roadlens.llm.queries import TOXIC_FROM, toxicity_model
 from roadlens.llm.secrets import scan_secrets
 from roadlens.llm.simhash import near_duplicates
 from roadlens.llm.source_mix import mix_sources
-from roadlens.llm.tables import corpus_table, written
+from roadlens.llm.tables import corpus_table, free_name, written
 from roadlens.llm.toxicity import score_toxicity
 
 
@@ -36,12 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     key = F.struct(
         F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text")
     )
-    keyed = docs.withColumn("_key", key)
-    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words=3, max_distance=2)
-    first = groups.select(F.col("component_id").alias("_key")).distinct()
+    name = free_name(docs, "key")
+    keyed = docs.withColumn(name, key)
+    groups = near_duplicates(keyed.select(F.col(name).alias("doc_id"), "text"), shingle_words=3, max_distance=2)
+    first = groups.select(F.col("component_id").alias(name)).distinct()
     # The ids kept grow with the documents, so they are never broadcast.
-    kept = keyed.join(written(first, "kept-documents").hint("merge"), "_key", "left_semi")
-    return kept.dropDuplicates(["_key"]).select(*docs.columns)
+    kept = keyed.join(written(first, "kept-documents").hint("merge"), name, "left_semi")
+    return kept.dropDuplicates([name]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
