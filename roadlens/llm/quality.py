@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadlens.llm.samples import labelled_sample
+from roadlens.llm.tables import free_name
 from roadlens.llm.words import SPACED, WHITESPACE, byte_table, split_words
 
 TERM_BITS = 10
@@ -112,4 +113,4 @@ def score_quality(docs: DataFrame, model: LabelledVectors, neighbours: int = NEI
 
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema.fields}
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in keep), "score double"])
-    return docs.select(*keep, docs["text"].alias("_text")).mapInArrow(run, schema)
+    return docs.select(*keep, docs["text"].alias(free_name(docs, "text"))).mapInArrow(run, schema)

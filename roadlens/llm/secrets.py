@@ -20,6 +20,8 @@ from math import log2
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from roadlens.llm.tables import free_name
+
 KINDS = ("assign", "access", "hex", "random_hex", "random_alphanumeric", "random_base64")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -165,4 +167,4 @@ def scan_secrets(docs: DataFrame, keep: Sequence[str] | None = None, allowed: Se
 
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema.fields}
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in keep), f"secrets {SPANS}"])
-    return docs.select(*keep, docs["text"].alias("_text")).mapInArrow(run, schema)
+    return docs.select(*keep, docs["text"].alias(free_name(docs, "text"))).mapInArrow(run, schema)

@@ -126,20 +126,20 @@ def mix_sources(
     depends on the ids and the seed alone, so reruns agree.
     """
     own = ["size", "source_size", "target", "taken"]
-    place = F.xxhash64(F.lit(seed), "doc_id", "text")
     docs = docs.drop(*own)
+    place = F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
     queue = written(docs.select("source", place.alias("place"), word_count(F.col("text")).alias("size")), "mix-sizes")
     totals = queue.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = written(source_targets(totals, weights, budget_share, max_repeats), "mix-targets")
     heads = _queue_heads(queue, targets, max_repeats)
     plan = targets.join(heads, targets["source"].eqNullSafe(heads["source"]), "left").drop(heads["source"])
-    plan = written(plan.withColumnRenamed("source", "_source"), "mix-plan")
+    plan = written(plan, "mix-plan")
     rounds = F.aggregate(
-        F.coalesce("heads", F.array().cast("array<bigint>")),
+        F.coalesce(plan["heads"], F.array().cast("array<bigint>")),
         F.lit(0).cast("long"),
         lambda n, head: n + F.coalesce((place <= head).cast("long"), F.lit(0)),
     )
-    mixed = docs.join(plan, docs["source"].eqNullSafe(plan["_source"]), "left")
-    return mixed.withColumn("size", word_count(F.col("text"))).withColumn("taken", F.col("size") * rounds).select(
-        *[docs[c] for c in docs.columns], *own
+    mixed = docs.join(plan, docs["source"].eqNullSafe(plan["source"]), "left").select(
+        *[docs[c] for c in docs.columns], word_count(docs["text"]).alias("size"), plan["source_size"], plan["target"], rounds.alias("taken")
     )
+    return mixed.withColumn("taken", F.col("size") * F.col("taken"))
