@@ -6,9 +6,13 @@ product of theirs. So it learns that an insult together with the mention of a
 group weighs more than both apart.
 
 Terms are words and word beginnings, which catch inflected and compound forms,
-hashed into a fixed number of buckets. The model is fitted on a bounded sample
-of labelled documents and is a few kilobytes, so scoring is one pass over the
-texts without a shuffle.
+hashed into a fixed number of buckets. Every term of the sample has a weight and
+a vector. Terms that say little about the labels are shrunk rather than left out: a
+term enters with a size that grows with the evidence for it, so it takes more to
+move its weight, and pairs of such terms can still be learned.
+
+The model is fitted on a bounded sample of labelled documents and is bounded by
+the number of buckets, so scoring is one pass over the texts without a shuffle.
 """
 
 from __future__ import annotations
@@ -22,14 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.samples import labelled_sample
-from roadlens.llm.tables import written
+from roadlens.llm.tables import free_name, written
 from roadlens.llm.words import ALPHANUMERIC, Words, split_words
 
-TERM_BITS = 22
+TERM_BITS = 20
 BEGINNINGS = (4, 5, 6)
 MAX_ROWS = 20_000
-MAX_TERMS = 1_024
-MIN_STRENGTH = 10
+#: Chi-square of a term against the labels at which it enters at full size.
+FULL_STRENGTH = 100
+FACTORS = 8
 
 
 @dataclass
@@ -47,7 +52,7 @@ class FactorizationMachine:
         pairs = np.zeros(n_rows)
         for factor in self.vectors[term].T:
             pairs += np.bincount(row, factor, n_rows) ** 2 - np.bincount(row, factor**2, n_rows)
-        return 1 / (1 + np.exp(-np.clip(self.bias + linear + pairs / 2, -30, 30)))
+        return _logistic(self.bias + linear + pairs / 2)
 
 
 def row_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -68,57 +73,76 @@ def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([lists, batch.column(1).slice(first, words.n_rows)], ["terms", "label"])
 
 
-def fit_machine(present: np.ndarray, labels: np.ndarray, factors: int = 4, steps: int = 400, seed: int = 7):
-    """Bias, weights and vectors by gradient descent (Adam) on the log loss with L2 shrinkage."""
+def term_sizes(row: np.ndarray, term: np.ndarray, labels: np.ndarray, n_terms: int) -> np.ndarray:
+    """The size with which each term enters, from its chi-square against the labels."""
+    n, ones = float(len(labels)), float(labels.sum())
+    with_one, seen = np.bincount(term, labels[row], n_terms), np.bincount(term, minlength=n_terms).astype(float)
+    spread = seen * (n - seen) * ones * (n - ones)
+    strength = np.divide((with_one * n - seen * ones) ** 2 * n, spread, out=np.zeros(n_terms), where=spread > 0)
+    return (strength / FULL_STRENGTH).astype(np.float32)
+
+
+def fit_machine(
+    row: np.ndarray, term: np.ndarray, labels: np.ndarray, n_terms: int, rounds: int = 10, step: float = 0.1, seed: int = 7
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """Bias, weights and vectors from (row, term) pairs in order of rows.
+
+    Small batches of rows lower the log loss (AdaGrad); each only touches its own terms.
+    """
     rng = np.random.default_rng(seed)
-    n, k = present.shape
-    at = np.concatenate([np.zeros((k, 1)), rng.normal(0, 0.05, (k, factors))], axis=1).astype(np.float32)
-    rate = float(np.clip(labels.mean(), 0.01, 0.99)) if n else 0.5
+    n, ones = len(labels), labels.sum()
+    sizes = term_sizes(row, term, labels, n_terms)
+    own = rng.normal(0, 0.01, (n_terms, 1 + FACTORS)).astype(np.float32)
+    own[:, 0] = 0
+    if not 0 < ones < n:
+        rate = np.clip(ones / n, 0.01, 0.99) if n else 0.5
+        return float(np.log(rate / (1 - rate))), own[:, 0], own[:, 1:] * 0
     # Both labels weigh the same in all, so that rare ones are not drowned.
-    weight = np.where(labels > 0, 0.5 / rate, 0.5 / (1 - rate)) / max(n, 1)
-    bias, mean, square, bias_mean, bias_square = 0.0, 0.0, 0.0, 0.0, 0.0
-    for step in range(1, steps + 1 if n and k else 1):
-        sums = present @ at
-        pairs = (sums[:, 1:] ** 2).sum(axis=1) - present @ (at[:, 1:] ** 2).sum(axis=1)
-        off = 1 / (1 + np.exp(-np.clip(bias + sums[:, 0] + pairs / 2, -30, 30))) - labels
-        off = (off * weight).astype(np.float32)
-        slope = present.T @ np.concatenate([off[:, None], off[:, None] * sums[:, 1:]], axis=1)
-        slope[:, 1:] -= (present.T @ off)[:, None] * at[:, 1:]
-        slope += np.float32(1e-4) * at
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        bias_mean, bias_square = 0.9 * bias_mean + 0.1 * off.sum(), 0.99 * bias_square + 0.01 * off.sum() ** 2
-        scale = 0.05 * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        at -= scale * mean / (np.sqrt(square) + 1e-8)
-        bias -= scale * bias_mean / (np.sqrt(bias_square) + 1e-8)
-    return bias, at[:, 0], at[:, 1:]
-
-
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, max_terms: int = MAX_TERMS) -> FactorizationMachine:
-    """Fit the model on at most ``max_rows`` labelled documents and ``max_terms`` terms.
+    weight = np.where(labels > 0, 0.5 * n / ones, 0.5 * n / (n - ones))
+    bounds = np.searchsorted(row, np.arange(n + 1))
+    seen, bias, bias_seen = np.full(own.shape, 1e-6, np.float32), 0.0, 1e-6
+    for batch in (b for _ in range(rounds) for b in np.array_split(rng.permutation(n), n // 128 + 1)):
+        terms = np.concatenate([term[bounds[i]:bounds[i + 1]] for i in batch])
+        at = np.repeat(np.arange(len(batch)), bounds[batch + 1] - bounds[batch])
+        size = sizes[terms][:, None]
+        parts = own[terms] * size
+        sums = np.column_stack([np.bincount(at, p, len(batch)) for p in parts.T])
+        pairs = (sums[:, 1:] ** 2).sum(axis=1) - np.bincount(at, (parts[:, 1:] ** 2).sum(axis=1), len(batch))
+        off = (_logistic(bias + sums[:, 0] + pairs / 2) - labels[batch]) * weight[batch] / len(batch)
+        slope = off[at][:, None] * size * np.column_stack([np.ones(len(at)), sums[at, 1:] - parts[:, 1:]])
+        touched, back = np.unique(terms, return_inverse=True)
+        slope = np.column_stack([np.bincount(back, s, len(touched)) for s in slope.T]).astype(np.float32)
+        slope += np.float32(1e-5) * own[touched]
+        seen[touched] += slope**2
+        own[touched] -= np.float32(step) * slope / np.sqrt(seen[touched])
+        bias_seen += off.sum() ** 2
+        bias -= step * off.sum() / np.sqrt(bias_seen)
+    own *= sizes[:, None]
+    return bias, own[:, 0], own[:, 1:]
+
+
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> FactorizationMachine:
+    """Fit the model on at most ``max_rows`` labelled documents, with all their terms.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1; rows with a NULL are
-    ignored). The terms kept are those that go most clearly with one label.
-    With no usable label every text scores 0.5.
+    ignored). With no usable label every text scores 0.5.
     """
-    sample = written(
-        labelled_sample(docs, labels, max_rows).select("text", "label").mapInArrow(_term_lists, "terms array<int>, label int"), "toxic-terms"
-    )
-    n, ones = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-    counts = sample.select(F.explode("terms").alias("term"), "label").groupBy("term")
-    counts = counts.agg(F.sum("label").alias("a"), F.count(F.lit(1)).alias("t")).filter("t > 1")
-    # Chi-square of term against label.
-    shift = F.col("a") * float(n) - F.col("t") * float(ones)
-    spread = F.col("t") * (F.lit(float(n)) - F.col("t")) * float(ones) * float(n - ones)
-    strength = F.try_divide(shift * shift * float(n), spread)
-    kept = counts.select("term", strength.alias("strength")).filter(f"strength > {MIN_STRENGTH}").orderBy(F.desc("strength"), "term").limit(max_terms)
-    terms = np.sort(np.array([r[0] for r in kept.collect()], np.int64))
-    used = F.array_intersect("terms", F.lit(terms.astype(np.int32))) if len(terms) else F.array().cast("array<int>")
-    rows = sample.select(used.alias("terms"), "label").toArrow()
+    sample = labelled_sample(docs, labels, max_rows).select("text", "label")
+    rows = written(sample.mapInArrow(_term_lists, "terms array<int>, label int"), "toxic-terms")
+    # In a fixed order, so that reruns agree.
+    rows = rows.orderBy("label", F.xxhash64("terms"), "terms").toArrow()
     lists = rows.column("terms").combine_chunks()
-    present = np.zeros((len(lists), len(terms)), np.float32)
-    at = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-    present[at, np.searchsorted(terms, lists.flatten().to_numpy())] = 1
-    return FactorizationMachine(terms, *fit_machine(present, rows.column("label").to_numpy().astype(np.float32)))
+    row = np.repeat(np.arange(len(lists), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
+    found = lists.flatten().to_numpy()
+    terms = np.flatnonzero(np.bincount(found, minlength=1))
+    places = np.zeros(1 << TERM_BITS, np.int32)
+    places[terms] = np.arange(len(terms))
+    known = rows.column("label").to_numpy().astype(np.float32)
+    return FactorizationMachine(terms, *fit_machine(row, places[found], known, len(terms)))
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -141,7 +165,7 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema.fields}
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in keep), "score double"])
-    return docs.select(*keep, docs["text"].alias("_text")).mapInArrow(run, schema)
+    return docs.select(*keep, docs["text"].alias(free_name(docs, "text"))).mapInArrow(run, schema)
 
 
 def known_terms(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
