@@ -19,23 +19,23 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.tables import written
+from roadlens.llm.tables import free_name, written
 from roadlens.llm.words import ALPHANUMERIC, Words, join_hashes, split_words
 
 BIGRAM_WEIGHT = 0.7
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 5 << 20
 #: With few blocks there are still this many buckets, so that all cores have some.
 MIN_BUCKETS = 256
 #: The last two bits of an n-gram's hash: a word, a word that another follows (or a text's start), a pair.
 WORD, BEFORE, PAIR = range(3)
 
-SENT = "bucket int, block int, kind int, grams binary, counts binary"
+SENT = "bucket int, block int, grams binary, background binary, target binary"
 SUMS = "block int, bucket int, background binary, target binary, n_distinct bigint, n_background bigint, n_target bigint"
-#: What is sent: counts for the background, counts for the target, or n-grams to look up only.
-BACKGROUND, TARGET, LOOKUP = range(3)
+#: Senders that want no answer.
 NO_BLOCK = -1
 
 
@@ -57,17 +57,24 @@ def _unpack(parts: list[bytes], kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *arrays])
 
 
-def _sent(grams: np.ndarray, n_buckets: int, block: int, kind: int) -> pa.Table:
-    """One row per bucket with the distinct n-grams in order. Buckets are ranges of hashes."""
+def _sent(grams: np.ndarray, background: bool, target: bool | np.ndarray, n_buckets: int, block: int) -> pa.Table:
+    """One row per bucket with the distinct n-grams in order and how often each model counts them.
+
+    ``target`` may pick columns of ``grams``. Buckets are ranges of hashes.
+    """
     found, counts = np.unique(grams, return_counts=True)
+    none = np.zeros_like(counts)
+    in_target = counts if target is True else none
+    if isinstance(target, np.ndarray):
+        picked, picked_counts = np.unique(grams[:, target], return_counts=True)
+        in_target = none.copy()
+        in_target[np.searchsorted(found, picked)] = picked_counts
     bucket = (found >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
     edges = np.flatnonzero(np.diff(bucket, prepend=np.uint64(n_buckets), append=np.uint64(n_buckets))) if len(found) else np.zeros(1, int)
     spans = list(zip(edges[:-1], edges[1:]))
-    columns = [
-        pa.array(bucket[edges[:-1]].astype(np.int32)), pa.array([block] * len(spans), pa.int32()), pa.array([kind] * len(spans), pa.int32()),
-        pa.array([_pack(found[a:b]) for a, b in spans], pa.binary()), pa.array([_pack(counts[a:b]) for a, b in spans], pa.binary()),
-    ]
-    return pa.table(columns, ["bucket", "block", "kind", "grams", "counts"])
+    packed = [pa.array([_pack(values[a:b]) for a, b in spans], pa.binary()) for values in (found, counts if background else none, in_target)]
+    columns = [pa.array(bucket[edges[:-1]].astype(np.int32)), pa.array([block] * len(spans), pa.int32()), *packed]
+    return pa.table(columns, ["bucket", "block", "grams", "background", "target"])
 
 
 def _block_ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,13 +88,13 @@ def _block_ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(grams, axis=1), np.concatenate(rows)
 
 
-def _counted(texts: DataFrame, kind: int, n_buckets: int) -> DataFrame:
+def _counted(texts: DataFrame, background: bool, n_buckets: int) -> DataFrame:
     """The n-grams of texts that need no answer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, words in split_words(batch.column(0), ALPHANUMERIC):
-                yield from _sent(ngrams(words), n_buckets, NO_BLOCK, kind).to_batches()
+                yield from _sent(ngrams(words), background, not background, n_buckets, NO_BLOCK).to_batches()
 
     return texts.select("text").mapInArrow(run, SENT)
 
@@ -95,15 +102,12 @@ def _counted(texts: DataFrame, kind: int, n_buckets: int) -> DataFrame:
 def _add_up(sent: pa.Table) -> pa.Table:
     """Sums of one bucket: a row for each block that sent n-grams, and one of totals over the bucket's words."""
     grams = [_unpack([g], np.uint64) for g in sent.column("grams").to_pylist()]
-    counts = _unpack(sent.column("counts").to_pylist(), np.int64)
     sizes = np.array([len(g) for g in grams])
-    kinds = np.repeat(sent.column("kind").to_numpy(), sizes)
     found, at = np.unique(np.concatenate(grams), return_inverse=True)
     sums = []
-    for kind in (BACKGROUND, TARGET):
-        total = np.zeros(len(found), np.int64)
-        np.add.at(total, at[kinds == kind], counts[kinds == kind])
-        sums.append(total)
+    for model in ("background", "target"):
+        counts = _unpack(sent.column(model).to_pylist(), np.int64)
+        sums.append(np.bincount(at, counts, len(found)).astype(np.int64))
     is_word = found & np.uint64(3) == WORD
     bucket, ends = sent.column("bucket")[0].as_py(), np.cumsum(sizes)
     rows = [(NO_BLOCK, bucket, b"", b"", int(is_word.sum()), *(int(s[is_word].sum()) for s in sums))]
@@ -128,7 +132,8 @@ def _score(keep: list[str], n_distinct: int, n_background: int, n_target: int) -
     def run(docs: pa.Table, sums: pa.Table) -> pa.Table:
         grams, rows = _block_ngrams(docs.column("text"))
         found, at = np.unique(grams, return_inverse=True)
-        at, sums = at.reshape(grams.shape), sums.sort_by("bucket")
+        at, sums = at.astype(np.int32).reshape(grams.shape), sums.sort_by("bucket")
+        del grams
         gap = np.zeros(len(rows))
         for name, total, sign in (("target", n_target, 1), ("background", n_background, -1)):
             counts = _unpack(sums.column(name).to_pylist(), np.int64)
@@ -146,33 +151,53 @@ def _text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def score_cross_entropy(docs: DataFrame, target: DataFrame, background: DataFrame | None = None) -> DataFrame:
-    """Score how much closer each text of ``docs`` is to ``target`` than to ``background`` (default: ``docs``).
+def score_cross_entropy(
+    docs: DataFrame, target: DataFrame | None = None, background: DataFrame | None = None, target_ids: DataFrame | None = None
+) -> DataFrame:
+    """Score how much closer each text of ``docs`` is to the target than to ``background`` (default: ``docs``).
 
-    All three need ``text``. Returns the columns of ``docs`` without ``text``,
-    with ``n_words``, ``target_gap`` (mean over the words of target loss minus
-    background loss in bits; negative: closer to the target). Texts without
-    words, NULL included, have gap 0. Columns of these names are replaced.
-    With an empty target its words are all equally likely. ``docs`` is read
-    twice and must give the same rows each time.
+    The target is the texts of ``target``, or the documents of ``docs`` whose
+    ``doc_id`` is in ``target_ids``; these are found where the documents are
+    counted, which saves a shuffle of their texts. Returns the columns of
+    ``docs`` without ``text``, with ``n_words``, ``target_gap`` (mean over the
+    words of target loss minus background loss in bits; negative: closer to
+    the target). Texts without words, NULL included, have gap 0. Columns of
+    these names are replaced. With an empty target its words are all equally
+    likely. ``docs`` is read twice and must give the same rows each time.
     """
     keep = [c for c in docs.columns if c not in ("text", "n_words", "target_gap")]
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema.fields}
     n_blocks = _text_bytes(docs) // BLOCK_BYTES + 1
     n_buckets = max(MIN_BUCKETS, n_blocks + (0 if background is None else _text_bytes(background) // BLOCK_BYTES))
     # All columns count, so that copies of one text are spread over the blocks. Maps can't be hashed.
-    told_apart = [F.col(f"`{c}`") for c in [*keep, "text"] if "map<" not in kinds[c]]
-    dealt = docs.select(*(F.col(f"`{c}`") for c in keep), "text", F.pmod(F.xxhash64(*told_apart), F.lit(n_blocks)).cast("int").alias("_block"))
-    kind = BACKGROUND if background is None else LOOKUP
-
-    def send(block: pa.Table) -> pa.Table:
-        return _sent(_block_ngrams(block.column("text"))[0], n_buckets, block.column("_block")[0].as_py(), kind)
-
-    sent = dealt.select("text", "_block").groupBy("_block").applyInArrow(send, SENT).union(_counted(target, TARGET, n_buckets))
-    if background is not None:
-        sent = sent.union(_counted(background, BACKGROUND, n_buckets))
+    told_apart = F.xxhash64(*[F.col(f"`{c}`") for c in [*keep, "text"] if "map<" not in kinds[c]])
+    if target_ids is not None:
+        # Documents go where their ids do; those without one can't be in the target.
+        told_apart = F.when(docs["doc_id"].isNull(), told_apart).otherwise(F.xxhash64(docs["doc_id"]))
+    block = free_name(docs, "block")
+    dealt = docs.select(*(F.col(f"`{c}`") for c in keep), "text", F.pmod(told_apart, F.lit(n_blocks)).cast("int").alias(block))
+    own_background = background is None
+
+    def send(texts: pa.Table) -> pa.Table:
+        return _sent(_block_ngrams(texts.column("text"))[0], own_background, False, n_buckets, texts.column(block)[0].as_py())
+
+    def send_with_target(texts: pa.Table, wanted: pa.Table) -> pa.Table:
+        grams, rows = _block_ngrams(texts.column("text"))
+        at = texts.column(block)[0].as_py() if len(texts) else NO_BLOCK
+        in_target = pc.fill_null(pc.is_in(texts.column("doc_id"), wanted.column("doc_id").combine_chunks()), False).to_numpy()
+        return _sent(grams, own_background, in_target[rows], n_buckets, at)
+
+    if target_ids is None:
+        sent = dealt.select("text", block).groupBy(block).applyInArrow(send, SENT)
+    else:
+        ids = target_ids.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast(kinds["doc_id"]).alias("doc_id"))
+        ids = ids.withColumn(block, F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
+        sent = dealt.select("doc_id", "text", block).groupBy(block).cogroup(ids.groupBy(block)).applyInArrow(send_with_target, SENT)
+    for texts, is_background in ((target, False), (background, True)):
+        if texts is not None:
+            sent = sent.union(_counted(texts, is_background, n_buckets))
     sums = written(sent.groupBy("bucket").applyInArrow(_add_up, SUMS), "ngram-sums")
     totals = [n or 0 for n in sums.agg(F.sum("n_distinct"), F.sum("n_background"), F.sum("n_target")).first()]
     answers = sums.filter(F.col("block") != NO_BLOCK).select("block", "bucket", "background", "target")
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in keep), "n_words bigint, target_gap double"])
-    return dealt.groupBy("_block").cogroup(answers.groupBy("block")).applyInArrow(_score(keep, *totals), schema)
+    return dealt.groupBy(block).cogroup(answers.groupBy("block")).applyInArrow(_score(keep, *totals), schema)

@@ -98,8 +98,7 @@ def closeness_to_good_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer each document is to texts labelled as good than to the whole corpus."""
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
     good = corpus_table(spark, folder, "labels").filter("quality = 1").select("doc_id").distinct()
-    # The number of labelled ids has no bound, so they are never broadcast.
-    return score_cross_entropy(docs, target=docs.join(good.hint("merge"), "doc_id", "left_semi"))
+    return score_cross_entropy(docs, target_ids=good)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
