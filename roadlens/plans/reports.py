@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.operators.load import load_peaks
 from roadlens.operators import reports as R
 from roadlens.operators.filters import in_period
 from roadlens.plans.common import (
@@ -418,3 +419,21 @@ SELECT wording, n_events,
        {SQL_DELAY} AS report_value
 FROM w
 """
+
+
+def congestion_load_peaks(spark: SparkSession, base: str) -> DataFrame:
+    """How many congestion events each city must handle at once, when and for how long."""
+    return load_peaks(events(spark, base))
+
+
+CONGESTION_LOAD_PEAKS_SQL = """
+WITH r AS (SELECT DISTINCT city, event_id, start_time AS s, end_time AS e FROM road_events
+           WHERE source = 'T' AND type = 'Congestion' AND city IS NOT NULL AND end_time > start_time),
+t AS (SELECT DISTINCT city, s AS ts FROM r UNION SELECT DISTINCT city, e FROM r),
+n AS (SELECT city, ts, lead(ts) OVER (PARTITION BY city ORDER BY ts) AS until,
+             (SELECT count(DISTINCT event_id) FROM r WHERE r.city = t.city AND s <= ts AND ts < e) AS n FROM t),
+p AS (SELECT *, max(n) OVER (PARTITION BY city) AS peak, epoch_us(until) - epoch_us(ts) AS us FROM n)
+SELECT city, any_value(peak) AS peak_events, min(ts) FILTER (WHERE n = peak) AT TIME ZONE 'UTC' AS peak_start,
+       sum(us) FILTER (WHERE n = peak) / 6e7 AS peak_minutes, sum(us) FILTER (WHERE n > 0) / 6e7 AS open_minutes
+FROM p GROUP BY city
+"""
