@@ -19,40 +19,48 @@ from roadlens.operators.filters import by_source
 KEYS = ["city", "type"]
 
 
-def weather_episodes(events: DataFrame) -> DataFrame:
-    """One row per episode: ``city, type, episode_start, episode_end, n_events, n_ids``."""
-    rows = (
-        by_source(events, "W")
-        .filter(F.col("city").isNotNull() & (F.col("end_time") >= F.col("start_time")))
-        .select(*KEYS, "event_id", "start_time", "end_time")
-        .withColumn("_chunk", F.date_trunc("day", F.col("start_time")))
-    )
+def merge_touching(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_episode``: rows of one key whose intervals overlap or touch, also through others, share a number.
+
+    ``rows`` have ``event_id, start_time, end_time``; keys and times are never
+    NULL and no interval ends before it starts.
+    """
+    rows = rows.withColumn("_chunk", F.date_trunc("day", F.col("start_time")))
     order = [F.col("start_time"), F.col("end_time"), F.col("event_id")]
-    in_chunk = Window.partitionBy(*KEYS, "_chunk").orderBy(*order)
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
 
     # Latest end among all earlier rows: earlier chunks, then earlier rows of the chunk.
-    chunk_end = rows.groupBy(*KEYS, "_chunk").agg(F.max("end_time").alias("_cend"))
-    earlier_chunks = Window.partitionBy(*KEYS).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunk_prev = chunk_end.select(*KEYS, "_chunk", F.max("_cend").over(earlier_chunks).alias("_pend"))
+    chunk_end = rows.groupBy(*keys, "_chunk").agg(F.max("end_time").alias("_cend"))
+    earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_prev = chunk_end.select(*keys, "_chunk", F.max("_cend").over(earlier_chunks).alias("_pend"))
     local_prev = F.max("end_time").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = rows.withColumn("_lend", local_prev).join(chunk_prev, [*KEYS, "_chunk"])
+    flagged = rows.withColumn("_lend", local_prev).join(chunk_prev, [*keys, "_chunk"])
     prev_end = F.greatest("_pend", "_lend")
     flagged = flagged.withColumn(
         "_open", F.when(prev_end.isNull() | (F.col("start_time") > prev_end), 1).otherwise(0)
     )
 
     # Episode number: openings before the chunk plus openings up to the row.
-    opens = flagged.groupBy(*KEYS, "_chunk").agg(F.sum("_open").alias("_copen"))
+    opens = flagged.groupBy(*keys, "_chunk").agg(F.sum("_open").alias("_copen"))
     opens_before = opens.select(
-        *KEYS, "_chunk",
+        *keys, "_chunk",
         F.coalesce(F.sum("_copen").over(earlier_chunks), F.lit(0)).alias("_popen"),
     )
     numbered = flagged.withColumn(
         "_lopen", F.sum("_open").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
-    ).join(opens_before, [*KEYS, "_chunk"])
-    episode = (F.col("_popen") + F.col("_lopen")).alias("_episode")
+    ).join(opens_before, [*keys, "_chunk"])
+    return numbered.withColumn("_episode", F.col("_popen") + F.col("_lopen")).drop("_chunk", "_lend", "_pend", "_open", "_lopen", "_popen")
+
+
+def weather_episodes(events: DataFrame) -> DataFrame:
+    """One row per episode: ``city, type, episode_start, episode_end, n_events, n_ids``."""
+    rows = (
+        by_source(events, "W")
+        .filter(F.col("city").isNotNull() & (F.col("end_time") >= F.col("start_time")))
+        .select(*KEYS, "event_id", "start_time", "end_time")
+    )
     return (
-        numbered.groupBy(*KEYS, episode)
+        merge_touching(rows, KEYS).groupBy(*KEYS, "_episode")
         .agg(
             F.min("start_time").alias("episode_start"),
             F.max("end_time").alias("episode_end"),

@@ -42,6 +42,7 @@ hash and copied to those of the other side, so every pair still meets once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -86,6 +87,11 @@ def either_contains(t_start, t_end, w_start, w_end) -> Column:
     return ((t_start <= w_start) & (t_end >= w_end)) | ((w_start <= t_start) & (w_end >= t_end))
 
 
+def overlap(t_start, t_end, w_start, w_end) -> Column:
+    """The intervals share at least one moment, bounds inclusive."""
+    return (t_start <= w_end) & (w_start <= t_end)
+
+
 def native_level(widths: list[int], start: str = "start_time", end: str = "end_time") -> Column:
     """First level whose bucket width is at least the row's hull length (the last level at most)."""
     s, e = F.unix_micros(F.col(start)), F.unix_micros(F.col(end))
@@ -245,6 +251,7 @@ def space_time_join(
     factor: int = FACTOR,
     levels: int = LEVELS,
     load: Load | None = None,
+    in_time: Callable[..., Column] = either_contains,
 ) -> DataFrame:
     """All (traffic, weather) row pairs matching on keys, radius and containment.
 
@@ -253,7 +260,8 @@ def space_time_join(
     equi-join on ``(keys, level, bucket, role, parts)``: role 0 joins traffic natives
     with weather natives and visitors, role 1 traffic visitors with weather
     natives. ``load`` passes what ``measure_load`` found where both sides can
-    be measured in one scan.
+    be measured in one scan. ``in_time`` replaces containment by another
+    condition on the four times that only overlapping intervals can meet.
     """
     keys = list(keys)
     widths = level_widths(base_seconds, factor, levels)
@@ -279,8 +287,7 @@ def space_time_join(
     meet_bucket = _bucket_sql("greatest(t__lo, w__lo)", level_width)
     cond = (
         (F.col("_bucket") == meet_bucket)
-        & either_contains(F.col("t_start_time"), F.col("t_end_time"),
-                          F.col("w_start_time"), F.col("w_end_time"))
+        & in_time(F.col("t_start_time"), F.col("t_end_time"), F.col("w_start_time"), F.col("w_end_time"))
         & within_radius(F.col("t_lat"), F.col("t_lng"), F.col("w_lat"), F.col("w_lng"), radius_m)
     )
     t_dealt, w_dealt = (_deal(rows, side, load.splits, met_at) for rows, side in ((t_keyed, "t_"), (w_keyed, "w_")))

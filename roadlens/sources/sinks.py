@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from roadlens.session import exists, move_folder, remove_folder
+from roadlens.session import exists, move_folder, remove_folder, run_folder
 
 # Options by which a document store connector replaces documents on the event id instead of adding them.
 UPSERT_OPTIONS = {"mongodb": {"operationType": "replace", "idFieldList": "event_id"}}
@@ -25,6 +25,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.save(path)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared working folder and read back.
+
+    Cuts the lineage in a way that survives lost executors, and gives Spark the
+    table's true size for the joins that follow.
+    """
+    path = run_folder(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_split(df: DataFrame, by: str, paths: dict[str, str], partition_by: list[str] | None = None) -> None:
     """Write every row to the path of its value of ``by``, in one pass over ``df``.
 
