@@ -17,8 +17,9 @@ from roadlens.llm.queries import TOXIC_FROM, toxicity_model
 from roadlens.llm.secrets import scan_secrets
 from roadlens.llm.simhash import near_duplicates
 from roadlens.llm.source_mix import mix_sources
-from roadlens.llm.tables import corpus_table, free_name, written
+from roadlens.llm.tables import corpus_table, free_name
 from roadlens.llm.toxicity import score_toxicity
+from roadlens.sources.sinks import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
