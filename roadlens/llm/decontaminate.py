@@ -7,7 +7,8 @@ match. Words that no item has can't be part of a match, so only runs of item
 words long enough for the shortest window enter the array.
 
 Items are broadcast in blocks of limited size. Documents pass through one step
-per block, without a shuffle, so benchmarks of any size are covered whole.
+per block, without a shuffle, and are written between two blocks. Only one
+block is in memory at a time, so benchmarks of any size are covered whole.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm.words import ALPHANUMERIC, split_words
+from roadlens.sources.sinks import written
 
 BLOCK_BYTES = 16 << 20
 MATCHES = "array<struct<item_id:string,start:int,words:int>>"
@@ -31,7 +33,7 @@ class ItemIndex:
     """The words of a block of items as numbers, and the suffixes to look up."""
 
     vocabulary: np.ndarray  # sorted word hashes; a word's number is its index plus one
-    item_ids: list[str]
+    item_ids: list[str | None]
     item: np.ndarray  # per suffix: which item,
     start: np.ndarray  # where it starts in the item,
     size: np.ndarray  # how many words must match,
@@ -63,7 +65,7 @@ def index_items(item_ids: Sequence, texts: Sequence[str | None], window: int) ->
     take = where[:, 1:] + np.arange(window)
     padded = np.append(numbers + 1, np.full(window, -1))
     words = np.where(np.arange(window) < size[:, None], padded[take], -1)
-    return ItemIndex(vocabulary, [str(i) for i in item_ids], np.array(item, np.int64), where[:, 0], size, words)
+    return ItemIndex(vocabulary, [None if i is None else str(i) for i in item_ids], np.array(item, np.int64), where[:, 0], size, words)
 
 
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
@@ -157,6 +159,7 @@ def mark_contamination(
     words (or NULL) occurs nowhere. Returns the columns ``keep`` of ``docs``
     (default: all) with ``n_words``, ``n_hit`` (words inside any match) and
     ``matches``: item id as text, first word and length of each longest match.
+    Items without an id match like others, with a NULL id.
     Columns of these names are replaced. A NULL document has no words. Rows
     are judged one by one, so repeated rows and ids don't matter.
     """
@@ -173,6 +176,9 @@ def mark_contamination(
         columns = keep if i == n_blocks - 1 else carried
         schema = ", ".join([*(f"`{c}` {kinds[c].dataType.simpleString()}" for c in columns), "n_words bigint", "n_hit bigint", f"matches {MATCHES}"])
         marked = marked.mapInArrow(_marker(index, columns), schema)
+        if i < n_blocks - 1:
+            marked = written(marked, "benchmark_matches")
+            index.unpersist()
     return marked
 
 

@@ -1,28 +1,15 @@
-"""Corpus tables and the written intermediate tables of the corpus operators."""
+"""Corpus tables and free column names."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.session import run_folder
-
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of corpus tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared working folder and read back.
-
-    Cuts the lineage in a way that survives lost executors, and gives Spark the
-    table's true size for the joins that follow.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, wish: str) -> str:
     """``wish``, made longer until no column of ``df`` has that name in any case."""
     taken = {c.lower() for c in df.columns}
