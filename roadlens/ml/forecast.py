@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from roadlens.operators.filters import by_source
 from roadlens.operators.reports import congestion_rows
+from roadlens.sources.sinks import written
 
 BASELINE_DAYS = 28
 # Days before the first forecast that the models learn from, and days that the slowest feature looks back.
@@ -53,10 +54,13 @@ def daily_counts(events: DataFrame, first_day: str, last_day: str) -> DataFrame:
 def with_features(counts: DataFrame) -> DataFrame:
     """Add ``baseline`` and the model's features, all of them from the days before."""
     by_day = Window.partitionBy("city").orderBy("day")
-    past = lambda name, days: F.avg(name).over(by_day.rowsBetween(-days, -1))
+    # Means of past days from running totals, so that long means cost no more than short ones.
+    upto = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    totals = {f"{name}_upto": F.coalesce(F.sum(name).over(upto), F.lit(0)) for name in ("n_actual", "n_weather")}
+    past = lambda name, days: (F.col(f"{name}_upto") - F.lag(f"{name}_upto", days, 0).over(by_day)) / days
     same_weekday = sum(F.lag("n_actual", 7 * k).over(by_day) for k in range(1, 5)) / 4
     base = F.col("baseline")
-    return counts.withColumn("baseline", past("n_actual", BASELINE_DAYS)).select(
+    return counts.withColumns(totals).withColumn("baseline", past("n_actual", BASELINE_DAYS)).select(
         "city", "day", "n_actual", "baseline",
         (past("n_actual", LONG_DAYS) - base).alias("long_gap"),
         (past("n_actual", 7) - base).alias("week_gap"),
@@ -104,7 +108,7 @@ def daily_forecast(events: DataFrame, first_day: str, last_day: str) -> DataFram
     forecast. Without evidence the forecast is the baseline.
     """
     rows = with_features(daily_counts(events, first_day, last_day))
-    known = rows.filter(F.col("day") >= F.date_sub(F.lit(first_day).cast("date"), TRAINING_DAYS))
+    known = written(rows.filter(F.col("day") >= F.date_sub(F.lit(first_day).cast("date"), TRAINING_DAYS)), "forecast_rows")
     correction = sum(F.col(name) * F.col("weights")[i] for i, name in enumerate(FEATURES))
     return known.filter(F.col("day") >= F.lit(first_day).cast("date")).join(daily_models(known), "day").select(
         "city", "day", "n_actual", "baseline", F.greatest(F.lit(0.0), F.col("baseline") + correction).alias("forecast")

@@ -14,6 +14,7 @@ from roadlens.operators.episodes import weather_episodes
 from roadlens.operators.filters import by_source
 from roadlens.operators.pairs import DEFAULT_RADIUS_M, space_time_join
 from roadlens.operators.reports import congestion_rows, with_delay
+from roadlens.sources.sinks import written
 
 PLACE = ["city", "lat", "lng"]
 LAG_HOURS = (1, 3, 6)
@@ -45,6 +46,8 @@ def incident_aftermath(events: DataFrame, radius_m: float = DEFAULT_RADIUS_M) ->
     near = space_time_join(points, spans, radius_m=radius_m).withColumns({
         "follows": (at >= began) & (at < F.col("w_end_time")), "precedes": at < began,
     })
+    # Both counts read the matches.
+    near = written(near, "incident_congestion")
     incident = ["w_type", "w_city", "w_lat", "w_lng", "w_began", "w_end_time", "w_n_rows"]
     seen = near.groupBy(*incident).agg(F.max("follows").alias("followed"), F.max("precedes").alias("preceded"))
     seen = seen.groupBy(F.col("w_type").alias("type")).agg(
