@@ -19,13 +19,14 @@ from roadlens.operators.filters import by_source
 KEYS = ["city", "type"]
 
 
-def merge_touching(rows: DataFrame, keys: list[str]) -> DataFrame:
+def merge_touching(rows: DataFrame, keys: list[str], chunk: str = "day") -> DataFrame:
     """Add ``_episode``: rows of one key whose intervals overlap or touch, also through others, share a number.
 
     ``rows`` have ``event_id, start_time, end_time``; keys and times are never
-    NULL and no interval ends before it starts.
+    NULL and no interval ends before it starts. Each ``chunk`` of time is scanned
+    on its own; longer ones suit keys with few rows a day.
     """
-    rows = rows.withColumn("_chunk", F.date_trunc("day", F.col("start_time")))
+    rows = rows.withColumn("_chunk", F.date_trunc(chunk, F.col("start_time")))
     order = [F.col("start_time"), F.col("end_time"), F.col("event_id")]
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
 
@@ -40,14 +41,14 @@ def merge_touching(rows: DataFrame, keys: list[str]) -> DataFrame:
         "_open", F.when(prev_end.isNull() | (F.col("start_time") > prev_end), 1).otherwise(0)
     )
 
-    # Episode number: openings before the chunk plus openings up to the row.
+    # Episode number: openings before the chunk plus openings up to the row and any equal to it.
     opens = flagged.groupBy(*keys, "_chunk").agg(F.sum("_open").alias("_copen"))
     opens_before = opens.select(
         *keys, "_chunk",
         F.coalesce(F.sum("_copen").over(earlier_chunks), F.lit(0)).alias("_popen"),
     )
     numbered = flagged.withColumn(
-        "_lopen", F.sum("_open").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+        "_lopen", F.sum("_open").over(in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     ).join(opens_before, [*keys, "_chunk"])
     return numbered.withColumn("_episode", F.col("_popen") + F.col("_lopen")).drop("_chunk", "_lend", "_pend", "_open", "_lopen", "_popen")
 

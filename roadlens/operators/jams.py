@@ -39,36 +39,44 @@ def cell(side_m: float) -> Column:
     return F.when(~F.isnan(axes[0] + axes[2]), at)
 
 
-def _node(city: str, event_id: str) -> Column:
-    """An event as a node: ids are compared within their city."""
-    return F.struct(F.col(city).alias("city"), F.col(event_id).alias("event_id"))
+def jam_spans(events: DataFrame, side_m: float) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``events`` with the name of their ``span``, and one row per span.
 
+    Spans have a number, ``id``, their rows and extent in time, the position of
+    one of their events and whether all of them lie there. Events without a finite
+    position only share spans with rows of the same event.
+    """
+    in_cells = events.withColumn("cell", F.coalesce(cell(side_m), F.concat(F.lit("?"), "event_id")))
+    rows = merge_touching(in_cells, ["city", "cell"], chunk="year")
+    rows = written(rows.withColumn("span", F.concat_ws(":", "cell", "_episode")).drop("cell", "_episode"), "jam_rows")
+    at = F.struct("lat", "lng")
+    spans = rows.groupBy("city", "span").agg(
+        F.min(at).alias("at"), (F.min(at) == F.max(at)).alias("one_place"),
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+    # The numbers hold as the table is written.
+    return rows, written(spans.select(F.monotonically_increasing_id().alias("id"), "*", "at.*").drop("at"), "jam_spans")
 
-def jam_links(places: DataFrame, radius_m: float) -> DataFrame:
-    """Links between events that connect exactly those which belong to one jam.
 
-    ``places`` are distinct rows of ``city, event_id, lat, lng, start_time, end_time``.
-    """
-    side = radius_m / CELLS_PER_RADIUS
+def jam_links(rows: DataFrame, spans: DataFrame, radius_m: float, side_m: float) -> DataFrame:
+    """Links between the numbers of spans that connect exactly those which belong to one jam."""
+    names = spans.select("city", "span", "id")
+    # Events with rows in several spans.
+    again = written(rows.groupBy("city", "event_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "jam_repeated")
+    again = rows.join(again, ["city", "event_id"]).join(names, ["city", "span"]).select("city", "event_id", "id").distinct()
+    again = written(again, "jam_moved")
+    moved = again.join(again.groupBy("city", "event_id").agg(F.min("id").alias("first")), ["city", "event_id"]).filter("id != first")
+
     # Two events of a cell are at most this far apart, with room for rounding.
-    wide = side * sqrt(3) * 1.001
-    in_cells = places.withColumn("cell", cell(side)).filter("cell IS NOT NULL")
-    rows = merge_touching(in_cells, ["city", "cell"])
-    rows = written(rows.withColumn("span", F.concat_ws(":", "cell", "_episode")).drop("cell", "_episode"), "jam_rows")
-    spans = written(rows.groupBy("city", "span").agg(
-        F.min("event_id").alias("event_id"), F.min(F.struct("lat", "lng")).alias("at"),
-        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.count(F.lit(1)).alias("n_rows"),
-    ).select("*", "at.*").drop("at"), "jam_spans")
-    inside = rows.join(spans.select("city", "span", F.col("event_id").alias("first_id")), ["city", "span"]).select(
-        _node("city", "event_id").alias("a"), _node("city", "first_id").alias("b"))
-
-    near = space_time_join(spans, spans, ["city"], radius_m + 2 * wide, in_time=overlap).filter("t_span < w_span")
-    single = (F.col("t_n_rows") == 1) & (F.col("w_n_rows") == 1)
+    wide = side_m * sqrt(3) * 1.001
+    places = spans.drop("span", "n_rows")
+    near = space_time_join(places, places, ["city"], radius_m + 2 * wide, in_time=overlap).filter("t_id < w_id")
+    single = F.col("t_one_place") & F.col("w_one_place")
     certain = F.col("distance_m") <= F.when(single, radius_m).otherwise(radius_m - 2 * wide)
     near = written(near.filter(certain | ~single).select(
-        F.col("t_city").alias("city"), "t_span", "w_span", _node("t_city", "t_event_id").alias("a"),
-        _node("w_city", "w_event_id").alias("b"), certain.alias("certain")), "jam_spans_near")
-    links = written(inside.union(near.filter("certain").select("a", "b")), "jam_links")
+        F.col("t_id").alias("a"), F.col("w_id").alias("b"), certain.alias("certain")), "jam_spans_near")
+    links = written(moved.select("id", "first").union(near.filter("certain").select("a", "b")), "jam_links")
 
     undecided = near.filter("NOT certain")
     if undecided.isEmpty():
@@ -77,14 +85,15 @@ def jam_links(places: DataFrame, radius_m: float) -> DataFrame:
     for end in ("a", "b"):
         found = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
         undecided = undecided.join(found, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
-    undecided = written(undecided.filter("a_group != b_group").select("city", "t_span", "w_span"), "jam_undecided")
+    undecided = written(undecided.filter("a_group != b_group").select("a", "b"), "jam_undecided")
+    open_ids = undecided.select(F.col("a").alias("id")).union(undecided.select("b")).distinct()
+    events = rows.join(written(names.join(open_ids, "id"), "jam_open_spans"), ["city", "span"])
+    events = written(events.select("id", "lat", "lng", "start_time", "end_time").distinct(), "jam_open_rows")
     # The events of both spans meet under the name of their pair.
-    pair = F.concat_ws("|", "t_span", "w_span").alias("pair")
-    sides = [
-        undecided.select("city", F.col(name).alias("span"), pair).join(rows, ["city", "span"]).drop("span") for name in ("t_span", "w_span")
-    ]
-    met = space_time_join(*sides, ["city", "pair"], radius_m, in_time=overlap)
-    return groups.toDF("a", "b").union(met.select(_node("t_city", "t_event_id"), _node("w_city", "w_event_id")).distinct())
+    pair = F.concat_ws("|", "a", "b").alias("pair")
+    sides = [undecided.select(F.col(end).alias("id"), pair).join(events, "id") for end in ("a", "b")]
+    met = space_time_join(*sides, ["pair"], radius_m, in_time=overlap)
+    return groups.toDF("a", "b").union(met.select("t_id", "w_id").distinct())
 
 
 def congestion_jams(events: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
@@ -98,15 +107,22 @@ def congestion_jams(events: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> Da
     start, take no part.
     """
     usable = with_delay(congestion_rows(events)).dropna(subset=["event_id", "city", "lat", "lng"]).filter("end_time >= start_time")
-    places = usable.select("city", "event_id", "lat", "lng", "start_time", "end_time").distinct()
-    groups = connected_components(jam_links(places, radius_m)).select("node.*", F.col("component.event_id").alias("jam_id"))
+    usable = usable.select("city", "event_id", "lat", "lng", "start_time", "end_time", "street", "delay_min")
+    side = radius_m / CELLS_PER_RADIUS
+    rows, spans = jam_spans(usable, side)
+    groups = connected_components(jam_links(rows, spans, radius_m, side)).toDF("id", "jam")
+    # The first span of a jam stands for it and has no row of its own.
+    groups = groups.union(groups.select("jam", "jam").distinct())
+    # A single row without links is no jam.
+    jams = spans.join(groups, "id", "left").filter("jam IS NOT NULL OR n_rows > 1").select("city", "span", F.coalesce("jam", "id").alias("jam"))
     return (
-        usable.join(groups, ["city", "event_id"], "left")
-        .groupBy("city", F.coalesce("jam_id", "event_id").alias("jam_id"))
+        rows.join(jams, ["city", "span"])
+        .groupBy("jam")
         .agg(
-            F.min("start_time").alias("jam_start"), F.max("end_time").alias("jam_end"),
+            F.min("city").alias("city"), F.min("event_id").alias("jam_id"), F.min("start_time").alias("jam_start"), F.max("end_time").alias("jam_end"),
             F.count_distinct("event_id").alias("n_events"), F.count_distinct("street").alias("n_streets"),
             F.max("delay_min").alias("max_delay_min"),
         )
         .filter("n_events >= 2")
+        .drop("jam")
     )

@@ -7,6 +7,7 @@ import random
 
 import duckdb
 
+from roadlens.operators import jams
 from roadlens.operators.components import connected_components
 from roadlens.operators.jams import congestion_jams
 from roadlens.plans.jams import CONGESTION_JAMS_SQL
@@ -52,6 +53,14 @@ def test_a_jam_may_connect_through_others_and_needs_two_events(spark):
     assert _found(congestion_jams(_events(spark, []))) == []
 
 
+def test_events_of_one_place_need_no_links(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(jams, "connected_components", lambda links: searched.append(links.count()) or connected_components(links))
+    crowd = [("A", f"T-{i:03d}", 40.0, -105.0, i, i + 5) for i in range(200)]
+    assert [(j, n) for _, j, n, *_ in _found(congestion_jams(_events(spark, crowd)))] == [("T-000", 200)]
+    assert searched == [0]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
