@@ -79,8 +79,13 @@ def _repeated_at(texts: DataFrame, window: int, length: int, narrowed: DataFrame
 
     source = texts if all_windows else _with_parts(texts, narrowed)
     parts = source.mapInArrow(run, "part bigint, doc bigint, tag bigint")
-    shared = parts.groupBy("part").count().filter("count > 1").select("part")
-    return parts.join(shared, "part").groupBy("doc", "tag").agg(F.collect_set("part").alias("parts"))
+    # Rows are counted and joined from one shuffle: both sides read the same columns of it.
+    # Later joins ask for keys that aren't NULL; asked for here, that leaves both sides equal.
+    parts = parts.filter("part IS NOT NULL AND doc IS NOT NULL AND tag IS NOT NULL").repartition("part")
+    shared = parts.groupBy("part").agg(
+        F.min("doc").alias("doc"), F.max("doc").alias("last_doc"), F.min("tag").alias("tag"), F.max("tag").alias("last_tag")
+    ).filter("doc < last_doc OR tag < last_tag").select("part")
+    return parts.join(shared.hint("merge"), "part").groupBy("doc", "tag").agg(F.collect_set("part").alias("parts"))
 
 
 def _with_parts(texts: DataFrame, parts: DataFrame) -> DataFrame:

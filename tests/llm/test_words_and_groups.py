@@ -123,6 +123,14 @@ def test_repeated_passages_of_nothing(documents):
         remove_repeated_passages(documents([]), 20, 7)
 
 
+def test_first_search_for_passages_reads_the_texts_once(documents):
+    cut = remove_repeated_passages(documents([(i, " ".join(f"{i // 2}x{j}" for j in range(30))) for i in range(20)]))
+    assert sorted((r.doc_id, r.n_removed) for r in cut.collect()) == [(i, 30 * (i % 2)) for i in range(20)]
+    plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # One pass each for the search, the comparison and the cut.
+    assert plan.count("MapInArrow") == 3
+
+
 def test_texts_without_an_id_keep_their_own_repeats(documents):
     repeated = [" ".join(f"a{i}x{j}" for j in range(22)) for i in range(1000)]
     single = [" ".join(f"b{i}x{j}" for j in range(25)) for i in range(1000)]
