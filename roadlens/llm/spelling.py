spelling_variants: lower the case of texts with Arrow

Symptom: The stage that reads all texts and counts their words took more than half of the task time of the spelling search.
Evidence: Python's str.translate looked up every character of a text in a dictionary; on 8,000 documents, reading and translating took 3.7 s of the 7.0 s spent on counting.
Fix: Arrow's ascii_lower folds A-Z, one text at a time as before. Other letters stay as they are.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1126 -> 778 s, shuffle 1.53 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 303 -> 304 MB; at 6 GB of input CPU 5256 -> 3806 s, shuffle 7.07 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 6.45 GB, longest task 93 -> 71 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 0.6 GB of input CPU 555 -> 444 s, shuffle 0.53 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 304 -> 237 MB.

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -31,7 +32,6 @@ from roadlens.sources.sinks import written
 LETTERS = "A-Za-zÀ-ÿ"
 PARTS = 4
 
-_CAPITALS = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 #: What a signature leaves out: one part, or two.
 _LEFT_OUT = [(p,) for p in range(PARTS)] + list(combinations(range(PARTS), 2))
 
@@ -50,7 +50,7 @@ def count_words(docs: DataFrame, min_letters: int, min_count: int) -> DataFrame:
         for batch in batches:
             counts = Counter()
             for text in batch.column(0):
-                counts.update(pattern.findall((text.as_py() or "").translate(_CAPITALS)))
+                counts.update(pattern.findall(pc.ascii_lower(text).as_py() or ""))
             yield pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     counted = docs.select("text").mapInArrow(run, "word string, n bigint")

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from roadlens.llm.spelling import near_words, spelling_variants
+from roadlens.llm.spelling import count_words, near_words, spelling_variants
 
 
 def one_edit(a, b):
@@ -63,6 +63,11 @@ def test_every_single_edit_is_found_once(spark):
     assert near[0] == sum(one_edit(word, w) for w in edits) == len(edits)
 
 
+def test_only_plain_capitals_are_lowered(spark):
+    docs = spark.createDataFrame([("ÉCOLIER école ÉCOLIER",), ("Received RECEIVED received",), (None,), ("",)], "text string")
+    assert {r.word: r.n for r in count_words(docs, 7, 1).collect()} == {"Écolier": 2, "received": 3}
+
+
 def test_no_words(spark):
     docs = spark.createDataFrame([(1, None), (2, "a b c")], "doc_id bigint, text string")
     assert spelling_variants(docs).count() == 0
