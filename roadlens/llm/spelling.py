spelling_variants: fewer signatures a word, each pair checked once

Symptom: The search for words one letter apart shuffled 2.65 times the input and used 155 task seconds over 0.51 GB.
Evidence: Each word had 28 signatures, 16 of them only for the case that a pair differs in a single part of the alphabet. Every pair was found, and its edit distance computed, in both directions.
Fix: Signatures always leave out two parts, and two disjoint choices of parts also find the pairs that differ in one, so 16 signatures do. A pair is checked from its smaller id and then counts for both words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1126 -> 778 s, shuffle 1.53 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 303 -> 304 MB; at 6 GB of input CPU 5256 -> 3806 s, shuffle 7.07 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 6.45 GB, longest task 93 -> 71 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 0.6 GB of input CPU 555 -> 444 s, shuffle 0.53 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 304 -> 237 MB.

@@ -3,8 +3,8 @@
 Words one inserted, deleted or replaced letter apart are found by PartEnum
 signatures. A word's letters, taken as a multiset, are a binary vector with a
 place for every copy of a letter. One changed letter moves at most two places
-of it. The alphabet is dealt into ``PARTS`` parts; leaving out the one or two
-parts in which two words differ makes their vectors equal, so both share a
+of it. The alphabet is dealt into ``PARTS`` parts; leaving out two parts, among
+them all in which two words differ, makes their vectors equal, so both share a
 signature. One changed letter also leaves the first or the last half of the
 longer word as it is. That half goes into the signature too, which keeps the
 groups small. Words that share a signature are joined and their edit distance
@@ -32,8 +32,8 @@ from roadlens.sources.sinks import written
 LETTERS = "A-Za-zÀ-ÿ"
 PARTS = 4
 
-#: What a signature leaves out: one part, or two.
-_LEFT_OUT = [(p,) for p in range(PARTS)] + list(combinations(range(PARTS), 2))
+#: Pairs of parts that hold every part once. Words that differ in one part only meet by these.
+_DISJOINT = [(p, p + 1) for p in range(0, PARTS, 2)]
 
 
 def count_words(docs: DataFrame, min_letters: int, min_count: int) -> DataFrame:
@@ -57,30 +57,27 @@ def count_words(docs: DataFrame, min_letters: int, min_count: int) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
 
 
-def _letter_sums(word: str) -> list[int]:
-    """Sum of the letters' code points in each part of the alphabet."""
-    sums = [0] * PARTS
-    for letter in map(ord, word):
-        sums[letter % PARTS] += letter
-    return sums
-
-
-def _signatures(word: str) -> Iterator[tuple[int, bool, bool, int, int]]:
+def _signatures(word: str) -> Iterator[tuple[int, bool, bool, int | None, int | None]]:
     """``(signature, shorter, suffix, first_sum, second_sum)`` of a word.
 
     ``shorter`` marks signatures by which a word meets longer ones, ``suffix``
-    those that hold the last half. The sums are those of the parts left out:
-    two words that differ in one letter differ in a part exactly if its sums do.
+    those that hold the last half. The sums are those of the code points in the
+    parts left out: two words that differ in one letter differ in a part exactly
+    if its sums do. They are None where a difference in one part is enough.
     """
-    letters, sums, size = sorted(word), _letter_sums(word), len(word)
-    for left_out in _LEFT_OUT:
-        rest = "".join(c for c in letters if ord(c) % PARTS not in left_out)
-        pair = [sums[p] for p in left_out] if len(left_out) == 2 else [0, 0]
-        # Two parts only differ when a letter is replaced, so lengths are equal then.
-        for length in (size, size + 1) if len(left_out) == 1 else (size,):
+    parts, size = [""] * PARTS, len(word)
+    for letter in sorted(word):
+        parts[ord(letter) % PARTS] += letter
+    sums = [sum(map(ord, part)) for part in parts]
+    for first, second in combinations(range(PARTS), 2):
+        rest = " ".join(part for p, part in enumerate(parts) if p not in (first, second))
+        one_part = (first, second) in _DISJOINT
+        pair = (None, None) if one_part else (sums[first], sums[second])
+        # Both parts only differ when a letter is replaced, so lengths are equal then.
+        for length in (size, size + 1) if one_part else (size,):
             half = length // 2
             for suffix, kept in ((False, word[:half]), (True, word[-half:])):
-                key = f"{length} {left_out} {suffix} {kept} {rest}".encode()
+                key = f"{length} {first} {second} {suffix} {kept} {rest}".encode()
                 yield xxh64_intdigest(key) - (1 << 63), length > size, suffix, *pair
 
 
@@ -106,12 +103,12 @@ def _spread(vocabulary: DataFrame) -> DataFrame:
 def _one_edit_apart(a: str, b: str) -> Column:
     """The two signed words are one edit apart, and this is the signature that counts for them."""
     col = lambda side, name: F.col(f"{side}.{name}")
-    parts_differ = (col(a, "first_sum") != col(b, "first_sum")) & (col(a, "second_sum") != col(b, "second_sum"))
-    one_part = (col(a, "first_sum") == 0) & (col(b, "first_sum") == 0) & (col(a, "second_sum") == 0) & (col(b, "second_sum") == 0)
+    both_differ = (col(a, "first_sum") != col(b, "first_sum")) & (col(a, "second_sum") != col(b, "second_sum"))
+    one_part = col(a, "first_sum").isNull()
     half = F.floor(F.greatest(F.length(col(a, "word")), F.length(col(b, "word"))) / 2).cast("int")
     same_start = F.left(col(a, "word"), half) == F.left(col(b, "word"), half)
     return (
-        ~(col(a, "shorter") & col(b, "shorter")) & (col(a, "id") != col(b, "id")) & (parts_differ | one_part)
+        ~(col(a, "shorter") & col(b, "shorter")) & (col(a, "id") < col(b, "id")) & (one_part | both_differ)
         & ~(col(a, "suffix") & col(b, "suffix") & same_start) & (F.levenshtein(col(a, "word"), col(b, "word"), 1) == 1)
     )
 
@@ -125,7 +122,9 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     # Spark can't foresee how many there are, so the hint keeps it from broadcasting them.
     signed = _spread(vocabulary)
     pairs = signed.alias("a").join(signed.alias("b").hint("merge"), "signature").filter(_one_edit_apart("a", "b"))
-    return pairs.groupBy(F.col("a.id").alias("id")).agg(F.count(F.lit(1)).alias("n_near"), F.min("b.id").alias("best"))
+    # Each pair is checked once and counts for both of its words.
+    links = pairs.select(F.stack(F.lit(2), "a.id", "b.id", "b.id", "a.id").alias("id", "near"))
+    return links.groupBy("id").agg(F.count(F.lit(1)).alias("n_near"), F.min("near").alias("best"))
 
 
 def spelling_variants(docs: DataFrame, min_letters: int = 7, min_count: int = 2, ratio: int = 10) -> DataFrame:

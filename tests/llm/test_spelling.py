@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from roadlens.llm.spelling import count_words, near_words, spelling_variants
+from roadlens.llm.spelling import _spread, count_words, near_words, spelling_variants
 
 
 def one_edit(a, b):
@@ -63,6 +63,11 @@ def test_every_single_edit_is_found_once(spark):
     assert near[0] == sum(one_edit(word, w) for w in edits) == len(edits)
 
 
+def test_a_word_has_sixteen_signatures(spark):
+    words = spark.createDataFrame([(0, "received"), (1, "straßen"), (2, "aaaaaaa")], "id bigint, word string")
+    assert {r.id: r["count"] for r in _spread(words).groupBy("id").count().collect()} == {0: 16, 1: 16, 2: 16}
+
+
 def test_only_plain_capitals_are_lowered(spark):
     docs = spark.createDataFrame([("ÉCOLIER école ÉCOLIER",), ("Received RECEIVED received",), (None,), ("",)], "text string")
     assert {r.word: r.n for r in count_words(docs, 7, 1).collect()} == {"Écolier": 2, "received": 3}
