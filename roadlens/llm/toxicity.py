score_toxicity: find the distinct terms of texts by sorting

Symptom: Scoring used 154 of 173 task seconds over 0.51 GB, nearly all of it in Python.
Evidence: On 3,000 documents, np.unique took 1.9 of the 3.1 CPU seconds of scoring. It hashes the (row, term) pairs first and sorts them afterwards.
Fix: The pairs are sorted in place and repeats are skipped, for scoring and for the training sample. The result is the same array, so scores don't change.
Effect: at 0.6 GB of input CPU 701 -> 474 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3841 -> 1860 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 12.17 GB, longest task 88 -> 44 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 398 -> 315 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -56,12 +56,23 @@ class FactorizationMachine:
         return _logistic(self.bias + linear + pairs / 2)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; ``values`` is sorted in place.
+
+    For the many pairs of a slice this takes a fraction of the time of ``np.unique``, which hashes them first.
+    """
+    values.sort()
+    first = np.ones(len(values), bool)
+    first[1:] = values[1:] != values[:-1]
+    return values[first]
+
+
 def row_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (row, term) pairs of a slice, by row."""
     hashes = [words.hash, *words.prefixes.values()]
     rows = np.concatenate([words.row[h > 0] for h in hashes]).astype(np.int64)
     terms = np.concatenate([h[h > 0] for h in hashes]) >> np.uint64(64 - TERM_BITS)
-    pairs = np.unique(rows << TERM_BITS | terms.astype(np.int64))
+    pairs = distinct(rows << TERM_BITS | terms.astype(np.int64))
     return pairs >> TERM_BITS, pairs & ((1 << TERM_BITS) - 1)
 
 
@@ -178,5 +189,5 @@ def known_terms(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray
         index = wanted[hashes >> np.uint64(64 - TERM_BITS)]
         hit = np.flatnonzero((index >= 0) & (hashes > 0))
         found.append(words.row[hit] * max(len(terms), 1) + index[hit])
-    pairs = np.unique(np.concatenate(found))
+    pairs = distinct(np.concatenate(found))
     return pairs // max(len(terms), 1), pairs % max(len(terms), 1)

@@ -14,6 +14,7 @@ from xxhash import xxh64_intdigest
 from corpus_pipeline import drop_near_duplicates
 from roadlens.llm.passages import remove_repeated_passages
 from roadlens.llm.simhash import fingerprint, near_duplicates
+from roadlens.llm.toxicity import BEGINNINGS, TERM_BITS, distinct, known_terms, row_terms
 from roadlens.llm.words import ALPHANUMERIC, run_hashes, split_words
 from roadlens.operators.components import connected_components
 
@@ -145,3 +146,15 @@ def test_near_duplicates_under_one_id_are_told_apart(spark, documents):
     rows = [(1, one), (5, one), (5, two), (7, two), (7, three), (7, three), (None, three), (None, "alone here")]
     kept = drop_near_duplicates(spark, documents(rows), "").collect()
     assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("1", one), ("5", two), ("7", three), ("None", "alone here")])
+
+
+def test_terms_of_texts_are_distinct_and_in_order():
+    texts = ["the river the River riverbank", None, "", "stone, stone; the"]
+    (_, words), = split_words(pa.array(texts), ALPHANUMERIC, BEGINNINGS)
+    hashes = [words.hash, *words.prefixes.values()]
+    pairs = sorted({(int(r), int(h) >> 64 - TERM_BITS) for column in hashes for r, h in zip(words.row, column) if h})
+    assert [*zip(*(c.tolist() for c in row_terms(words)))] == pairs
+    known = np.unique([term for _, term in pairs])[::2]
+    expected = [(r, known.tolist().index(term)) for r, term in pairs if term in known]
+    assert [*zip(*(c.tolist() for c in known_terms(words, known)))] == expected
+    assert distinct(np.array([3, 1, 3, 2, 1])).tolist() == [1, 2, 3] and distinct(np.zeros(0, np.int64)).tolist() == []
